@@ -66,4 +66,4 @@ def overwrite_store(stored: DataFrame, produced: DataFrame) -> DataFrame:
 
 def decimal_text(amount: Column) -> Column:
     """Plain decimal text with two decimals, e.g. ``-12.50``."""
-    return F.format_string("%.2f", amount.cast("decimal(18,2)"))
+    return amount.cast("decimal(18,2)").cast("string")

@@ -15,6 +15,7 @@ from shoplens.functions import periods as P
 from shoplens.functions.text import row_key
 from shoplens.operators import clicks as C
 from shoplens.operators import counters as K
+from shoplens.operators import envelopes as E
 from shoplens.operators import keyed
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
@@ -172,3 +173,142 @@ def area_export(area: DataFrame) -> DataFrame:
 def report_keyed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area report exported as keyed-store rows."""
     return area_export(R.by_area(*_report_inputs(spark, tables_dir)))
+
+
+def merge_pv_uv(stored: DataFrame, pv_uv: DataFrame) -> DataFrame:
+    """PV/UV store rows after adding a run's report: row_key, channel_id, period, pv, uv, cells."""
+    deltas = K.keyed_deltas(pv_uv, ("channel_id", "period")).select("row_key", "channel_id", "period", "pv", "uv")
+    merged = K.add_to_store(stored, deltas, K.CLICK_STORES["channel_pvuv"])
+    merged = merged.withColumns({
+        "channel_id": F.coalesce(F.col("channel_id"), F.col("cells")["channelId"]),
+        "period": F.coalesce(F.col("period"), F.col("cells")["yearMonthDayHour"]),
+    })
+    cells = _updated_cells(F.col("cells"), {
+        "channelId": F.col("channel_id"), "yearMonthDayHour": F.col("period"),
+        "pv": F.col("pv").cast("string"), "uv": F.col("uv").cast("string"),
+    })
+    return merged.select("row_key", "channel_id", "period", "pv", "uv", cells.alias("cells"))
+
+
+def _updated_cells(old, new: dict):
+    """Stored cells with the given cells replaced or added."""
+    fresh = F.create_map(*[x for k, v in new.items() for x in (F.lit(k), v)])
+    kept = F.map_filter(F.coalesce(old, keyed.empty_cells()),
+                        lambda k, v: ~k.isin(list(new)))
+    return F.map_concat(kept, fresh)
+
+
+def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The PV/UV store after adding this run's channel report, written and read back.
+
+    The store is rewritten from its previous version and the run's report
+    into the run's own folder, so running the same run again replaces its
+    output instead of adding twice.
+    """
+    stored = K.store_rows(read_table(spark, tables_dir, "stored_counters"), "channel_pvuv")
+    merged = merge_pv_uv(stored, channel_pv_uv(spark, tables_dir))
+    written = materialize(spark, merged, f"{work_dir(spark, 'channel_pvuv')}/store")
+    return written.select("row_key", "channel_id", "period", "pv", "uv")
+
+
+# Store name -> (key columns of its rows, label cells written for each row).
+_STORE_KEYS = {
+    "channel": (("channel_id",), (("channelId", "channel_id"),)),
+    "channel_pvuv": (("channel_id", "period"), (("channelId", "channel_id"), ("yearMonthDayHour", "period"))),
+    "channel_freshness": (("channel_id", "period"), (("channelId", "channel_id"), ("date", "period"))),
+    "channel_area": (("channel_id", "area", "period"),
+                     (("channelId", "channel_id"), ("area", "area"), ("date", "period"))),
+    "channel_network": (("channel_id", "network", "period"),
+                        (("channelId", "channel_id"), ("network", "network"), ("date", "period"))),
+    "channel_browser": (("channel_id", "browser", "hour"),
+                        (("channelId", "channel_id"), ("browser", "browser"), ("date", "hour"))),
+}
+
+
+def accumulate(counters: DataFrame, store: str, report: DataFrame) -> DataFrame:
+    """One click store after adding a run's report: store, row_key, the five counters, cells."""
+    key_parts, label_cells = _STORE_KEYS[store]
+    measures = K.CLICK_STORES[store]
+    deltas = K.keyed_deltas(report, key_parts).select(
+        "row_key", *[F.col(c).alias(f"_label_{c}") for c in key_parts], *[m for m, _ in measures])
+    merged = K.add_to_store(K.store_rows(counters, store), deltas, measures)
+    new_cells = {cell: F.col(f"_label_{col}") for cell, col in label_cells}
+    cells = F.when(F.col("cells").isNull(), F.create_map(*[x for k, v in new_cells.items() for x in (F.lit(k), v)])) \
+             .otherwise(F.col("cells"))
+    cells = _updated_cells(cells, {cell: F.col(m).cast("string") for m, cell in measures})
+    names = {m for m, _ in measures}
+    return merged.select(
+        F.lit(store).alias("store"), "row_key",
+        *[(F.col(m) if m in names else F.lit(None).cast("bigint")).alias(m) for m in K.ALL_MEASURES],
+        cells.alias("cells"),
+    )
+
+
+def click_report(clicks: DataFrame, last_visits: DataFrame, counters: DataFrame) -> DataFrame:
+    """All six click stores after adding this run's reports."""
+    wide, firsts = R.report_inputs(clicks, last_visits)
+    reports = {
+        "channel": R.channel_visits(clicks),
+        "channel_pvuv": R.pv_uv(wide, firsts),
+        "channel_freshness": R.freshness(wide, firsts),
+        "channel_area": R.by_area(wide, firsts),
+        "channel_network": R.by_network(wide, firsts),
+        "channel_browser": R.by_browser(wide, firsts),
+    }
+    out = None
+    for store, report in reports.items():
+        part = accumulate(counters, store, report)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The click job end to end.
+
+    1. Decode the click topic once into a staged table of valid clicks, and
+       write the rejected messages with their reasons.
+    2. Flag visits against stored history and add six channel reports to
+       their stores; stores the run does not touch are copied unchanged.
+    3. Upsert each visitor's last visit into the visit-history store.
+
+    Every output goes to the run's own folder in overwrite mode, so a rerun
+    of the same run replaces rather than adds.  Returns the six click stores.
+    """
+    use_utc(spark)
+    out = work_dir(spark, "click_report")
+    classified = C.classify_clicks(read_topic(spark, tables_dir, "click_topic"))
+    staged = materialize(spark, classified.drop("value").where(F.col("reason").isNull()), f"{out}/clicks")
+    clicks = staged.select(*C.CLICK_COLUMNS)
+    C.click_rejects(read_topic(spark, tables_dir, "click_topic")).write.mode("overwrite").parquet(f"{out}/rejects")
+
+    counters = read_table(spark, tables_dir, "stored_counters")
+    history = read_keyed(spark, tables_dir, "visit_history")
+    updated = click_report(clicks, V.stored_last_visits(history), counters)
+    untouched = counters.where(~F.col("table_name").isin(list(K.CLICK_STORES))).select(
+        F.col("table_name").alias("store"), "row_key", "cells")
+    stores = updated.select("store", "row_key", "cells").unionByName(untouched)
+    stores.write.mode("overwrite").partitionBy("store").parquet(f"{out}/stores")
+    updated_history(history, clicks).write.mode("overwrite").parquet(f"{out}/visit_history")
+
+    written = spark.read.parquet(f"{out}/stores").where(F.col("store").isin(list(K.CLICK_STORES)))
+    measures = {m: cell for store in K.CLICK_STORES.values() for m, cell in store}
+    store_measures = {s: {m for m, _ in ms} for s, ms in K.CLICK_STORES.items()}
+    cols = []
+    for m in K.ALL_MEASURES:
+        has = F.lit(False)
+        for s, ms in store_measures.items():
+            if m in ms:
+                has = has | (F.col("store") == s)
+        cols.append(F.when(has, F.col("cells")[measures[m]].cast("bigint")).alias(m))
+    return written.select("store", "row_key", *cols)
+
+
+def envelope_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wrap raw click payloads as the collector does and publish them to a topic folder.
+
+    The payloads are the messages of the captured click topic, received at
+    their envelope time.  Returns the published envelopes.
+    """
+    use_utc(spark)
+    published = E.envelopes(E.payloads_of_topic(read_topic(spark, tables_dir, "click_topic")))
+    return materialize(spark, published, f"{work_dir(spark, 'click_envelopes')}/topic")
