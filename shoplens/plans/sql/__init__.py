@@ -25,6 +25,28 @@ _DEPENDS = {
     "channel_window_visits": ("cte_click_parts", "cte_clicks"),
     "visit_last_seen": ("cte_click_parts", "cte_clicks"),
     "hot_channels_top_k": ("cte_click_parts", "cte_clicks"),
+    "order_decode": ("cte_order_rows_replica", "cte_orders"),
+    "order_rejects": ("cte_order_rows_replica", "cte_orders"),
+    "order_enrich": ("cte_order_rows_replica", "cte_orders"),
+    "merchant_revenue": ("cte_order_rows_replica", "cte_orders"),
+    "payment_revenue": ("cte_order_rows_replica", "cte_orders"),
+    "order_range_scan": (),
+    "keyed_range_scan": (),
+    "keyed_get_cell": ("cte_click_parts", "cte_clicks", "cte_visitor_keys"),
+    "keyed_get_cells": ("cte_click_parts", "cte_clicks", "cte_visitor_keys"),
+    "keyed_delete_rows": ("cte_click_parts", "cte_clicks"),
+    "ad_decode": ("cte_ad_parts",),
+    "ad_rejects": ("cte_ad_parts",),
+    "ad_enrich": ("cte_ad_parts",),
+    "change_decode": ("cte_change_parts",),
+    "change_rejects": ("cte_change_parts",),
+    "change_route": ("cte_change_parts",),
+    "change_mutations": ("cte_change_parts",),
+    "replica_snapshot": ("cte_change_parts",),
+    "replica_sync_job": ("cte_change_parts",),
+    "cdc_order_revenue": ("cte_change_parts", "cte_order_rows_cdc", "cte_orders"),
+    "binlog_filter": (),
+    "binlog_row_images": (),
 }
 
 

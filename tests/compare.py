@@ -25,6 +25,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -33,13 +35,11 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return v.quantize(decimal.Decimal("0.01"))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
 def normalize(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in tuple(r)) for r in rows), key=repr)
 
 
 def spark_rows(df) -> list:
