@@ -21,9 +21,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few large files over the cluster's cores before heavy parsing.
+
+    A file with a single row group is read by a single task.  When a scan
+    has fewer partitions than the cluster has cores, rows are dealt
+    round-robin to that many partitions; a scan of many files is left alone,
+    so this costs nothing at scale.  Checking the partition count plans the
+    scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A captured topic: position, broker time and the raw message text."""
-    return read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
+    return spread(read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS))
 
 
 def read_keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

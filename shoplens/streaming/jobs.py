@@ -23,6 +23,7 @@ from shoplens.operators import binlog as B
 from shoplens.operators import changes as CH
 from shoplens.operators import clicks as C
 from shoplens.operators import visits as V
+from shoplens.session import ship_package
 from shoplens.streaming import state as S
 
 WATERMARK_DELAY = "2 seconds"
@@ -60,6 +61,7 @@ def flag_stream(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
     The stored last visit arrives through a stream-static join on the
     visitor key; the state function uses it when a visitor has no state yet.
     """
+    ship_package(clicks.sparkSession)
     stored = last_visits.select(
         F.col("row_key").alias("_stored_key"),
         P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("stored_hour"),
@@ -81,27 +83,54 @@ def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
     return _file_sink(flagged, f"{out}/flags", f"{out}/_checkpoints/flags", available_now)
 
 
-def batch_totals(flagged: DataFrame) -> DataFrame:
-    """PV and UV deltas of one micro-batch of flagged clicks, per channel, grain and period."""
-    fan = F.array(*[
-        F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period"), F.col(f).alias("flag"))
-        for g, n, f in GRAINS
-    ])
-    rows = flagged.select("channel_id", "weight", F.inline(fan))
+def totals_rows(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
+    """Rows whose per-batch sums are the PV/UV deltas of a click stream.
+
+    Page views come from every click.  A visitor counts once per channel and
+    period, and not in the period of its stored last visit, so each grain's
+    unique visitors are the survivors of Spark's streaming ``dropDuplicates``
+    on (user, channel, label) after dropping the stored label.  The
+    deduplication state lives in the state store (one row per visitor and
+    label, never expired, so late clicks are never dropped), the survivors do
+    not depend on arrival order, and no row goes through Python.
+    """
+    stored = last_visits.select(
+        F.col("row_key").alias("_stored_key"),
+        P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_stored_hour"),
+    )
+    hour = P.label(F.col("event_time"), P.HOUR)
+    rows = clicks.select("user_id", "channel_id", "weight", hour.alias("hour"))
+    rows = rows.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
+    fan = F.array(*[F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period")) for g, n, _ in GRAINS])
+    views = rows.select("channel_id", F.inline(fan), F.col("weight").alias("pv"), F.lit(0).cast("bigint").alias("uv"))
+    out = views
+    for grain, length, _ in GRAINS:
+        label = P.prefix(F.col("hour"), length)
+        seen = P.prefix(F.col("_stored_hour"), length)
+        firsts = rows.withColumn("period", label).where(F.col("_stored_hour").isNull() | (F.col("period") != seen))
+        firsts = firsts.dropDuplicates(["user_id", "channel_id", "period"]).select(
+            "channel_id", F.lit(grain).alias("grain"), "period",
+            F.lit(0).cast("bigint").alias("pv"), F.lit(1).cast("bigint").alias("uv"))
+        out = out.unionByName(firsts)
+    return out
+
+
+def batch_totals(rows: DataFrame) -> DataFrame:
+    """One micro-batch's PV and UV deltas per channel, grain and period."""
     return rows.groupBy("channel_id", "grain", "period").agg(
-        F.sum("weight").alias("pv"), F.sum("flag").cast("bigint").alias("uv"))
+        F.sum("pv").cast("bigint").alias("pv"), F.sum("uv").cast("bigint").alias("uv"))
 
 
 def start_channel_totals(topic: DataFrame, last_visits: DataFrame, store: str, checkpoint: str,
                          available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
     """Running PV/UV totals: each micro-batch's deltas go to ``store/deltas/batch_id=N``."""
-    valid, _ = decoded_click_stream(topic)
-    flagged = flag_stream(valid, last_visits)
+    valid, _ = C.split_clicks(topic)
+    rows = totals_rows(valid, last_visits)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_totals(batch).write.mode("overwrite").parquet(f"{store}/deltas/batch_id={batch_id}")
 
-    writer = flagged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
