@@ -30,7 +30,7 @@ def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
     """``df`` plus column ``name``: the VARIANT of ``text``, parsed exactly once per row.
 
     Filters on fields of the parsed value would otherwise be pushed below the
-    projection and inline the parse once per reference.  Generating the value
+    projection and inline the parse once per use.  Generating the value
     through a one-element ``inline`` keeps it a single column: the optimizer
     does not push predicates on generated columns below the generator.
     """

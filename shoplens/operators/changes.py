@@ -19,7 +19,7 @@ the same state as one application of everything.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import json as J
@@ -116,18 +116,21 @@ def as_state_rows(muts: DataFrame) -> DataFrame:
 
 
 def reduce_state(rows: DataFrame) -> DataFrame:
-    """Replica state from state rows: one tombstone per deleted key, latest put per live cell."""
-    tombs = rows.where(F.col("kind") == DELETE).groupBy("target", "row_key").agg(
-        F.max("position").alias("position"))
-    puts = rows.where(F.col("kind") == PUT).groupBy("target", "row_key", "column_name").agg(
+    """Replica state from state rows: one tombstone per deleted key, the latest put per live cell.
+
+    One partially-aggregated ``groupBy(target, row_key, column_name, kind)``
+    keeps each cell's latest put (``max_by`` on the position) and each key's
+    latest delete (deletes have column name ``''``); a window over each key,
+    which holds at most one row per column, then drops the puts older than
+    the key's tombstone.
+    """
+    latest = rows.groupBy("target", "row_key", "column_name", "kind").agg(
         F.max_by("value", "position").alias("value"), F.max("position").alias("position"))
-    t = tombs.select(F.col("target").alias("_t"), F.col("row_key").alias("_k"), F.col("position").alias("_deleted"))
-    live = puts.join(t, F.col("target").eqNullSafe(F.col("_t")) & F.col("row_key").eqNullSafe(F.col("_k")), "left")
-    live = live.where(F.col("_deleted").isNull() | (F.col("position") > F.col("_deleted")))
-    live = live.select("target", "row_key", "column_name", F.lit(PUT).alias("kind"), "value", "position")
-    tombs = tombs.select("target", "row_key", F.lit("").alias("column_name"), F.lit(DELETE).alias("kind"),
-                         F.lit("").alias("value"), "position")
-    return live.unionByName(tombs)
+    deleted = F.max(F.when(F.col("kind") == DELETE, F.col("position"))).over(
+        Window.partitionBy("target", "row_key"))
+    live = latest.withColumn("_deleted", deleted).where(
+        (F.col("kind") == DELETE) | F.col("_deleted").isNull() | (F.col("position") > F.col("_deleted")))
+    return live.select(*STATE_COLUMNS)
 
 
 def merge_state(state: DataFrame, muts: DataFrame) -> DataFrame:

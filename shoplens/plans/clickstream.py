@@ -244,11 +244,10 @@ def accumulate(counters: DataFrame, store: str, report: DataFrame) -> DataFrame:
     )
 
 
-def click_report(clicks: DataFrame, last_visits: DataFrame, counters: DataFrame) -> DataFrame:
-    """All six click stores after adding this run's reports."""
-    wide, firsts = R.report_inputs(clicks, last_visits)
+def click_report(wide: DataFrame, firsts: DataFrame, counters: DataFrame) -> DataFrame:
+    """All six click stores after adding this run's reports (inputs from ``R.report_inputs``)."""
     reports = {
-        "channel": R.channel_visits(clicks),
+        "channel": R.channel_visits(wide),
         "channel_pvuv": R.pv_uv(wide, firsts),
         "channel_freshness": R.freshness(wide, firsts),
         "channel_area": R.by_area(wide, firsts),
@@ -262,14 +261,26 @@ def click_report(clicks: DataFrame, last_visits: DataFrame, counters: DataFrame)
     return out
 
 
+def _store_measures(stores: DataFrame) -> DataFrame:
+    """Click store rows as ``store, row_key`` and the five counters read from their cells."""
+    cell_of = {m: cell for ms in K.CLICK_STORES.values() for m, cell in ms}
+    cols = []
+    for m in K.ALL_MEASURES:
+        owners = [s for s, ms in K.CLICK_STORES.items() if m in {x for x, _ in ms}]
+        cols.append(F.when(F.col("store").isin(owners), F.col("cells")[cell_of[m]].cast("bigint")).alias(m))
+    return stores.select("store", "row_key", *cols)
+
+
 def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click job end to end.
 
-    1. Decode the click topic once into a staged table of valid clicks, and
-       write the rejected messages with their reasons.
-    2. Flag visits against stored history and add six channel reports to
-       their stores; stores the run does not touch are copied unchanged.
-    3. Upsert each visitor's last visit into the visit-history store.
+    1. Decode the click topic once into a staged table, partitioned into
+       valid clicks and rejected messages (kept with their raw value and reason).
+    2. Flag visits against stored history; the flagged first clicks are
+       staged too, since six reports read them.
+    3. Add the six channel reports to their stores; stores the run does not
+       touch are copied unchanged.
+    4. Upsert each visitor's last visit into the visit-history store.
 
     Every output goes to the run's own folder in overwrite mode, so a rerun
     of the same run replaces rather than adds.  Returns the six click stores.
@@ -277,13 +288,21 @@ def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = work_dir(spark, "click_report")
     classified = C.classify_clicks(read_topic(spark, tables_dir, "click_topic"))
-    staged = materialize(spark, classified.drop("value").where(F.col("reason").isNull()), f"{out}/clicks")
-    clicks = staged.select(*C.CLICK_COLUMNS)
-    C.click_rejects(read_topic(spark, tables_dir, "click_topic")).write.mode("overwrite").parquet(f"{out}/rejects")
+    staged = classified.withColumns({
+        "value": F.when(F.col("reason").isNotNull(), F.col("value")),
+        "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
+    })
+    staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    clicks = decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
+    decoded.where(F.col("status") == "rejected").select(*C.REJECT_COLUMNS).write.mode("overwrite").parquet(
+        f"{out}/rejects")
 
     counters = read_table(spark, tables_dir, "stored_counters")
     history = read_keyed(spark, tables_dir, "visit_history")
-    updated = click_report(clicks, V.stored_last_visits(history), counters)
+    wide, firsts = R.report_inputs(clicks, V.stored_last_visits(history))
+    firsts = materialize(spark, firsts, f"{out}/first_visits")
+    updated = click_report(wide, firsts, counters)
     untouched = counters.where(~F.col("table_name").isin(list(K.CLICK_STORES))).select(
         F.col("table_name").alias("store"), "row_key", "cells")
     stores = updated.select("store", "row_key", "cells").unionByName(untouched)
@@ -291,16 +310,7 @@ def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     updated_history(history, clicks).write.mode("overwrite").parquet(f"{out}/visit_history")
 
     written = spark.read.parquet(f"{out}/stores").where(F.col("store").isin(list(K.CLICK_STORES)))
-    measures = {m: cell for store in K.CLICK_STORES.values() for m, cell in store}
-    store_measures = {s: {m for m, _ in ms} for s, ms in K.CLICK_STORES.items()}
-    cols = []
-    for m in K.ALL_MEASURES:
-        has = F.lit(False)
-        for s, ms in store_measures.items():
-            if m in ms:
-                has = has | (F.col("store") == s)
-        cols.append(F.when(has, F.col("cells")[measures[m]].cast("bigint")).alias(m))
-    return written.select("store", "row_key", *cols)
+    return _store_measures(written)
 
 
 def envelope_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:

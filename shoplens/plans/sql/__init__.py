@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file is one SELECT over the raw tables, registered as
 views under their table names.  Shared steps are CTE files (``cte_*.sql``)
-that :func:`reference_sql` prepends, so every statement runs on its own.
+that :func:`duckdb_statement` prepends, so every statement runs on its own.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def names() -> tuple[str, ...]:
     return tuple(_DEPENDS)
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The full DuckDB statement for ``name``: its CTEs followed by its SELECT."""
     ctes = [_read(c) for c in _DEPENDS.get(name, ())]
     body = _read(name)
