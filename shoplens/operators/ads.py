@@ -108,3 +108,16 @@ def encode_ads(enriched: DataFrame) -> DataFrame:
         "topic_partition", "topic_offset",
         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def campaign_daily(enriched: DataFrame) -> DataFrame:
+    """Ad events, clicks and events of new users per campaign, media and UTC day of the ad time.
+
+    Events without a parsable time fall in a null day.
+    """
+    day = F.date_format("event_time", "yyyyMMdd")
+    return enriched.groupBy("ad_campaigns", "ad_media", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("click_cnt").cast("bigint").alias("clicks"),
+        F.sum("is_new").cast("bigint").alias("new_user_events"),
+    )

@@ -37,3 +37,8 @@ def ad_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ad_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched ad events as the JSON messages the ad job publishes."""
     return A.encode_ads(A.enrich_ads(_ads(spark, tables_dir), _known(spark, tables_dir)))
+
+
+def ad_campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ad events, clicks and new-user events per campaign and media."""
+    return A.campaign_daily(A.enrich_ads(_ads(spark, tables_dir), _known(spark, tables_dir)))

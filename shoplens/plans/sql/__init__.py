@@ -38,6 +38,7 @@ _DEPENDS = {
     "ad_decode": ("cte_ad_parts",),
     "ad_rejects": ("cte_ad_parts",),
     "ad_enrich": ("cte_ad_parts",),
+    "ad_campaign_daily": ("cte_ad_parts",),
     "change_decode": ("cte_change_parts",),
     "change_rejects": ("cte_change_parts",),
     "change_route": ("cte_change_parts",),

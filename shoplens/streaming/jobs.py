@@ -22,6 +22,7 @@ from shoplens.operators import ads as A
 from shoplens.operators import binlog as B
 from shoplens.operators import changes as CH
 from shoplens.operators import clicks as C
+from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import ship_package
 from shoplens.streaming import state as S
@@ -66,9 +67,9 @@ def flag_stream(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
         F.col("row_key").alias("_stored_key"),
         P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("stored_hour"),
     )
-    rows = clicks.select(
-        "topic_partition", "topic_offset", "user_id", "channel_id", "event_time", "weight",
-        P.label(F.col("event_time"), P.HOUR).alias("hour"),
+    rows = R.with_dimensions(clicks).select(
+        "topic_partition", "topic_offset", "user_id", "channel_id", "event_time", "weight", "hour",
+        *R.REPORT_DIMENSIONS,
     )
     rows = rows.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
     return rows.drop("_stored_key").groupBy("user_id", "channel_id").applyInPandasWithState(
@@ -134,6 +135,55 @@ def start_channel_totals(topic: DataFrame, last_visits: DataFrame, store: str, c
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
+# Report name -> function of (batch clicks, batch first clicks) giving its rows.
+STREAM_REPORTS = {
+    "channel_visits": lambda wide, firsts: R.channel_visits(wide),
+    "channel_pv_uv": R.pv_uv,
+    "channel_freshness": R.freshness,
+    "channel_area": R.by_area,
+    "channel_network": R.by_network,
+    "channel_browser": R.by_browser,
+}
+REPORT_KEYS = {
+    "channel_visits": ("channel_id",),
+    "channel_pv_uv": ("channel_id", "grain", "period"),
+    "channel_freshness": ("channel_id", "grain", "period"),
+    "channel_area": ("channel_id", "area", "grain", "period"),
+    "channel_network": ("channel_id", "network", "grain", "period"),
+    "channel_browser": ("channel_id", "browser", "hour"),
+}
+
+
+def start_click_reports(topic: DataFrame, last_visits: DataFrame, store: str, checkpoint: str,
+                        available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
+    """The click job on a stream: one flagged click stream feeds the six channel reports.
+
+    Each micro-batch is flagged by the per-visitor state, persisted once, and
+    its report deltas go to ``store/<report>/deltas/batch_id=N``.  Breakdowns
+    attribute a visitor to the dimensions of the click carrying its flag.
+    """
+    valid, _ = decoded_click_stream(topic)
+    flagged = flag_stream(valid, last_visits)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        firsts = batch.where(F.col("is_hour_new") == 1)
+        for name, build in STREAM_REPORTS.items():
+            build(batch, firsts).write.mode("overwrite").parquet(f"{store}/{name}/deltas/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = flagged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer.outputMode("append"), available_now, interval).start()
+
+
+def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A stream-maintained report: the sum of every batch's deltas per report key."""
+    keys = REPORT_KEYS[name]
+    deltas = spark.read.parquet(f"{store}/{name}/deltas").drop("batch_id")
+    measures = [c for c in deltas.columns if c not in keys]
+    return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+
+
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current totals of a running-totals store: the sum of every batch's deltas."""
     deltas = spark.read.parquet(f"{store}/deltas")
@@ -189,6 +239,22 @@ def read_replica(spark: SparkSession, replica: str) -> DataFrame:
     return CH.live_cells(CH.reduce_state(state))
 
 
+def compact_totals(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """Fold a running-totals store's batch folders into one table at ``out``; returns it."""
+    read_totals(spark, store).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def compact_replica(spark: SparkSession, replica: str, out: str) -> DataFrame:
+    """Fold a stream replica's batch states into one reduced state at ``out`` (positions and tombstones kept).
+
+    The result can seed a batch merge (``changes.merge_state``) or a new stream store.
+    """
+    state = spark.read.parquet(f"{replica}/state").select(*CH.STATE_COLUMNS)
+    CH.reduce_state(state).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()

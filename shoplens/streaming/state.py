@@ -20,10 +20,10 @@ import pandas as pd
 
 STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean"
 OUTPUT_SCHEMA = ("topic_partition int, topic_offset bigint, user_id string, channel_id string, "
-                 "event_time timestamp, weight bigint, hour string, is_new int, is_hour_new int, "
-                 "is_day_new int, is_month_new int")
+                 "event_time timestamp, weight bigint, hour string, address string, network string, "
+                 "browser string, source string, is_new int, is_hour_new int, is_day_new int, is_month_new int")
 OUTPUT_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "event_time", "weight", "hour",
-                  "is_new", "is_hour_new", "is_day_new", "is_month_new")
+                  "address", "network", "browser", "source", "is_new", "is_hour_new", "is_day_new", "is_month_new")
 
 
 def _new_labels(labels: pd.Series, seen: set, stored: str | None) -> pd.Series:

@@ -13,7 +13,7 @@ from shoplens.operators import visits as V
 from shoplens.plans import ads, clickstream, replica, streams
 from shoplens.sources.tables import read_keyed, read_topic
 from shoplens.streaming import jobs as J
-from shoplens.streaming.sources import folder_stream
+from shoplens.streaming.sources import folder_stream, table_stream
 from tests.compare import diff, spark_rows
 
 
@@ -69,3 +69,29 @@ def test_totals_survive_restart_and_replay(spark, sf001):
             os.remove(f"{root}/cp/commits/{name}")
     J.await_all([run(True)])
     _same(J.read_totals(spark, f"{root}/store"), clickstream.channel_pv_uv(spark, sf001))
+
+
+def test_stream_click_reports_equal_batch_reports(spark, sf001):
+    from shoplens.operators import reports as R
+
+    got = {(r.report, r.row_key): (r.visits, r.pv, r.uv, r.new_count, r.old_count)
+           for r in streams.stream_click_reports(spark, sf001).collect()}
+    wide, firsts = R.report_inputs(clickstream.click_decode(spark, sf001),
+                                   V.stored_last_visits(read_keyed(spark, sf001, "visit_history")))
+    area = {("channel_area", ":".join([r.channel_id, r.area, r.grain, r.period])): (None, r.pv, r.uv, r.new_count, r.old_count)
+            for r in R.by_area(wide, firsts).collect()}
+    assert {k: v for k, v in got.items() if k[0] == "channel_area"} == area
+    browser = {("channel_browser", ":".join(x for x in [r.channel_id, r.browser, r.hour] if x is not None)):
+               (None, r.pv, r.uv, r.new_count, r.old_count) for r in R.by_browser(wide, firsts).collect()}
+    assert {k: v for k, v in got.items() if k[0] == "channel_browser"} == browser
+
+
+def test_compacted_stores_equal_their_reads(spark, sf001):
+    from shoplens.operators import changes as CH
+
+    root = tempfile.mkdtemp(prefix="run-")
+    q = J.start_cdc_apply(table_stream(spark, sf001, "change_topic"), f"{root}/replica", f"{root}/cp",
+                          available_now=True)
+    J.await_all([q])
+    compacted = J.compact_replica(spark, f"{root}/replica", f"{root}/compacted")
+    _same(CH.live_cells(compacted), replica.replica_snapshot(spark, sf001))
