@@ -67,3 +67,33 @@ def overwrite_store(stored: DataFrame, produced: DataFrame) -> DataFrame:
 def decimal_text(amount: Column) -> Column:
     """Plain decimal text with two decimals, e.g. ``-12.50``."""
     return amount.cast("decimal(18,2)").cast("string")
+
+
+# Report measure -> stored cell name, shared by all click stores.
+CELL_NAMES = (("visits", "visited"), ("pv", "pv"), ("uv", "uv"), ("new_count", "newCount"), ("old_count", "oldCount"))
+
+
+def accumulate_stores(counters: DataFrame, deltas: DataFrame) -> DataFrame:
+    """All click stores after adding a run's deltas, in one join on (store, row_key).
+
+    ``deltas`` is :func:`shoplens.operators.reports.store_deltas`.  Each
+    measure a store keeps is stored cell (missing, empty or unreadable = 0)
+    plus delta; the others stay null.  Cells keep everything stored, take the
+    naming cells for new rows, and get the new counter texts.
+    """
+    stored = counters.where(F.col("table_name").isin(list(CLICK_STORES))).select(
+        F.col("table_name").alias("store"), "row_key", "cells")
+    joined = stored.join(deltas.withColumnsRenamed({m: f"_d_{m}" for m, _ in CELL_NAMES}), ["store", "row_key"], "full")
+    totals = {}
+    for measure, cell in CELL_NAMES:
+        owners = [s for s, ms in CLICK_STORES.items() if measure in {m for m, _ in ms}]
+        total = integer_or_zero(F.col("cells")[cell]) + F.coalesce(F.col(f"_d_{measure}"), F.lit(0))
+        totals[measure] = F.when(F.col("store").isin(owners), total.cast("bigint"))
+    joined = joined.withColumns(totals)
+    counter_cells = F.map_from_entries(F.filter(
+        F.array(*[F.struct(F.lit(cell).alias("k"), F.col(m).cast("string").alias("v")) for m, cell in CELL_NAMES]),
+        lambda e: e["v"].isNotNull()))
+    base = F.coalesce(F.col("cells"), F.col("labels"))
+    kept = F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(counter_cells), k))
+    return joined.select("store", "row_key", *[m for m, _ in CELL_NAMES],
+                         F.map_concat(kept, counter_cells).alias("cells"))

@@ -153,3 +153,68 @@ def approx_daily_visitors(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.sum("weight").alias("pv"),
     )
     return out
+
+
+# grouping_id() of each grouping set of :func:`store_deltas`, with the grouped columns
+# (channel_id, address, network, browser, grain, period): a set bit marks a column left out.
+_CHANNEL_SET = 0b011101   # channel_id, grain
+_PERIOD_SET = 0b011100    # channel_id, grain, period
+_AREA_SET = 0b001100      # channel_id, address, grain, period
+_NETWORK_SET = 0b010100   # channel_id, network, grain, period
+_BROWSER_SET = 0b011000   # channel_id, browser, grain, period
+
+
+def store_deltas(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """A run's rows for all six click stores from one aggregation.
+
+    Click rows and flagged first clicks are fanned out to their grains once,
+    and a single ``GROUPING SETS`` aggregate computes the channel, area,
+    network and browser breakdowns together: one map-side Expand and one
+    shuffle instead of one per report.  Each aggregated row then becomes the
+    store rows it feeds.  Columns: ``store, row_key, labels`` (the cells that
+    name a new row), ``visits, pv, uv, new_count, old_count`` (null where a
+    store has no such counter).
+    """
+    zero = F.lit(0).cast("bigint")
+    dims = ["channel_id", "address", "network", "browser"]
+    views = clicks.select(*dims, "hour", F.col("weight").alias("pv"), zero.alias("is_new"),
+                          *[zero.alias(flag) for _, _, flag in ALL_GRAINS])
+    visits = firsts.select(*dims, "hour", zero.alias("pv"), F.col("is_new").cast("bigint").alias("is_new"),
+                           *[F.col(flag).cast("bigint").alias(flag) for _, _, flag in ALL_GRAINS])
+    fan = F.array(*[
+        F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period"), F.col(f).alias("flag"))
+        for g, n, f in ALL_GRAINS
+    ])
+    rows = views.unionByName(visits).select(*dims, "pv", "is_new", F.inline(fan))
+    c, a, n, b, g, p = (F.col(x) for x in ("channel_id", "address", "network", "browser", "grain", "period"))
+    agg = rows.groupingSets([[c, g], [c, g, p], [c, a, g, p], [c, n, g, p], [c, b, g, p]], c, a, n, b, g, p).agg(
+        F.sum("pv").alias("pv"), F.sum("flag").alias("uv"),
+        F.sum(F.col("flag") * F.col("is_new")).alias("new_count"), F.grouping_id().alias("_set"))
+    agg = agg.withColumn("old_count", F.col("uv") - F.col("new_count"))
+
+    def entry(store, when, key, labels, measures):
+        values = {m: (F.col(m) if m in measures else F.lit(None).cast("bigint")) for m in
+                  ("pv", "uv", "new_count", "old_count")}
+        visits_value = F.col("pv") if "visits" in measures else F.lit(None).cast("bigint")
+        label_map = F.create_map(*[x for k, v in labels for x in (F.lit(k), v)])
+        return F.when(when, F.struct(
+            F.lit(store).alias("store"), key.alias("row_key"), label_map.alias("labels"),
+            visits_value.alias("visits"), *[v.alias(m) for m, v in values.items()]))
+
+    s = F.col("_set")
+    def key(*parts):
+        return F.concat_ws(":", *parts)
+    hour_only = g == "hour"
+    entries = F.array(
+        entry("channel", (s == _CHANNEL_SET) & hour_only, c, [("channelId", c)], ("visits",)),
+        entry("channel_pvuv", s == _PERIOD_SET, key(c, p), [("channelId", c), ("yearMonthDayHour", p)], ("pv", "uv")),
+        entry("channel_freshness", s == _PERIOD_SET, key(c, p), [("channelId", c), ("date", p)],
+              ("new_count", "old_count")),
+        entry("channel_area", s == _AREA_SET, key(c, a, p), [("channelId", c), ("area", a), ("date", p)],
+              VISIT_MEASURES),
+        entry("channel_network", s == _NETWORK_SET, key(c, n, p), [("channelId", c), ("network", n), ("date", p)],
+              VISIT_MEASURES),
+        entry("channel_browser", (s == _BROWSER_SET) & hour_only, key(c, b, p),
+              [("channelId", c), ("browser", b), ("date", p)], VISIT_MEASURES),
+    )
+    return agg.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))

@@ -246,19 +246,7 @@ def accumulate(counters: DataFrame, store: str, report: DataFrame) -> DataFrame:
 
 def click_report(wide: DataFrame, firsts: DataFrame, counters: DataFrame) -> DataFrame:
     """All six click stores after adding this run's reports (inputs from ``R.report_inputs``)."""
-    reports = {
-        "channel": R.channel_visits(wide),
-        "channel_pvuv": R.pv_uv(wide, firsts),
-        "channel_freshness": R.freshness(wide, firsts),
-        "channel_area": R.by_area(wide, firsts),
-        "channel_network": R.by_network(wide, firsts),
-        "channel_browser": R.by_browser(wide, firsts),
-    }
-    out = None
-    for store, report in reports.items():
-        part = accumulate(counters, store, report)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return K.accumulate_stores(counters, R.store_deltas(wide, firsts))
 
 
 def _store_measures(stores: DataFrame) -> DataFrame:

@@ -71,3 +71,24 @@ def test_click_report_job_adds_runs_to_stores(spark, sf001):
         old = int(base["pv"]) if base.get("pv", "").lstrip("-").isdigit() else 0
         assert out[("channel_pvuv", key)].pv == old + r.pv
     assert out[("channel", "1")].pv is None and out[("channel", "1")].visits is not None
+
+
+def test_combined_store_update_equals_one_report_at_a_time(spark, sf001):
+    from shoplens.operators import reports as R
+    from shoplens.operators import visits as V
+    from shoplens.sources.tables import read_keyed, read_table
+
+    counters = read_table(spark, sf001, "stored_counters")
+    wide, firsts = R.report_inputs(clickstream.click_decode(spark, sf001),
+                                   V.stored_last_visits(read_keyed(spark, sf001, "visit_history")))
+    combined = K.accumulate_stores(counters, R.store_deltas(wide, firsts))
+    reports = {"channel": R.channel_visits(wide), "channel_pvuv": R.pv_uv(wide, firsts),
+               "channel_freshness": R.freshness(wide, firsts), "channel_area": R.by_area(wide, firsts),
+               "channel_network": R.by_network(wide, firsts), "channel_browser": R.by_browser(wide, firsts)}
+    measures = ["visits", "pv", "uv", "new_count", "old_count"]
+    for store, report in reports.items():
+        one = {(r.row_key,): (tuple(r[m] for m in measures), dict(r.cells))
+               for r in clickstream.accumulate(counters, store, report).collect()}
+        both = {(r.row_key,): (tuple(r[m] for m in measures), dict(r.cells))
+                for r in combined.where(F.col("store") == store).collect()}
+        assert one == both, store
