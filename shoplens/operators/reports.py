@@ -97,6 +97,89 @@ def visit_report(
     return out.select(*keys, "grain", "period", *measures)
 
 
+def one_pass_report(
+    clicks: DataFrame,
+    last_visits: DataFrame | None,
+    dimensions: tuple[str, ...] = (),
+    grains: tuple = ALL_GRAINS,
+    measures: tuple[str, ...] = VISIT_MEASURES,
+) -> DataFrame:
+    """The report template straight from decoded clicks, decoding them once.
+
+    One ``GROUPING SETS`` aggregate over the clicks yields both the page
+    views per (channel, dimensions, hour) and the first click of each
+    visitor-hour.  Both kinds of rows then travel one linear plan, so the
+    clicks are scanned and parsed a single time:
+
+    * the first-visit window partitions first-click rows per visitor and
+      page-view rows per (channel, hour), so no window partition grows with
+      the number of clicks;
+    * the history join gives page-view rows a key that matches no store row
+      and spreads over partitions instead of piling onto one null key;
+    * a last fan-out to grains and one ``groupBy`` sum both kinds of rows.
+
+    Same output as :func:`visit_report` on :func:`report_inputs`.
+    """
+    wide = with_dimensions(clicks)
+    cols = ["user_id", "channel_id", *dimensions, "hour"]
+    firsts_set = ["user_id", "channel_id", "hour"]
+    views_set = ["channel_id", *dimensions, "hour"]
+    bit = {c: 1 << (len(cols) - 1 - i) for i, c in enumerate(cols)}
+    firsts_id = sum(bit[c] for c in cols if c not in firsts_set)
+    order = F.struct(*[F.col(c) for c in V.ORDER + tuple(dimensions)])
+    agg = wide.groupingSets([firsts_set, views_set], *cols).agg(
+        F.sum("weight").alias("weight"), F.min(order).alias("first"), F.grouping_id().alias("_set"))
+    is_first = F.col("_set") == firsts_id
+
+    part = [F.col("user_id"), F.col("channel_id"), F.col("_set"), F.when(~is_first, F.col("hour"))]
+    prev = F.lag("hour").over(Window.partitionBy(*part).orderBy("hour"))
+    hour = F.col("hour")
+    rows = agg.withColumns({
+        "_first_ever": prev.isNull(),
+        "_first_of_day": prev.isNull() | (P.prefix(prev, 8) != P.prefix(hour, 8)),
+        "_first_of_month": prev.isNull() | (P.prefix(prev, 6) != P.prefix(hour, 6)),
+    })
+    if last_visits is None:
+        no_history, seen = F.lit(True), F.lit(None).cast("string")
+    else:
+        stored = last_visits.select(
+            F.col("row_key").alias("_stored_key"),
+            P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_stored_hour"))
+        # Page-view rows get a key no store row has (it starts with a NUL), spread by channel and hour.
+        key = F.when(is_first, V.visitor_key(F.col("user_id"), F.col("channel_id"))).otherwise(
+            F.concat(F.lit("\u0000"), F.col("channel_id"), F.lit(":"), hour))
+        rows = rows.join(stored, key == F.col("_stored_key"), "left")
+        no_history, seen = F.col("_stored_key").isNull(), F.col("_stored_hour")
+    hour_new = no_history | (hour != seen)
+    flags = {
+        "is_new": F.col("_first_ever") & no_history,
+        "is_hour_new": hour_new,
+        "is_day_new": F.col("_first_of_day") & (no_history | (P.prefix(hour, 8) != P.prefix(seen, 8))),
+        "is_month_new": F.col("_first_of_month") & (no_history | (P.prefix(hour, 6) != P.prefix(seen, 6))),
+    }
+    zero = F.lit(0).cast("bigint")
+    keys = ["channel_id", *dimensions]
+    rows = rows.where(~is_first | hour_new).select(
+        "channel_id",
+        *[F.when(is_first, F.col(f"first.{d}")).otherwise(F.col(d)).alias(d) for d in dimensions],
+        "hour",
+        F.when(is_first, zero).otherwise(F.col("weight")).alias("pv"),
+        *[F.when(is_first, v.cast("bigint")).otherwise(zero).alias(k) for k, v in flags.items()],
+    )
+    fan = F.array(*[
+        F.struct(F.lit(grain).alias("grain"), P.prefix(F.col("hour"), length).alias("period"),
+                 F.col(flag).alias("flag"))
+        for grain, length, flag in grains
+    ])
+    rows = rows.select(*keys, "pv", "is_new", F.inline(fan))
+    out = rows.groupBy(*keys, "grain", "period").agg(
+        F.sum("pv").alias("pv"),
+        F.sum("flag").alias("uv"),
+        F.sum(F.col("flag") * F.col("is_new")).alias("new_count"),
+    ).withColumn("old_count", F.col("uv") - F.col("new_count"))
+    return out.select(*keys, "grain", "period", *measures)
+
+
 def pv_uv(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
     return visit_report(clicks, firsts, measures=("pv", "uv"))
 

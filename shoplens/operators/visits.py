@@ -52,17 +52,15 @@ def stored_last_visits(history: DataFrame) -> DataFrame:
     return history.select("row_key", ms.alias("last_visit_ms")).where(F.col("last_visit_ms").isNotNull())
 
 
-def first_visits(clicks: DataFrame, last_visits: DataFrame | None = None, carry: tuple = ()) -> DataFrame:
-    """The flagged first clicks: one row per visitor-hour whose hour flag is 1.
-
-    Columns: user_id, channel_id, hour, the click's position and event_time,
-    the ``carry`` columns of that click, and the four flags as int.  Every
-    other click of the input has all flags 0.
-    """
+def hour_firsts(clicks: DataFrame, carry: tuple = ()) -> DataFrame:
+    """First click of each visitor-hour: ``user_id, channel_id, hour, first`` (a struct of order and ``carry``)."""
     hour = P.label(F.col("event_time"), P.HOUR)
     first = F.min(F.struct(*[F.col(c) for c in ORDER + tuple(carry)])).alias("first")
-    per_hour = clicks.groupBy("user_id", "channel_id", hour.alias("hour")).agg(first)
+    return clicks.groupBy("user_id", "channel_id", hour.alias("hour")).agg(first)
 
+
+def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
+    """Flags of visitor-hour first clicks (see :func:`first_visits`); keeps the rows whose hour flag is 1."""
     prev = F.lag("hour").over(Window.partitionBy("user_id", "channel_id").orderBy("hour"))
     day, month = P.prefix(F.col("hour"), 8), P.prefix(F.col("hour"), 6)
     per_hour = per_hour.withColumns({
@@ -100,6 +98,16 @@ def first_visits(clicks: DataFrame, last_visits: DataFrame | None = None, carry:
     )
 
 
+def first_visits(clicks: DataFrame, last_visits: DataFrame | None = None, carry: tuple = ()) -> DataFrame:
+    """The flagged first clicks: one row per visitor-hour whose hour flag is 1.
+
+    Columns: user_id, channel_id, hour, the click's position and event_time,
+    the ``carry`` columns of that click, and the four flags as int.  Every
+    other click of the input has all flags 0.
+    """
+    return flag_hour_firsts(hour_firsts(clicks, carry), last_visits)
+
+
 def flag_clicks(clicks: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
     """Every click with its four visit flags (0 on all but the first clicks)."""
     flagged = first_visits(clicks, last_visits).select(*POSITION, *FLAGS)

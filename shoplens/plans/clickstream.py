@@ -119,34 +119,41 @@ def channel_window_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.window_visits(_clicks(spark, tables_dir))
 
 
+def _report(spark: SparkSession, tables_dir: str, dimensions: tuple[str, ...] = (), grains: tuple = R.ALL_GRAINS,
+            measures: tuple[str, ...] = R.VISIT_MEASURES) -> DataFrame:
+    return R.one_pass_report(_clicks(spark, tables_dir), _last_visits(spark, tables_dir), dimensions, grains,
+                             measures)
+
+
 def channel_pv_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views and unique visitors per channel by hour, day and month."""
-    return R.pv_uv(*_report_inputs(spark, tables_dir))
+    return _report(spark, tables_dir, measures=("pv", "uv"))
 
 
 def channel_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New and returning visitors per channel by hour, day and month."""
-    return R.freshness(*_report_inputs(spark, tables_dir))
+    return _report(spark, tables_dir, measures=("new_count", "old_count"))
 
 
 def channel_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four visit measures per channel and area, first-touch attributed."""
-    return R.by_area(*_report_inputs(spark, tables_dir))
+    return _report(spark, tables_dir, ("address",)).withColumnRenamed("address", "area")
 
 
 def channel_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four visit measures per channel and network carrier."""
-    return R.by_network(*_report_inputs(spark, tables_dir))
+    return _report(spark, tables_dir, ("network",))
 
 
 def channel_browser(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four visit measures per channel and browser, hour grain."""
-    return R.by_browser(*_report_inputs(spark, tables_dir))
+    out = _report(spark, tables_dir, ("browser",), grains=(R.HOUR,))
+    return out.select("channel_id", "browser", F.col("period").alias("hour"), *R.VISIT_MEASURES)
 
 
 def channel_report_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A report defined with the template: the four measures by referral source."""
-    return R.by_source(*_report_inputs(spark, tables_dir))
+    return _report(spark, tables_dir, ("source",))
 
 
 def channel_uv_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +179,7 @@ def area_export(area: DataFrame) -> DataFrame:
 
 def report_keyed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The area report exported as keyed-store rows."""
-    return area_export(R.by_area(*_report_inputs(spark, tables_dir)))
+    return area_export(channel_area(spark, tables_dir))
 
 
 def merge_pv_uv(stored: DataFrame, pv_uv: DataFrame) -> DataFrame:
