@@ -32,3 +32,8 @@ def payloads_of_topic(topic: DataFrame) -> DataFrame:
 def envelopes(payloads: DataFrame) -> DataFrame:
     return payloads.select("topic_partition", "topic_offset",
                            wrap(F.col("payload"), F.col("received_at")).alias("value"))
+
+
+def wrap_received_now(payload: Column) -> Column:
+    """Envelope stamped with the current time, as a collector does when a payload arrives."""
+    return wrap(payload, F.unix_millis(F.current_timestamp()))

@@ -41,11 +41,17 @@ def address(country: Column, province: Column, city: Column) -> Column:
     return F.concat_ws("", country, province, city)
 
 
-def with_dimensions(clicks: DataFrame) -> DataFrame:
-    """Decoded clicks plus ``address`` and the UTC ``hour`` label."""
+def with_dimensions(clicks: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Decoded clicks plus ``address``, the UTC ``hour`` label and any ``extra`` dimension columns.
+
+    ``extra`` maps a dimension name to any column expression over the click,
+    so a report can break channels down by something derived, for example
+    ``{"device": F.lower(F.trim("browser"))}``.
+    """
     return clicks.withColumns({
         "address": address(F.col("country"), F.col("province"), F.col("city")),
         "hour": P.label(F.col("event_time"), P.HOUR),
+        **(extra or {}),
     })
 
 
@@ -120,7 +126,7 @@ def one_pass_report(
 
     Same output as :func:`visit_report` on :func:`report_inputs`.
     """
-    wide = with_dimensions(clicks)
+    wide = clicks if "hour" in clicks.columns else with_dimensions(clicks)
     cols = ["user_id", "channel_id", *dimensions, "hour"]
     firsts_set = ["user_id", "channel_id", "hour"]
     views_set = ["channel_id", *dimensions, "hour"]

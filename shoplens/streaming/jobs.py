@@ -255,6 +255,27 @@ def compact_replica(spark: SparkSession, replica: str, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def start_window_visits(topic: DataFrame, out: str, size: str = "3 seconds",
+                        available_now: bool = False) -> StreamingQuery:
+    """Visits per channel in tumbling event-time windows, emitted when the watermark closes a window.
+
+    Clicks later than the 2 s watermark are dropped by this report (Spark
+    reports them as ``numRowsDroppedByWatermark``); the running totals keep them.
+    """
+    valid, _ = decoded_click_stream(topic)
+    windows = valid.groupBy("channel_id", F.window("event_time", size).alias("w")).agg(
+        F.sum("weight").alias("visits"))
+    rows = windows.select("channel_id", F.col("w.start").alias("window_start"),
+                          F.col("w.end").alias("window_end"), "visits")
+    return _file_sink(rows, f"{out}/windows", f"{out}/_checkpoints/windows", available_now)
+
+
+def start_console(df: DataFrame, rows: int = 20, available_now: bool = False) -> StreamingQuery:
+    """Print each micro-batch of a stream, for looking at a job while developing it."""
+    writer = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    return _trigger(writer, available_now).start()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()

@@ -95,3 +95,44 @@ def test_compacted_stores_equal_their_reads(spark, sf001):
     J.await_all([q])
     compacted = J.compact_replica(spark, f"{root}/replica", f"{root}/compacted")
     _same(CH.live_cells(compacted), replica.replica_snapshot(spark, sf001))
+
+
+def test_window_report_drops_late_clicks_and_totals_keep_them(spark):
+    from tests.builders import TOPIC_SCHEMA, click_message, envelope, ms
+
+    # One visitor, one click per file, the fourth arriving late.
+    times = ["2024-03-01 10:05:00", "2024-03-01 10:06:00", "2024-03-01 10:07:00", "2024-03-01 09:55:00",
+             "2024-03-01 10:10:00"]
+    root = tempfile.mkdtemp(prefix="run-")
+    for i, t in enumerate(times):
+        rows = [(0, i, None, envelope(click_message(5, 3), ms(t)))]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{root}/spool/part={i}")
+    schema = spark.createDataFrame([], TOPIC_SCHEMA).schema
+
+    q = J.start_window_visits(folder_stream(spark, f"{root}/spool/*", schema, max_files_per_trigger=1), f"{root}/w",
+                              available_now=True)
+    J.await_all([q])
+    dropped = sum(p["stateOperators"][0].get("numRowsDroppedByWatermark", 0) for p in q.recentProgress
+                  if p.get("stateOperators"))
+    windows = spark.read.parquet(f"{root}/w/windows")
+    assert dropped == 1
+    assert windows.agg(F.sum("visits")).first()[0] <= 4
+
+    empty = spark.createDataFrame([], "row_key string, last_visit_ms long")
+    q = J.start_channel_totals(folder_stream(spark, f"{root}/spool/*", schema, max_files_per_trigger=1), empty,
+                               f"{root}/store", f"{root}/cp", available_now=True)
+    J.await_all([q])
+    hours = {r.period: (r.pv, r.uv) for r in J.read_totals(spark, f"{root}/store").where(F.col("grain") == "hour").collect()}
+    assert hours == {"2024030109": (1, 1), "2024030110": (4, 1)}
+
+
+def test_custom_dimension_column(spark, sf001):
+    from shoplens.operators import clicks as C
+    from shoplens.operators import reports as R
+
+    clicks = C.decode_clicks(read_topic(spark, sf001, "click_topic"))
+    wide = R.with_dimensions(clicks, {"browser_family": F.lower(F.trim("browser"))})
+    custom = R.one_pass_report(wide, None, ("browser_family",))
+    total = custom.groupBy("grain").agg(F.sum("uv").alias("uv")).collect()
+    plain = R.one_pass_report(clicks, None).groupBy("grain").agg(F.sum("uv").alias("uv")).collect()
+    assert sorted(map(tuple, total)) == sorted(map(tuple, plain))
