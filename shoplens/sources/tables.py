@@ -30,10 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     so this costs nothing at scale.  Checking the partition count plans the
     scan but runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

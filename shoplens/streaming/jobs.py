@@ -88,12 +88,14 @@ def totals_rows(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
     """Rows whose per-batch sums are the PV/UV deltas of a click stream.
 
     Page views come from every click.  A visitor counts once per channel and
-    period, and not in the period of its stored last visit, so each grain's
-    unique visitors are the survivors of Spark's streaming ``dropDuplicates``
-    on (user, channel, label) after dropping the stored label.  The
-    deduplication state lives in the state store (one row per visitor and
-    label, never expired, so late clicks are never dropped), the survivors do
-    not depend on arrival order, and no row goes through Python.
+    period, and not in the period of its stored last visit, so unique
+    visitors are the survivors of one streaming ``dropDuplicates`` on (user,
+    channel, grain, label) over the clicks fanned out to their three labels,
+    the stored label dropped first.  The deduplication state lives in the
+    state store (one row per visitor and label, never expired, so late
+    clicks are never dropped), the survivors do not depend on arrival order,
+    and no row goes through Python.  Each micro-batch is read twice: once
+    for page views, once for the deduplicated visitors.
     """
     stored = last_visits.select(
         F.col("row_key").alias("_stored_key"),
@@ -102,18 +104,18 @@ def totals_rows(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
     hour = P.label(F.col("event_time"), P.HOUR)
     rows = clicks.select("user_id", "channel_id", "weight", hour.alias("hour"))
     rows = rows.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
-    fan = F.array(*[F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period")) for g, n, _ in GRAINS])
-    views = rows.select("channel_id", F.inline(fan), F.col("weight").alias("pv"), F.lit(0).cast("bigint").alias("uv"))
-    out = views
-    for grain, length, _ in GRAINS:
-        label = P.prefix(F.col("hour"), length)
-        seen = P.prefix(F.col("_stored_hour"), length)
-        firsts = rows.withColumn("period", label).where(F.col("_stored_hour").isNull() | (F.col("period") != seen))
-        firsts = firsts.dropDuplicates(["user_id", "channel_id", "period"]).select(
-            "channel_id", F.lit(grain).alias("grain"), "period",
-            F.lit(0).cast("bigint").alias("pv"), F.lit(1).cast("bigint").alias("uv"))
-        out = out.unionByName(firsts)
-    return out
+    fan = F.array(*[
+        F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period"),
+                 P.prefix(F.col("_stored_hour"), n).alias("seen"))
+        for g, n, _ in GRAINS
+    ])
+    fanned = rows.select("user_id", "channel_id", "weight", F.inline(fan))
+    views = fanned.select("channel_id", "grain", "period", F.col("weight").alias("pv"),
+                          F.lit(0).cast("bigint").alias("uv"))
+    firsts = fanned.where(F.col("seen").isNull() | (F.col("period") != F.col("seen")))
+    firsts = firsts.dropDuplicates(["user_id", "channel_id", "grain", "period"]).select(
+        "channel_id", "grain", "period", F.lit(0).cast("bigint").alias("pv"), F.lit(1).cast("bigint").alias("uv"))
+    return views.unionByName(firsts)
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
