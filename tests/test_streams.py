@@ -136,3 +136,33 @@ def test_custom_dimension_column(spark, sf001):
     total = custom.groupBy("grain").agg(F.sum("uv").alias("uv")).collect()
     plain = R.one_pass_report(clicks, None).groupBy("grain").agg(F.sum("uv").alias("uv")).collect()
     assert sorted(map(tuple, total)) == sorted(map(tuple, plain))
+
+
+def test_stream_flags_keep_their_laws_across_out_of_order_batches(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-")
+    clicks = read_topic(spark, sf001, "click_topic")
+    spooled = clicks.withColumn("_part", F.ntile(4).over(Window.orderBy(F.desc("broker_time"))))
+    for i in range(1, 5):
+        spooled.where(F.col("_part") == i).drop("_part").write.parquet(f"{root}/spool/part={i}")
+    last = V.stored_last_visits(read_keyed(spark, sf001, "visit_history"))
+    stream = folder_stream(spark, f"{root}/spool/*", clicks.schema, max_files_per_trigger=1)
+    J.await_all([J.start_visit_flags(stream, last, f"{root}/out", available_now=True)])
+    flags = spark.read.parquet(f"{root}/out/flags")
+    assert flags.count() == clickstream.click_decode(spark, sf001).count()
+
+    stored = last.select("row_key", F.date_format(F.timestamp_millis("last_visit_ms"), "yyyyMMddHH").alias("s"))
+    keyed_flags = flags.withColumn("row_key", F.concat_ws(":", "user_id", "channel_id")).join(stored, "row_key", "left")
+    hour = F.date_format("event_time", "yyyyMMddHH")
+    for flag, length in (("is_hour_new", 10), ("is_day_new", 8), ("is_month_new", 6)):
+        label = F.substring(hour, 1, length)
+        per = keyed_flags.groupBy("user_id", "channel_id", label.alias("label")).agg(
+            F.sum(flag).alias("n"), F.first(F.substring("s", 1, length), ignorenulls=True).alias("seen"))
+        assert per.where(F.col("n") > 1).count() == 0
+        missing = per.where((F.col("n") == 0) & (F.col("seen").isNull() | (F.col("seen") != F.col("label"))))
+        assert missing.count() == 0
+    new = keyed_flags.groupBy("user_id", "channel_id").agg(F.sum("is_new").alias("n"), F.max("s").alias("s"))
+    assert new.where(F.col("s").isNull() & (F.col("n") != 1)).count() == 0
+    assert new.where(F.col("s").isNotNull() & (F.col("n") != 0)).count() == 0
+    bad = flags.where((F.col("is_new") > F.col("is_month_new")) | (F.col("is_month_new") > F.col("is_day_new"))
+                      | (F.col("is_day_new") > F.col("is_hour_new")))
+    assert bad.count() == 0
