@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 
-STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean"
+STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean, pruned_through string"
 OUTPUT_SCHEMA = ("topic_partition int, topic_offset bigint, user_id string, channel_id string, "
                  "event_time timestamp, weight bigint, hour string, address string, network string, "
                  "browser string, source string, is_new int, is_hour_new int, is_day_new int, is_month_new int")
@@ -33,12 +33,34 @@ def _new_labels(labels: pd.Series, seen: set, stored: str | None) -> pd.Series:
     return fresh.astype("int32")
 
 
-def flag_visitor(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function for ``applyInPandasWithState`` keyed by (user_id, channel_id)."""
+def _month_index(month: str) -> int:
+    return int(month[:4]) * 12 + int(month[4:6]) - 1
+
+
+def _prune(hours: set, pruned_through: str | None, keep_months: int | None) -> tuple[set, str | None]:
+    """Drop whole months of labels older than ``keep_months`` before the latest month seen."""
+    if not keep_months or not hours:
+        return hours, pruned_through
+    newest = max(_month_index(h[:6]) for h in hours)
+    old = {h for h in hours if _month_index(h[:6]) <= newest - keep_months}
+    if not old:
+        return hours, pruned_through
+    last_old = max(h[:6] for h in old)
+    return hours - old, max(last_old, pruned_through or "")
+
+
+def flag_visitor(key, batches: Iterator[pd.DataFrame], state, keep_months: int | None = None) -> Iterator[pd.DataFrame]:
+    """State function for ``applyInPandasWithState`` keyed by (user_id, channel_id).
+
+    With ``keep_months``, labels of months that many months before the newest
+    one are pruned from the state; a later click in a pruned month counts in
+    page views only (no flag), so no month is ever counted twice.
+    """
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["event_time", "topic_partition", "topic_offset"], kind="stable").reset_index(drop=True)
+    pruned_through = None
     if state.exists:
-        hours, stored, _ = state.get
+        hours, stored, _, pruned_through = state.get
         hours = set(hours or ())
         had_state = True
     else:
@@ -57,5 +79,11 @@ def flag_visitor(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     if not had_state and stored is None and len(pdf):
         is_new.iloc[0] = 1
     pdf["is_new"] = is_new
-    state.update((sorted(hours | set(hour)), stored, True))
+    if pruned_through:
+        gone = month <= pruned_through
+        for flag in ("is_hour_new", "is_day_new", "is_month_new"):
+            pdf.loc[gone, flag] = 0
+        hour = hour[~gone]
+    kept, pruned_through = _prune(hours | set(hour), pruned_through, keep_months)
+    state.update((sorted(kept), stored, True, pruned_through))
     yield pdf[list(OUTPUT_COLUMNS)]

@@ -166,3 +166,21 @@ def test_stream_flags_keep_their_laws_across_out_of_order_batches(spark, sf001):
     bad = flags.where((F.col("is_new") > F.col("is_month_new")) | (F.col("is_month_new") > F.col("is_day_new"))
                       | (F.col("is_day_new") > F.col("is_hour_new")))
     assert bad.count() == 0
+
+
+def test_state_retention_prunes_whole_months(spark):
+    from tests.builders import TOPIC_SCHEMA, click_message, envelope, ms
+
+    # One visitor: January, then April, then a late January click after January was pruned.
+    times = ["2024-01-10 10:00:00", "2024-04-02 10:00:00", "2024-01-20 10:00:00"]
+    root = tempfile.mkdtemp(prefix="run-")
+    for i, t in enumerate(times):
+        rows = [(0, i, None, envelope(click_message(5, 3), ms(t)))]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{root}/spool/part={i}")
+    schema = spark.createDataFrame([], TOPIC_SCHEMA).schema
+    empty = spark.createDataFrame([], "row_key string, last_visit_ms long")
+    stream = folder_stream(spark, f"{root}/spool/*", schema, max_files_per_trigger=1)
+    J.await_all([J.start_visit_flags(stream, empty, f"{root}/out", available_now=True, keep_months=2)])
+    got = {r.topic_offset: (r.is_new, r.is_hour_new, r.is_day_new, r.is_month_new)
+           for r in spark.read.parquet(f"{root}/out/flags").collect()}
+    assert got == {0: (1, 1, 1, 1), 1: (0, 1, 1, 1), 2: (0, 0, 0, 0)}
