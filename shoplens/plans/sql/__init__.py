@@ -22,6 +22,12 @@ _DEPENDS = {
     "channel_browser": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
     "channel_report_custom": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
     "channel_visits": ("cte_click_parts", "cte_clicks"),
+    "click_enrich": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
+    "visit_history_update": ("cte_click_parts", "cte_clicks", "cte_last_visits"),
+    "keyed_put_cell": ("cte_click_parts", "cte_clicks", "cte_last_visits"),
+    "counter_merge": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
+    "report_keyed_export": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
+    "order_report_job": ("cte_order_rows_replica", "cte_orders"),
     "channel_window_visits": ("cte_click_parts", "cte_clicks"),
     "visit_last_seen": ("cte_click_parts", "cte_clicks"),
     "hot_channels_top_k": ("cte_click_parts", "cte_clicks"),
