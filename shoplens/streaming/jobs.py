@@ -215,10 +215,19 @@ def start_ad_enrich(topic: DataFrame, history: DataFrame, out: str, available_no
     ]
 
 
-def start_binlog_publish(entries: DataFrame, out: str, available_now: bool = False) -> StreamingQuery:
-    """Change messages of a decoded-log stream, with their keys, to ``out/topic``."""
+def start_binlog_publish(entries: DataFrame, out: str, available_now: bool = False,
+                         key_buckets: int = 64) -> StreamingQuery:
+    """Change messages of a decoded-log stream, with their keys, to ``out/topic``.
+
+    Like a keyed topic, the folder is split by a hash of the message key
+    (``key_bucket``), so all messages of one source row land in one bucket,
+    and each message carries its log position for ordering.
+    """
     messages = B.encode_changes(B.row_images(B.filter_entries(entries)))
-    return _file_sink(messages, f"{out}/topic", f"{out}/_checkpoints/topic", available_now)
+    messages = messages.withColumn("key_bucket", F.pmod(F.xxhash64("topic_key"), F.lit(key_buckets)))
+    writer = (messages.writeStream.format("parquet").option("path", f"{out}/topic")
+              .option("checkpointLocation", f"{out}/_checkpoints/topic").partitionBy("key_bucket"))
+    return _trigger(writer.outputMode("append"), available_now).start()
 
 
 def start_cdc_apply(topic: DataFrame, replica: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

@@ -184,3 +184,10 @@ def test_state_retention_prunes_whole_months(spark):
     got = {r.topic_offset: (r.is_new, r.is_hour_new, r.is_day_new, r.is_month_new)
            for r in spark.read.parquet(f"{root}/out/flags").collect()}
     assert got == {0: (1, 1, 1, 1), 1: (0, 1, 1, 1), 2: (0, 0, 0, 0)}
+
+
+def test_stream_windows_are_a_subset_of_batch_windows(spark, sf001):
+    got = {(r.channel_id, r.window_start): r.visits for r in streams.stream_window_visits(spark, sf001).collect()}
+    want = {(r.channel_id, r.window_start): r.visits for r in clickstream.channel_window_visits(spark, sf001).collect()}
+    assert got and all(k in want and v <= want[k] for k, v in got.items())
+    assert sum(got.values()) >= 0.9 * sum(want.values())
