@@ -27,6 +27,7 @@ from shoplens.operators import clicks as C
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import ship_package
+from shoplens.sources.stores import read_or_empty
 from shoplens.streaming import state as S
 
 WATERMARK_DELAY = "2 seconds"
@@ -192,9 +193,12 @@ def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
     return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
+TOTALS_SCHEMA = "channel_id string, grain string, period string, pv bigint, uv bigint"
+
+
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Current totals of a running-totals store: the sum of every batch's deltas."""
-    deltas = spark.read.parquet(f"{store}/deltas")
+    """Current totals of a running-totals store: the sum of every batch's deltas (empty before the first)."""
+    deltas = read_or_empty(spark, f"{store}/deltas", TOTALS_SCHEMA)
     return deltas.groupBy("channel_id", "grain", "period").agg(
         F.sum("pv").cast("bigint").alias("pv"), F.sum("uv").cast("bigint").alias("uv"))
 
@@ -251,8 +255,8 @@ def start_cdc_apply(topic: DataFrame, replica: str, checkpoint: str, available_n
 
 
 def read_replica(spark: SparkSession, replica: str) -> DataFrame:
-    """Live cells of a stream-maintained replica: all batch states reduced together."""
-    state = spark.read.parquet(f"{replica}/state").select(*CH.STATE_COLUMNS)
+    """Live cells of a stream-maintained replica: all batch states reduced together (empty before the first)."""
+    state = read_or_empty(spark, f"{replica}/state", CH.STATE_SCHEMA).select(*CH.STATE_COLUMNS)
     return CH.live_cells(CH.reduce_state(state))
 
 

@@ -191,3 +191,9 @@ def test_stream_windows_are_a_subset_of_batch_windows(spark, sf001):
     want = {(r.channel_id, r.window_start): r.visits for r in clickstream.channel_window_visits(spark, sf001).collect()}
     assert got and all(k in want and v <= want[k] for k, v in got.items())
     assert sum(got.values()) >= 0.9 * sum(want.values())
+
+
+def test_missing_stores_read_as_empty(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    assert J.read_totals(spark, f"{root}/never-written").count() == 0
+    assert J.read_replica(spark, f"{root}/never-written").count() == 0
