@@ -256,18 +256,20 @@ _BROWSER_SET = 0b011000   # channel_id, browser, grain, period
 def store_deltas(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
     """A run's rows for all six click stores from one aggregation.
 
-    Click rows and flagged first clicks are fanned out to their grains once,
-    and a single ``GROUPING SETS`` aggregate computes the channel, area,
-    network and browser breakdowns together: one map-side Expand and one
-    shuffle instead of one per report.  Each aggregated row then becomes the
+    Page views summed per (channel, dimensions, hour) and the flagged first
+    clicks are fanned out to their grains once, and a single ``GROUPING SETS``
+    aggregate computes the channel, area, network and browser breakdowns
+    together: one Expand and one shuffle instead of one per report.  Each aggregated row then becomes the
     store rows it feeds.  Columns: ``store, row_key, labels`` (the cells that
     name a new row), ``visits, pv, uv, new_count, old_count`` (null where a
     store has no such counter).
     """
     zero = F.lit(0).cast("bigint")
     dims = ["channel_id", "address", "network", "browser"]
-    views = clicks.select(*dims, "hour", F.col("weight").alias("pv"), zero.alias("is_new"),
-                          *[zero.alias(flag) for _, _, flag in ALL_GRAINS])
+    # Page views are first summed per (channel, dimensions, hour), one hash aggregate per click, so
+    # the fan-out to grains and grouping sets below runs on rows bounded by dimension values x hours.
+    views = clicks.groupBy(*dims, "hour").agg(F.sum("weight").alias("pv")).select(
+        *dims, "hour", "pv", zero.alias("is_new"), *[zero.alias(flag) for _, _, flag in ALL_GRAINS])
     visits = firsts.select(*dims, "hour", zero.alias("pv"), F.col("is_new").cast("bigint").alias("is_new"),
                            *[F.col(flag).cast("bigint").alias(flag) for _, _, flag in ALL_GRAINS])
     fan = F.array(*[
