@@ -98,10 +98,10 @@ def updated_history(history: DataFrame, clicks: DataFrame) -> DataFrame:
     return keyed.put_cells(history, history_puts(V.last_seen(clicks)))
 
 
-def visit_history_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visit_history_update(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The visit-history store after this run's clicks, written and read back."""
     out = updated_history(read_keyed(spark, tables_dir, "visit_history"), _clicks(spark, tables_dir))
-    return materialize(spark, out, f"{work_dir(spark, 'visit_history')}/store")
+    return materialize(spark, out, f"{work_dir(spark, 'visit_history', run_id)}/store")
 
 
 def channel_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def _updated_cells(old, new: dict):
     return F.map_concat(kept, fresh)
 
 
-def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The PV/UV store after adding this run's channel report, written and read back.
 
     The store is rewritten from its previous version and the run's report
@@ -214,7 +214,7 @@ def counter_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stored = K.store_rows(read_table(spark, tables_dir, "stored_counters"), "channel_pvuv")
     merged = merge_pv_uv(stored, channel_pv_uv(spark, tables_dir))
-    written = materialize(spark, merged, f"{work_dir(spark, 'channel_pvuv')}/store")
+    written = materialize(spark, merged, f"{work_dir(spark, 'channel_pvuv', run_id)}/store")
     return written.select("row_key", "channel_id", "period", "pv", "uv")
 
 
@@ -266,7 +266,7 @@ def _store_measures(stores: DataFrame) -> DataFrame:
     return stores.select("store", "row_key", *cols)
 
 
-def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The click job end to end.
 
     1. Decode the click topic once into a staged table, partitioned into
@@ -281,7 +281,7 @@ def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the same run replaces rather than adds.  Returns the six click stores.
     """
     use_utc(spark)
-    out = work_dir(spark, "click_report")
+    out = work_dir(spark, "click_report", run_id)
     classified = C.classify_clicks(read_topic(spark, tables_dir, "click_topic"))
     staged = classified.withColumns({
         "value": F.when(F.col("reason").isNotNull(), F.col("value")),
@@ -308,7 +308,7 @@ def click_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_measures(written)
 
 
-def envelope_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def envelope_ingest_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """Wrap raw click payloads as the collector does and publish them to a topic folder.
 
     The payloads are the messages of the captured click topic, received at
@@ -316,4 +316,4 @@ def envelope_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     published = E.envelopes(E.payloads_of_topic(read_topic(spark, tables_dir, "click_topic")))
-    return materialize(spark, published, f"{work_dir(spark, 'click_envelopes')}/topic")
+    return materialize(spark, published, f"{work_dir(spark, 'click_envelopes', run_id)}/topic")

@@ -53,14 +53,14 @@ def keyed_get_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.get_cells(history, visitor_keys(_clicks(spark, tables_dir)), HISTORY_CELLS)
 
 
-def keyed_put_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_put_cell(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The store after putting each visitor's last visit into its ``lastVisitedTime`` cell."""
     history = _history(spark, tables_dir)
     last = V.last_seen(_clicks(spark, tables_dir))
     puts = last.select(V.visitor_key(F.col("user_id"), F.col("channel_id")).alias("row_key"),
                        P.epoch_ms(F.col("last_visit")).cast("string").alias("value"))
     out = keyed.put_cell(history, puts, V.LAST_VISIT_CELL)
-    return materialize(spark, out, f"{work_dir(spark, 'visit_history_put')}/store")
+    return materialize(spark, out, f"{work_dir(spark, 'visit_history_put', run_id)}/store")
 
 
 def delete_user_history(history: DataFrame, clicks: DataFrame, users: tuple[str, ...]) -> DataFrame:
@@ -69,7 +69,8 @@ def delete_user_history(history: DataFrame, clicks: DataFrame, users: tuple[str,
     return keyed.delete_rows(history, keys)
 
 
-def keyed_delete_rows(spark: SparkSession, tables_dir: str, users: tuple[str, ...] = ("1",)) -> DataFrame:
+def keyed_delete_rows(spark: SparkSession, tables_dir: str, users: tuple[str, ...] = ("1",),
+                      run_id: str | int | None = None) -> DataFrame:
     """The store after deleting the visit history of the crawler (user 1 by default)."""
     out = delete_user_history(_history(spark, tables_dir), _clicks(spark, tables_dir), users)
-    return materialize(spark, out, f"{work_dir(spark, 'visit_history_delete')}/store")
+    return materialize(spark, out, f"{work_dir(spark, 'visit_history_delete', run_id)}/store")

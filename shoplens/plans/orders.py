@@ -94,14 +94,14 @@ def order_report(replica: DataFrame, counters: DataFrame) -> DataFrame:
         payments.select(F.lit("analysis_payment").alias("store"), "row_key", "cells"))
 
 
-def order_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The batch order job: scan, quarantine, total and overwrite the result stores.
 
     Writes the rejected rows and the two stores (partitioned by store) to the
     run's work folder and returns the written stores.
     """
     replica = _replica(spark, tables_dir)
-    out = work_dir(spark, "order_report")
+    out = work_dir(spark, "order_report", run_id)
     O.order_rejects(replica).write.mode("overwrite").parquet(f"{out}/rejects")
     counters = read_table(spark, tables_dir, "stored_counters")
     stores = materialize(spark, order_report(replica, counters), f"{out}/stores", partition_by=("store",))

@@ -40,7 +40,7 @@ def change_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.encode_changes(B.row_images(B.filter_entries(_entries(spark, tables_dir))))
 
 
-def binlog_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def binlog_publish_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The change-capture client: filter, split and publish the log as keyed change messages.
 
     The topic folder holds each key's messages in log order.  Returns the
@@ -48,7 +48,7 @@ def binlog_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     messages = B.encode_changes(B.row_images(B.filter_entries(_entries(spark, tables_dir))))
     published = B.keyed_publish_order(messages)
-    return materialize(spark, published, f"{work_dir(spark, 'change_topic')}/topic")
+    return materialize(spark, published, f"{work_dir(spark, 'change_topic', run_id)}/topic")
 
 
 def change_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,18 +98,18 @@ def sync_replicas(spark: SparkSession, topic: DataFrame, out: str, state: DataFr
     return spark.read.parquet(f"{out}/replicas").select(*CH.CELL_COLUMNS)
 
 
-def replica_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replica_sync_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The sync job: decode the change topic, expand to mutations and write current-state replicas."""
-    return sync_replicas(spark, _changes(spark, tables_dir), work_dir(spark, "replica_sync"))
+    return sync_replicas(spark, _changes(spark, tables_dir), work_dir(spark, "replica_sync", run_id))
 
 
-def cdc_order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cdc_order_revenue(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """Merchant revenue from the order table replicated out of its change messages.
 
     The replica is written first; its live order rows are then decoded and
     totalled exactly as the order replica is.
     """
-    out = work_dir(spark, "cdc_orders")
+    out = work_dir(spark, "cdc_orders", run_id)
     cells = materialize(spark, CH.snapshot(_mutations(spark, tables_dir)), f"{out}/replicas",
                         partition_by=("target",))
     orders = CH.replica_rows(cells, ORDERS_TARGET)

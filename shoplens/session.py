@@ -62,9 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def work_dir(spark: SparkSession, name: str, run_id: str | int | None = None) -> str:
+    """The folder under the checkpoint root for one run of one job.
+
+    With a ``run_id`` the folder is ``<name>/run=<run_id>``, the same on every
+    attempt, so rerunning a run overwrites its own outputs; without one each
+    call gets a new folder.
+    """
+    root = checkpoint_root(spark)
+    path = f"{root}/{name}/run={run_id}" if run_id is not None else f"{root}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path

@@ -43,8 +43,8 @@ def test_counters_add_with_missing_as_zero(spark):
 
 
 def test_counter_merge_is_idempotent(spark, sf001):
-    first = sorted(map(tuple, clickstream.counter_merge(spark, sf001).collect()))
-    again = sorted(map(tuple, clickstream.counter_merge(spark, sf001).collect()))
+    first = sorted(map(tuple, clickstream.counter_merge(spark, sf001, run_id="run-7").collect()))
+    again = sorted(map(tuple, clickstream.counter_merge(spark, sf001, run_id="run-7").collect()))
     assert first == again
 
 
