@@ -39,10 +39,6 @@ def _last_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.stored_last_visits(read_keyed(spark, tables_dir, "visit_history"))
 
 
-def _report_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return R.report_inputs(_clicks(spark, tables_dir), _last_visits(spark, tables_dir))
-
-
 def click_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed clicks, one row per delivery of a decodable click message."""
     return _clicks(spark, tables_dir)

@@ -291,6 +291,21 @@ def start_window_visits(topic: DataFrame, out: str, size: str = "3 seconds",
     return _file_sink(rows, f"{out}/windows", f"{out}/_checkpoints/windows", available_now)
 
 
+def start_kafka_publish(messages: DataFrame, servers: str, topic: str, checkpoint: str,
+                        key: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Publish a stream of JSON messages (``value``, optional ``key`` column) to a Kafka topic.
+
+    Kafka assigns partitions by key, so messages with one key (a source row
+    for change messages) keep their order.  Needs the Kafka connector.
+    """
+    cols = [F.col("value").cast("string").alias("value")]
+    if key:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    writer = (messages.select(*cols).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("topic", topic).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now).start()
+
+
 def start_console(df: DataFrame, rows: int = 20, available_now: bool = False) -> StreamingQuery:
     """Print each micro-batch of a stream, for looking at a job while developing it."""
     writer = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
