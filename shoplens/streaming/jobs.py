@@ -27,7 +27,7 @@ from shoplens.operators import clicks as C
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import ship_package
-from shoplens.sources.stores import read_or_empty
+from shoplens.sources.stores import materialize, read_or_empty
 from shoplens.streaming import state as S
 
 WATERMARK_DELAY = "2 seconds"
@@ -44,6 +44,16 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -
     return _trigger(writer.outputMode("append"), available_now).start()
 
 
+def _pin(df: DataFrame, path: str) -> DataFrame:
+    """Write a static join side once when a stream starts, so each micro-batch only scans it.
+
+    A stream-static join recomputes its static side every micro-batch; for a
+    side derived from a large store (a distinct over visit history, parsed
+    last visits) that would repeat the work per batch.
+    """
+    return materialize(df.sparkSession, df, path)
+
+
 def decoded_click_stream(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid clicks with a 2 s event-time watermark, rejects) of a click topic stream."""
     valid, rejects = C.split_clicks(topic)
@@ -86,6 +96,7 @@ def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
                       available_now: bool = False, keep_months: int | None = None) -> StreamingQuery:
     """Per-click visit flags of a click stream to ``out/flags``."""
     valid, _ = decoded_click_stream(topic)
+    last_visits = _pin(last_visits, f"{out}/_static/last_visits")
     flagged = flag_stream(valid, last_visits, keep_months).select(
         "topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
     return _file_sink(flagged, f"{out}/flags", f"{out}/_checkpoints/flags", available_now)
@@ -135,7 +146,7 @@ def start_channel_totals(topic: DataFrame, last_visits: DataFrame, store: str, c
                          available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
     """Running PV/UV totals: each micro-batch's deltas go to ``store/deltas/batch_id=N``."""
     valid, _ = C.split_clicks(topic)
-    rows = totals_rows(valid, last_visits)
+    rows = totals_rows(valid, _pin(last_visits, f"{store}/_static/last_visits"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch_totals(batch).write.mode("overwrite").parquet(f"{store}/deltas/batch_id={batch_id}")
@@ -172,7 +183,7 @@ def start_click_reports(topic: DataFrame, last_visits: DataFrame, store: str, ch
     attribute a visitor to the dimensions of the click carrying its flag.
     """
     valid, _ = decoded_click_stream(topic)
-    flagged = flag_stream(valid, last_visits)
+    flagged = flag_stream(valid, _pin(last_visits, f"{store}/_static/last_visits"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -212,7 +223,8 @@ def start_ad_enrich(topic: DataFrame, history: DataFrame, out: str, available_no
     classified = A.classify_ads(topic)
     ads = classified.where(F.col("reason").isNull()).select(*A.AD_COLUMNS).withWatermark("event_time", WATERMARK_DELAY)
     rejects = classified.where(F.col("reason").isNotNull()).select("topic_partition", "topic_offset", "value", "reason")
-    published = A.encode_ads(A.enrich_ads(ads, A.known_users(history)))
+    known = _pin(A.known_users(history), f"{out}/_static/known_users")
+    published = A.encode_ads(A.enrich_ads(ads, known))
     return [
         _file_sink(published, f"{out}/topic", f"{out}/_checkpoints/topic", available_now),
         _file_sink(rejects, f"{out}/rejects", f"{out}/_checkpoints/rejects", available_now),
