@@ -83,3 +83,24 @@ def test_last_seen_uses_event_time_not_arrival(spark):
     rows = [(1, 7, 2, "2024-03-01 10:00:00", "A"), (2, 7, 2, "2024-03-01 09:00:00", "A")]
     (row,) = V.last_seen(_clicks(spark, rows)).collect()
     assert row.last_visit.strftime("%H:%M") == "10:00"
+
+
+def test_address_skips_null_parts_and_month_rows_use_month_labels(spark):
+    values = [envelope(click_message(1, 2, country="cn", province=None, city="c1"), ms("2024-01-31 22:10:00")),
+              envelope(click_message(3, 2, country=None, province=None, city=None), ms("2024-01-31 23:10:00"))]
+    wide, firsts = R.report_inputs(C.decode_clicks(topic(spark, values)), None)
+    assert sorted(r.address for r in wide.collect()) == ["", "cnc1"]
+    months = R.by_area(wide, firsts).where(F.col("grain") == "month").collect()
+    assert sorted((r.area, r.period, r.pv) for r in months) == [("", "202401", 1), ("cnc1", "202401", 1)]
+
+
+def test_labels_are_utc_whatever_the_session_zone(spark, sf0001):
+    from shoplens.plans import clickstream
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        hours = {r.period for r in clickstream.channel_pv_uv(spark, sf0001).where(F.col("grain") == "hour").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = {r.period for r in clickstream.channel_pv_uv(spark, sf0001).where(F.col("grain") == "hour").collect()}
+    assert hours == expected
