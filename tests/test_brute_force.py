@@ -76,3 +76,27 @@ def test_reports_equal_brute_force_sums(spark):
     got = {(r.channel_id, r.network, r.grain, r.period): (r.pv, r.uv, r.new_count, r.old_count)
            for r in R.one_pass_report(_clicks(spark, rows), None, ("network",)).collect()}
     assert got == want
+
+
+def test_two_runs_through_written_history_equal_one_run(spark, sf001):
+    """Run 1 writes visit history, run 2 is seeded from it: together they flag like one run."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import clickstream
+    from shoplens.sources.tables import read_keyed
+
+    clicks = clickstream.click_decode(spark, sf001)
+    history = read_keyed(spark, sf001, "visit_history")
+    split = F.to_timestamp(F.lit("2026-03-10 00:00:00"))
+    first, second = clicks.where(F.col("event_time") < split), clicks.where(F.col("event_time") >= split)
+
+    path = tempfile.mkdtemp(prefix="run-") + "/history"
+    clickstream.updated_history(history, first).write.parquet(path)
+    after_first = spark.read.parquet(path)
+
+    single = V.flag_clicks(clicks, V.stored_last_visits(history)).where(F.col("event_time") >= split)
+    chained = V.flag_clicks(second, V.stored_last_visits(after_first))
+    cols = ["topic_partition", "topic_offset", *V.FLAGS]
+    assert sorted(map(tuple, single.select(cols).collect())) == sorted(map(tuple, chained.select(cols).collect()))
