@@ -214,7 +214,8 @@ def read_totals(spark: SparkSession, store: str) -> DataFrame:
         F.sum("pv").cast("bigint").alias("pv"), F.sum("uv").cast("bigint").alias("uv"))
 
 
-def start_ad_enrich(topic: DataFrame, history: DataFrame, out: str, available_now: bool = False) -> list[StreamingQuery]:
+def start_ad_enrich(topic: DataFrame, history: DataFrame, out: str,
+                    available_now: bool = False) -> list[StreamingQuery]:
     """Enriched ads published as JSON to ``out/topic``; undecodable messages to ``out/rejects``.
 
     The ad time carries a 2 s watermark; nothing downstream is stateful, so
