@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 
 STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean, pruned_through string"
@@ -26,13 +27,6 @@ OUTPUT_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "e
                   "address", "network", "browser", "source", "is_new", "is_hour_new", "is_day_new", "is_month_new")
 
 
-def _new_labels(labels: pd.Series, seen: set, stored: str | None) -> pd.Series:
-    fresh = ~labels.duplicated() & ~labels.isin(seen)
-    if stored is not None:
-        fresh &= labels != stored
-    return fresh.astype("int32")
-
-
 def _month_index(month: str) -> int:
     return int(month[:4]) * 12 + int(month[4:6]) - 1
 
@@ -49,41 +43,53 @@ def _prune(hours: set, pruned_through: str | None, keep_months: int | None) -> t
     return hours - old, max(last_old, pruned_through or "")
 
 
-def flag_visitor(key, batches: Iterator[pd.DataFrame], state, keep_months: int | None = None) -> Iterator[pd.DataFrame]:
+def flag_visitor(key, batches: Iterator[pd.DataFrame], state,
+                 keep_months: int | None = None) -> Iterator[pd.DataFrame]:
     """State function for ``applyInPandasWithState`` keyed by (user_id, channel_id).
 
     With ``keep_months``, labels of months that many months before the newest
     one are pruned from the state; a later click in a pruned month counts in
     page views only (no flag), so no month is ever counted twice.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["event_time", "topic_partition", "topic_offset"], kind="stable").reset_index(drop=True)
+    chunks = list(batches)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    if len(pdf) > 1:
+        order = np.lexsort((pdf["topic_offset"].to_numpy(), pdf["topic_partition"].to_numpy(),
+                            pdf["event_time"].to_numpy()))
+        pdf = pdf.iloc[order]
     pruned_through = None
     if state.exists:
         hours, stored, _, pruned_through = state.get
-        hours = set(hours or ())
+        seen_hours = set(hours or ())
         had_state = True
     else:
         stored_values = pdf["stored_hour"].dropna()
         stored = stored_values.iloc[0] if len(stored_values) else None
-        hours = set()
+        seen_hours = set()
         had_state = False
-    hour = pdf["hour"].astype(str)
-    day, month = hour.str[:8], hour.str[:6]
-    days = {h[:8] for h in hours}
-    months = {h[:6] for h in hours}
-    pdf["is_hour_new"] = _new_labels(hour, hours, stored)
-    pdf["is_day_new"] = _new_labels(day, days, stored[:8] if stored else None)
-    pdf["is_month_new"] = _new_labels(month, months, stored[:6] if stored else None)
-    is_new = pd.Series(0, index=pdf.index, dtype="int32")
-    if not had_state and stored is None and len(pdf):
-        is_new.iloc[0] = 1
-    pdf["is_new"] = is_new
-    if pruned_through:
-        gone = month <= pruned_through
-        for flag in ("is_hour_new", "is_day_new", "is_month_new"):
-            pdf.loc[gone, flag] = 0
-        hour = hour[~gone]
-    kept, pruned_through = _prune(hours | set(hour), pruned_through, keep_months)
+    seen_days = {h[:8] for h in seen_hours}
+    seen_months = {h[:6] for h in seen_hours}
+    stored_day, stored_month = (stored[:8], stored[:6]) if stored else (None, None)
+
+    n = len(pdf)
+    hour_new, day_new, month_new, new = [0] * n, [0] * n, [0] * n, [0] * n
+    for i, hour in enumerate(pdf["hour"].tolist()):
+        day, month = hour[:8], hour[:6]
+        if pruned_through and month <= pruned_through:
+            continue
+        if hour not in seen_hours:
+            seen_hours.add(hour)
+            hour_new[i] = int(hour != stored)
+        if day not in seen_days:
+            seen_days.add(day)
+            day_new[i] = int(day != stored_day)
+        if month not in seen_months:
+            seen_months.add(month)
+            month_new[i] = int(month != stored_month)
+    if n and not had_state and stored is None:
+        new[0] = 1
+    out = pdf.assign(is_new=np.array(new, dtype="int32"), is_hour_new=np.array(hour_new, dtype="int32"),
+                     is_day_new=np.array(day_new, dtype="int32"), is_month_new=np.array(month_new, dtype="int32"))
+    kept, pruned_through = _prune(seen_hours, pruned_through, keep_months)
     state.update((sorted(kept), stored, True, pruned_through))
-    yield pdf[list(OUTPUT_COLUMNS)]
+    yield out[list(OUTPUT_COLUMNS)]
