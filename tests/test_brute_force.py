@@ -100,3 +100,33 @@ def test_two_runs_through_written_history_equal_one_run(spark, sf001):
     chained = V.flag_clicks(second, V.stored_last_visits(after_first))
     cols = ["topic_partition", "topic_offset", *V.FLAGS]
     assert sorted(map(tuple, single.select(cols).collect())) == sorted(map(tuple, chained.select(cols).collect()))
+
+
+def test_replica_snapshot_equals_sequential_application(spark):
+    from shoplens.operators import changes as CH
+
+    rng = random.Random(3)
+    positions = rng.sample(range(1, 5000), 400)
+    muts = []
+    for pos in positions:
+        key = rng.choice(["k1", "k2", "k3", "k4", None])
+        file_no, offset = divmod(pos, 1000)
+        if rng.random() < 0.15:
+            muts.append(("t", key, f"bin.{file_no:06d}", offset, "delete", "", ""))
+        else:
+            muts.append(("t", key, f"bin.{file_no:06d}", offset, "put", rng.choice(["a", "b", "c"]),
+                         rng.choice(["1", "2", None, "名"])))
+    state = {}
+    for target, key, log_file, offset, kind, col, value in sorted(muts, key=lambda m: (int(m[2][4:]), m[3])):
+        if kind == "delete":
+            state.pop(key, None)
+        else:
+            state.setdefault(key, {})[col] = value
+    want = sorted(((key, col, value) for key, cells in state.items() for col, value in cells.items()), key=repr)
+
+    shuffled = muts + muts[:50]
+    rng.shuffle(shuffled)
+    df = spark.createDataFrame(shuffled, "target string, row_key string, log_file string, log_offset long, "
+                                         "kind string, column_name string, value string")
+    got = sorted(((r.row_key, r.column_name, r.value) for r in CH.snapshot(df).collect()), key=repr)
+    assert got == want
