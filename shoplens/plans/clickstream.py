@@ -266,7 +266,8 @@ def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
     """The click job end to end.
 
     1. Decode the click topic once into a staged table, partitioned into
-       valid clicks and rejected messages (kept with their raw value and reason).
+       valid clicks and rejected messages; ``decoded/status=rejected`` is the
+       run's quarantine, with each raw value and its reason.
     2. Flag visits against stored history; the flagged first clicks are
        staged too, since six reports read them.
     3. Add the six channel reports to their stores; stores the run does not
@@ -286,8 +287,6 @@ def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
     staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
     decoded = spark.read.parquet(f"{out}/decoded")
     clicks = decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
-    decoded.where(F.col("status") == "rejected").select(*C.REJECT_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/rejects")
 
     counters = read_table(spark, tables_dir, "stored_counters")
     history = read_keyed(spark, tables_dir, "visit_history")
