@@ -92,3 +92,13 @@ def test_combined_store_update_equals_one_report_at_a_time(spark, sf001):
         both = {(r.row_key,): (tuple(r[m] for m in measures), dict(r.cells))
                 for r in combined.where(F.col("store") == store).collect()}
         assert one == both, store
+
+
+def test_click_report_job_quarantines_rejected_messages(spark, sf001):
+    from shoplens.session import work_dir
+
+    clickstream.click_report_job(spark, sf001, run_id="quarantine-1")
+    decoded = spark.read.parquet(f"{work_dir(spark, 'click_report', 'quarantine-1')}/decoded")
+    quarantined = decoded.where(F.col("status") == "rejected").select("topic_partition", "topic_offset", "value", "reason")
+    assert sorted(map(tuple, quarantined.collect()), key=repr) == sorted(
+        map(tuple, clickstream.click_rejects(spark, sf001).collect()), key=repr)
