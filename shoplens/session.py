@@ -45,20 +45,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that jobs write staging tables, stores and stream checkpoints to.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without one gets a fresh folder of its own; on a cluster a missing setting
-    is an error, because a machine-local folder would not survive the loss of
-    the machine.
+    It is the cluster's ``spark.checkpoint.dir``, the same on every call, so
+    a job's run folders are stable.  Only a local-mode session without one
+    gets a fresh folder of its own; on a cluster a missing setting is an
+    error, because a machine-local folder would not survive the loss of the
+    machine.  The context's checkpoint folder (for ``DataFrame.checkpoint``)
+    is set under it once.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="shoplens-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -102,3 +102,11 @@ def test_click_report_job_quarantines_rejected_messages(spark, sf001):
     quarantined = decoded.where(F.col("status") == "rejected").select("topic_partition", "topic_offset", "value", "reason")
     assert sorted(map(tuple, quarantined.collect()), key=repr) == sorted(
         map(tuple, clickstream.click_rejects(spark, sf001).collect()), key=repr)
+
+
+def test_run_folders_are_stable(spark):
+    from shoplens.session import checkpoint_root, work_dir
+
+    assert checkpoint_root(spark) == checkpoint_root(spark)
+    assert work_dir(spark, "job", "r1") == work_dir(spark, "job", "r1")
+    assert work_dir(spark, "job") != work_dir(spark, "job")
