@@ -197,3 +197,24 @@ def test_missing_stores_read_as_empty(spark):
     root = tempfile.mkdtemp(prefix="run-")
     assert J.read_totals(spark, f"{root}/never-written").count() == 0
     assert J.read_replica(spark, f"{root}/never-written").count() == 0
+
+
+def test_cdc_stream_matches_snapshot_after_every_batch(spark, sf001):
+    from shoplens.operators import changes as CH
+
+    root = tempfile.mkdtemp(prefix="run-")
+    topic = read_topic(spark, sf001, "change_topic")
+    spooled = topic.withColumn("_part", F.pmod(F.xxhash64("topic_partition", "topic_offset"), F.lit(5)))
+    for i in range(5):
+        spooled.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{root}/spool/part={i}")
+    stream = folder_stream(spark, f"{root}/spool/*", topic.schema, max_files_per_trigger=1)
+    q = J.start_cdc_apply(stream, f"{root}/replica", f"{root}/cp", available_now=True)
+    J.await_all([q])
+    _same(J.read_replica(spark, f"{root}/replica"), replica.replica_snapshot(spark, sf001))
+    batches = sorted(int(p.split("=")[1]) for p in os.listdir(f"{root}/replica/state") if p.startswith("batch_id="))
+    assert len(batches) == 5
+    for upto in (0, 2):
+        state = spark.read.parquet(*[f"{root}/replica/state/batch_id={b}" for b in batches[:upto + 1]])
+        read_so_far = spark.read.parquet(*[f"{root}/spool/part={i}" for i in range(upto + 1)])
+        want = CH.snapshot(CH.mutations(CH.route(CH.decode_changes(read_so_far))))
+        _same(CH.live_cells(CH.reduce_state(state.select(*CH.STATE_COLUMNS))), want)
