@@ -137,9 +137,15 @@ def one_pass_report(
         F.sum("weight").alias("weight"), F.min(order).alias("first"), F.grouping_id().alias("_set"))
     is_first = F.col("_set") == firsts_id
 
-    part = [F.col("user_id"), F.col("channel_id"), F.col("_set"), F.when(~is_first, F.col("hour"))]
-    prev = F.lag("hour").over(Window.partitionBy(*part).orderBy("hour"))
     hour = F.col("hour")
+    # First-click rows are keyed by the visitor's store key, page-view rows by a key that matches no
+    # store row (it starts with a NUL) and spreads by channel and hour.  One shuffle by that key serves
+    # both the window below and the history join.
+    key = F.when(is_first, V.visitor_key(F.col("user_id"), F.col("channel_id"))).otherwise(
+        F.concat(F.lit("\u0000"), F.col("channel_id"), F.lit(":"), hour))
+    agg = agg.withColumn("_key", key).repartition("_key")
+    part = [F.col("_key"), F.col("user_id"), F.col("channel_id"), F.col("_set"), F.when(~is_first, hour)]
+    prev = F.lag("hour").over(Window.partitionBy(*part).orderBy("hour"))
     rows = agg.withColumns({
         "_first_ever": prev.isNull(),
         "_first_of_day": prev.isNull() | (P.prefix(prev, 8) != P.prefix(hour, 8)),
@@ -151,10 +157,7 @@ def one_pass_report(
         stored = last_visits.select(
             F.col("row_key").alias("_stored_key"),
             P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_stored_hour"))
-        # Page-view rows get a key no store row has (it starts with a NUL), spread by channel and hour.
-        key = F.when(is_first, V.visitor_key(F.col("user_id"), F.col("channel_id"))).otherwise(
-            F.concat(F.lit("\u0000"), F.col("channel_id"), F.lit(":"), hour))
-        rows = rows.join(stored, key == F.col("_stored_key"), "left")
+        rows = rows.join(stored, F.col("_key") == F.col("_stored_key"), "left")
         no_history, seen = F.col("_stored_key").isNull(), F.col("_stored_hour")
     hour_new = no_history | (hour != seen)
     flags = {

@@ -61,7 +61,11 @@ def hour_firsts(clicks: DataFrame, carry: tuple = ()) -> DataFrame:
 
 def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
     """Flags of visitor-hour first clicks (see :func:`first_visits`); keeps the rows whose hour flag is 1."""
-    prev = F.lag("hour").over(Window.partitionBy("user_id", "channel_id").orderBy("hour"))
+    # One shuffle by the visitor's store key serves both the window (grouped by key, user and channel,
+    # so two visitors whose key texts collide stay apart) and the join with stored history.
+    per_hour = per_hour.withColumn("_visitor_key", visitor_key(F.col("user_id"), F.col("channel_id")))
+    per_hour = per_hour.repartition("_visitor_key")
+    prev = F.lag("hour").over(Window.partitionBy("_visitor_key", "user_id", "channel_id").orderBy("hour"))
     day, month = P.prefix(F.col("hour"), 8), P.prefix(F.col("hour"), 6)
     per_hour = per_hour.withColumns({
         "first_ever": prev.isNull(),
@@ -81,9 +85,7 @@ def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None)
             F.col("row_key").alias("_stored_key"),
             P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_stored_hour"),
         )
-        per_hour = per_hour.join(
-            stored, visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left"
-        )
+        per_hour = per_hour.join(stored, F.col("_visitor_key") == F.col("_stored_key"), "left")
         seen = F.col("_stored_hour")
         no_history = F.col("_stored_key").isNull()
         flags = {
