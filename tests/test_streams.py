@@ -78,12 +78,21 @@ def test_stream_click_reports_equal_batch_reports(spark, sf001):
            for r in streams.stream_click_reports(spark, sf001).collect()}
     wide, firsts = R.report_inputs(clickstream.click_decode(spark, sf001),
                                    V.stored_last_visits(read_keyed(spark, sf001, "visit_history")))
-    area = {("channel_area", ":".join([r.channel_id, r.area, r.grain, r.period])): (None, r.pv, r.uv, r.new_count, r.old_count)
-            for r in R.by_area(wide, firsts).collect()}
-    assert {k: v for k, v in got.items() if k[0] == "channel_area"} == area
-    browser = {("channel_browser", ":".join(x for x in [r.channel_id, r.browser, r.hour] if x is not None)):
-               (None, r.pv, r.uv, r.new_count, r.old_count) for r in R.by_browser(wide, firsts).collect()}
-    assert {k: v for k, v in got.items() if k[0] == "channel_browser"} == browser
+    batch = {
+        "channel_visits": (R.channel_visits(wide), ("channel_id",)),
+        "channel_pv_uv": (R.pv_uv(wide, firsts), ("channel_id", "grain", "period")),
+        "channel_freshness": (R.freshness(wide, firsts), ("channel_id", "grain", "period")),
+        "channel_area": (R.by_area(wide, firsts), ("channel_id", "area", "grain", "period")),
+        "channel_network": (R.by_network(wide, firsts), ("channel_id", "network", "grain", "period")),
+        "channel_browser": (R.by_browser(wide, firsts), ("channel_id", "browser", "hour")),
+    }
+    for name, (report, keys) in batch.items():
+        want = {}
+        for r in report.collect():
+            d = r.asDict()
+            key = ":".join(d[k] for k in keys if d[k] is not None)
+            want[(name, key)] = tuple(d.get(m) for m in ("visits", "pv", "uv", "new_count", "old_count"))
+        assert {k: v for k, v in got.items() if k[0] == name} == want, name
 
 
 def test_compacted_stores_equal_their_reads(spark, sf001):
