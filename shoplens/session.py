@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,24 +84,18 @@ _SHIPPED_FLAG = "shoplens.package.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers before a Python-side operator runs.
 
-    Workers unpickle functions such as the stream state function by module
-    name; the package is zipped once per session into the checkpoint root and
-    added with ``addPyFile``, so executors get it wherever the driver started.
+    Workers unpickle functions by module name.  The package is zipped once per
+    session on the driver, and ``addPyFile`` hands it to every executor.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "python-package")
-    local = target.removeprefix("file:")
-    archive = os.path.join(local, "shoplens.zip")
-    if os.path.isdir(local):
-        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-            for root, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith((".py", ".sql")):
-                        path = os.path.join(root, name)
-                        zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-        spark.sparkContext.addPyFile(archive)
+    archive = os.path.join(tempfile.mkdtemp(prefix="shoplens-package-"), "shoplens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
