@@ -12,6 +12,7 @@ import base64
 import json
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ SEQUENCE = 1024
 #: Id that ends each document.
 END = 0
 #: Costs in padding tokens of a cut inside a document: after a sentence, or elsewhere; and of one more sequence.
-SENTENCE_CUT, WORD_CUT, NEW_SEQUENCE = 2, 64, 8
+SENTENCE_CUT, WORD_CUT, NEW_SEQUENCE = 2, 64, 64
 #: Where no sentence ends, a cut is offered after so many tokens.
 LONGEST_STEP = 64
 #: Tokens that are packed together; ends of such runs may leave one sequence short.
@@ -61,58 +62,67 @@ class Tokenizer:
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if token[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
-    def ids(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+    def ids(self, text: str) -> np.ndarray:
+        """The text's ids and then ``END``."""
+        return np.frombuffer(array("I", [*self.encoding.encode_ordinary(text), END]), np.uint32)
 
 
 def candidate_cuts(tokens: np.ndarray, ends: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where a window may end, ascending, with the cost of each; ``ends`` are the documents' ends."""
-    cuts = np.union1d(np.flatnonzero(sentence[tokens]) + 1, ends)
+    offered = sentence[tokens]
+    offered[ends - 1] = True
+    cuts = np.flatnonzero(offered) + 1
     gaps = np.diff(cuts, prepend=0)
     wide = np.flatnonzero(gaps > LONGEST_STEP)
-    if len(wide):
-        steps = [np.arange(cuts[i] - gaps[i] + LONGEST_STEP, cuts[i], LONGEST_STEP) for i in wide]
-        extra = np.concatenate(steps)
-        cuts, cost = np.union1d(cuts, extra), np.full(len(cuts) + len(extra), SENTENCE_CUT)
-        cost[np.searchsorted(cuts, extra)] = WORD_CUT
-    else:
-        cost = np.full(len(cuts), SENTENCE_CUT)
+    extra = np.concatenate([np.arange(cuts[i] - gaps[i] + LONGEST_STEP, cuts[i], LONGEST_STEP) for i in wide] or [cuts[:0]])
+    offered[extra - 1] = True
+    cuts = np.flatnonzero(offered) + 1
+    cost = np.full(len(cuts), SENTENCE_CUT)
+    cost[np.searchsorted(cuts, extra)] = WORD_CUT
     cost[np.searchsorted(cuts, ends)] = 0
     return cuts, cost
 
 
-def best_windows(cuts: list[int], cost: list[int], size: int = SEQUENCE) -> list[int]:
+def best_windows(cuts: np.ndarray, cost: np.ndarray, size: int = SEQUENCE) -> np.ndarray:
     """Ends of the cheapest windows of at most ``size`` tokens that cover everything up to the last cut."""
-    total, back = {0: 0}, {}
-    exact_lengths = [n for n in EXACT if n < size]
-    queue = deque([(0, 0)])  # (cost so far + start, start), both rising
-    for cut, extra in zip(cuts, cost, strict=True):
-        while queue[0][1] < cut - size:
+    places = np.append(0, cuts)
+    exact: dict[int, list[int]] = {}  # by cut, the cuts that lie an exact length before it
+    for length in EXACT:
+        if length < size:
+            before = np.searchsorted(places, places - length)
+            for cut in np.flatnonzero(places[before] == places - length).tolist():
+                exact.setdefault(cut, []).append(int(before[cut]))
+    place, total, back = places.tolist(), [0], [0]
+    queue, value = deque([0]), [0]  # useful starts; both their places and their values (cost so far + place) rise
+    for cut, extra in enumerate(cost.tolist(), 1):
+        here = place[cut]
+        while place[queue[0]] < here - size:
             queue.popleft()
-        best, start = queue[0]
-        best += size - cut
-        for length in exact_lengths:
-            exact = total.get(cut - length)
-            if exact is not None and exact < best:
-                best, start = exact, cut - length
+        start = queue[0]
+        best = value[start] + size - here
+        for other in exact.get(cut, ()):
+            if total[other] < best:
+                best, start = total[other], other
         best += extra + NEW_SEQUENCE
-        total[cut], back[cut] = best, start
-        value = best + cut
-        while queue and queue[-1][0] >= value:
+        total.append(best)
+        back.append(start)
+        best += here
+        value.append(best)
+        while queue and value[queue[-1]] >= best:
             queue.pop()
-        queue.append((value, cut))
-    windows, at = [], cuts[-1]
-    while at:
-        windows.append(at)
-        at = back[at]
-    return windows[::-1]
+        queue.append(cut)
+    windows, cut = [], len(cost)
+    while cut:
+        windows.append(place[cut])
+        cut = back[cut]
+    return np.array(windows[::-1])
 
 
 def _pieces(keys: list, ids: list[np.ndarray], sentence: np.ndarray, first_sequence: int, kind: pa.DataType) -> tuple[pa.RecordBatch, int]:
     tokens = np.concatenate(ids)
     ends = np.cumsum([len(i) for i in ids])
     cuts, cost = candidate_cuts(tokens, ends, sentence)
-    windows = np.array(best_windows(cuts.tolist(), cost.tolist()))
+    windows = best_windows(cuts, cost)
     edges = np.union1d(windows, ends)
     starts = np.append(0, edges[:-1])
     doc, sequence = np.searchsorted(ends, edges), np.searchsorted(windows, edges)
@@ -154,7 +164,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", tex
             kind = batch.schema.types[0]
             for name, content in zip(batch.column(0), batch.column(1), strict=True):
                 keys.append(name.as_py())
-                ids.append(np.array([*encoder.ids(content.as_py() or ""), END], np.uint32))
+                ids.append(encoder.ids(content.as_py() or ""))
                 waiting += len(ids[-1])
                 if waiting >= RUN_TOKENS:
                     out, n = _pieces(keys, ids, encoder.ends_sentence, sequence, kind)

@@ -54,5 +54,5 @@ def test_windows_are_the_cheapest(rng):
             if all(b - a <= 150 for a, b in zip([0, *windows], windows, strict=False)):
                 value = cost_of(windows, cost, 150)
                 best = value if best is None else min(best, value)
-        found = packing.best_windows(cuts, [cost[c] for c in cuts], 150)
+        found = packing.best_windows(np.array(cuts), np.array([cost[c] for c in cuts]), 150).tolist()
         assert found[-1] == cuts[-1] and cost_of(found, cost, 150) == best
