@@ -249,13 +249,12 @@ def remove_passages(docs: DataFrame, items: DataFrame, max_covered: float = MAX_
 
     @F.arrow_udf("string")
     def cleaned(texts: pa.Array, passages: pa.Array) -> pa.Array:
-        return pa.array([cut_words(t.as_py(), p["starts"], p["ends"]) for t, p in zip(texts, passages.to_pylist(), strict=True)], pa.string())
+        starts, ends = passages.field("starts").to_pylist(), passages.field("ends").to_pylist()
+        return pa.array([cut_words(t.as_py(), s, e) if s else t.as_py() for t, s, e in zip(texts, starts, ends, strict=True)], pa.string())
 
     taken = F.aggregate(F.zip_with("passages.starts", "passages.ends", lambda s, e: e - s), F.lit(0).cast("long"), lambda a, b: a + b)
     hit = F.size("passages.starts") > 0
-    marked = marked.where(~hit | (taken <= max_covered * F.col("passages.n_words")))
-    clean = marked.where(~hit).drop("passages")
-    cut = marked.where(hit).withColumn("text", cleaned("text", "passages"))
+    marked = marked.where(~hit | (taken <= max_covered * F.col("passages.n_words"))).withColumn("text", cleaned("text", "passages"))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.unionByName(cut.select(clean.columns))
+        marked = marked.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return marked.drop("passages")

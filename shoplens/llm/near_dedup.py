@@ -37,7 +37,7 @@ SKETCH, LISTED = 64, 16
 #: Pairs estimated below this are no candidates; at a similarity of 0.75 the estimate's deviation is 0.054.
 LEAST_ESTIMATE = 0.5
 #: Documents in a block of a large neighbourhood.
-BLOCK = 1000
+BLOCK = 250
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xD6E8FEB86659FD93)

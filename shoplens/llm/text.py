@@ -25,7 +25,7 @@ _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 _powers = {"base": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 
-def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts take about ``size`` bytes; a longer text is a run of its own."""
     lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
     run = (np.cumsum(lengths) - lengths) // size
@@ -56,7 +56,7 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _power(name: str, factor: int, n: int) -> np.ndarray:
     if len(_powers[name]) < n:
-        steps = np.full(max(n, 1 << 20), factor, np.uint64)
+        steps = np.full(max(n, 1 << 18), factor, np.uint64)
         steps[0] = 1
         _powers[name] = np.cumprod(steps)
     return _powers[name][:n]
