@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root, ship_package
+from shoplens.llm.workers import prepare_workers
+from shoplens.session import checkpoint_root
 
 ROLES = ("system", "user", "assistant")
 MERGE, INSERT, RELABEL, NAME = 1.0, 2.0, 3.0, 1.0  # NAME: give a role to a turn that has none of the known ones
@@ -155,7 +156,7 @@ def repair_chats(turns: DataFrame, key: str = "conv_id", turn: str = "turn", rol
     and rows with a null key form one conversation.
     """
     checkpoint_root(turns.sparkSession)
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     columns = [F.col(key).alias("key"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")]
     order = ["key", "turn", "role", "text"]
     # Both passes below must see the same rows in the same tasks.

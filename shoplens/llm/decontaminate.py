@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import ALNUM
-from shoplens.session import checkpoint_root, ship_package
+from shoplens.llm.workers import prepare_workers
+from shoplens.session import checkpoint_root
 
 WINDOW = 10
 #: Words of test items in one automaton (about 300 MB); more items make more automata, read one after the other.
@@ -205,7 +206,7 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, text:
     A column that is already called ``passages`` is replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     marked = docs.drop("passages").withColumn("passages", F.lit(None).cast(PASSAGES))
     for number, rows in enumerate(item_blocks(items, item, item_text)):
         if number:

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import ship_package, work_dir
+from shoplens.llm.workers import prepare_workers
+from shoplens.session import work_dir
 
 
 def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -47,7 +48,7 @@ def components(links: DataFrame) -> DataFrame:
     folder; aggregates come before joins, so a node with many links is split.
     """
     spark = links.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = work_dir(spark, "components")
 
     def kept(frame: DataFrame, name: str) -> DataFrame:

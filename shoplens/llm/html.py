@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import ship_package
+from shoplens.llm.workers import prepare_workers
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -165,7 +165,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     A column that is already called ``text`` is replaced.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     tree = train()
 
     @F.arrow_udf("string")

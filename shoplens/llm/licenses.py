@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import ALNUM
-from shoplens.session import ship_package
+from shoplens.llm.workers import prepare_workers
 
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -110,7 +110,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     licence, else the share of the best notice's words in place.  Null texts
     have no words.  Columns that already have these names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = {w for _, t, _ in TEMPLATES for w in words_of(t)} | {w for p in PHRASES for w in words_of(p)}
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.graph import components, roots
 from shoplens.llm.text import IS_SPACE, LOWER, buffer_of, hashes, mixed, per_text, runs, slices
-from shoplens.session import ship_package, work_dir
+from shoplens.llm.workers import prepare_workers
+from shoplens.session import work_dir
 
 SHINGLE = 5
 #: Linked from 75 of 100 on: size of the intersection against that of the union.
@@ -177,7 +178,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated results.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = work_dir(spark, "near-duplicates")
 
     def kept(frame: DataFrame, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import ship_package
+from shoplens.llm.workers import prepare_workers
 
 SEQUENCE = 1024
 #: Id that ends each document.
@@ -33,7 +33,7 @@ SENTENCE_CUT, WORD_CUT, NEW_SEQUENCE = 2, 64, 64
 #: Where no sentence ends, a cut is offered after so many tokens.
 LONGEST_STEP = 64
 #: Tokens that are packed together; ends of such runs may leave one sequence short.
-RUN_TOKENS = 1 << 20
+RUN_TOKENS = 1 << 19
 #: A sequence of one of these lengths needs no padding; shorter ones are not worth a sequence.
 EXACT = (512, 256, 128, 64)
 
@@ -151,7 +151,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", tex
     the folder that the environment variable TOKENIZER_DIR names.  Every task
     packs its own part of the table, without an exchange.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = docs.sparkSession.sparkContext.broadcast({base64.b64encode(t): i for t, i in read_vocabulary(path).items()})
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import IS_SPACE, buffer_of, hashes, per_text, runs, slices
-from shoplens.session import ship_package
+from shoplens.llm.workers import prepare_workers
 
 MIN_WORDS = 50
 #: A repeat shorter than this many words is ordinary language.
@@ -134,7 +134,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     A null or empty text has no words and fails.  Repeated rows give repeated
     results, an empty table an empty result; other columns are not read.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     counted = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(_count, f"key {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
     failed = base_failed()
@@ -154,5 +154,5 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``text`` passes the rules of ``judge_quality``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.mapInArrow(_keep, docs.schema)

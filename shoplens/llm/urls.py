@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import ship_package
+from shoplens.llm.workers import prepare_workers
 
 #: Verdict, host, path.
 RULES = (
@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES, default: str = "allow", u
     A null URL has an empty host and path and gets the default.  Columns that
     already have these names are replaced.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(tuple(rules)))
     fields = pa.struct([(name, pa.string()) for name in ("host", "path", "rule", "verdict")])
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.session import ship_package
+from shoplens.llm.workers import prepare_workers
 
 #: Shorter payloads are always stored.
 LEAST_SHARED = 100
@@ -99,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     the attempts that counted.  Other columns are not read.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ def build_index(captures: DataFrame, folder: str) -> None:
 
 def find_captures(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
     """``archive``, ``offset`` and ``length`` of every capture of the URLs in the only column of ``urls``."""
-    ship_package(spark)
+    prepare_workers(spark)
     index = spark.read.parquet(f"{folder}/index")
     directory = sorted((r["first"], r["block"]) for r in index.select("first", "block").collect())
     shared = spark.sparkContext.broadcast(([first for first, _ in directory], [block for _, block in directory]))
