@@ -33,7 +33,8 @@ def prefix(hour_label: Column, length: int) -> Column:
 
 
 def from_epoch_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """Timestamp of epoch milliseconds; null outside the years 1 to 9999, which labels can't name."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
 
 
 def epoch_ms(ts: Column) -> Column:

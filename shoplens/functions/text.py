@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _BLANK = r"^\p{IsWhite_Space}*$"
 
 # Decimal integer text, as stored in keyed-store counter and time cells.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 KEY_SEPARATOR = ":"
 

@@ -52,7 +52,7 @@ def ad_time(text: Column) -> Column:
     """Instant of ``yyyy-MM-dd'T'HH:mm:ss.SSS<zone>`` text; null for another layout or zone."""
     offset = F.lit(None).cast("string")
     for zone, off in reversed(ZONE_OFFSETS):
-        offset = F.when(text.rlike(_LOCAL + zone.replace("+", r"\+") + "$"), F.lit(off)).otherwise(offset)
+        offset = F.when(text.rlike(_LOCAL + zone.replace("+", r"\+") + r"\z"), F.lit(off)).otherwise(offset)
     local = F.regexp_extract(text, _LOCAL, 1)
     return F.try_to_timestamp(F.concat(local, offset), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import json as J
+from shoplens.functions.periods import from_epoch_ms
 from shoplens.operators.binlog import log_file_number
 
 ROW_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -67,7 +68,7 @@ def classify_changes(topic: DataFrame) -> DataFrame:
         "log_file": J.text(msg, "logFileName"),
         "log_offset": F.try_variant_get(msg, "$.logFileOffset", "bigint"),
         "row_index": F.coalesce(F.try_variant_get(msg, "$.rowIndex", "int"), F.lit(0)),
-        "execute_time": F.timestamp_millis(F.try_variant_get(msg, "$.timestamp", "bigint")),
+        "execute_time": from_epoch_ms(F.try_variant_get(msg, "$.timestamp", "bigint")),
         "columns": F.when(has_columns, columns),
         "reason": F.when(~J.is_object(F.col("value"), msg), F.lit(BAD_JSON))
                    .when(~has_columns, F.lit(NO_COLUMNS))

@@ -64,18 +64,19 @@ def classify_clicks(topic: DataFrame) -> DataFrame:
     parsed = J.with_parsed(parsed.withColumn("_msg_text", msg_text), F.col("_msg_text"), "_msg")
     msg = F.col("_msg")
 
+    event_time = from_epoch_ms(J.long_value(env, "timestamp"))
     user = J.text(msg, "userID")
     channel = J.text(msg, "channelID")
     reason = (
         F.when(~J.is_object(F.col("value"), env), F.lit(BAD_ENVELOPE))
-        .when(~J.is_kind(env, "timestamp", J.INTEGER), F.lit(NO_TIMESTAMP))
+        .when(~J.is_kind(env, "timestamp", J.INTEGER) | event_time.isNull(), F.lit(NO_TIMESTAMP))
         .when(~J.is_kind(env, "count", J.INTEGER), F.lit(NO_COUNT))
         .when(~J.is_object(F.col("_msg_text"), msg), F.lit(BAD_MESSAGE))
         .when(is_blank(user), F.lit(NO_USER))
         .when(is_blank(channel), F.lit(NO_CHANNEL))
     )
     fields = {
-        "event_time": from_epoch_ms(J.long_value(env, "timestamp")),
+        "event_time": event_time,
         "weight": J.long_value(env, "count"),
         **{col: J.text(msg, wire) for wire, col in CLICK_TEXT_FIELDS},
         "entry_time": from_epoch_ms(F.try_variant_get(msg, "$.entryTime", "bigint")),

@@ -28,8 +28,8 @@ AMOUNT_CELLS = (
     ("voucherAmount", "voucher_amount"),
 )
 MONEY = "decimal(18,2)"
-AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+AMOUNT_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIME_LAYOUT = "yyyy-MM-dd HH:mm:ssXXX"
 
 NO_CREATE_TIME = "no_create_time"

@@ -45,11 +45,11 @@ def visitor_key(user: Column, channel: Column) -> Column:
 def stored_last_visits(history: DataFrame) -> DataFrame:
     """Usable stored last visits: ``row_key, last_visit_ms``.
 
-    Rows whose ``lastVisitedTime`` cell is missing, empty or not an integer
+    Rows whose ``lastVisitedTime`` cell is missing, empty, not an integer or no real time
     count as no history and are left out.
     """
     ms = integer_or_null(F.col("cells")[LAST_VISIT_CELL])
-    return history.select("row_key", ms.alias("last_visit_ms")).where(F.col("last_visit_ms").isNotNull())
+    return history.select("row_key", ms.alias("last_visit_ms")).where(P.from_epoch_ms(F.col("last_visit_ms")).isNotNull())
 
 
 def hour_firsts(clicks: DataFrame, carry: tuple = ()) -> DataFrame:

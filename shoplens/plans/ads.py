@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import ads as A
 from shoplens.session import use_utc
-from shoplens.sources.tables import read_keyed, read_topic
+from shoplens.sources.tables import read_store, read_topic
 
 
 def _ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def _ads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _known(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.known_users(read_keyed(spark, tables_dir, "visit_history"))
+    return A.known_users(read_store(spark, tables_dir, "visit_history"))
 
 
 def ad_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import use_utc, work_dir
 from shoplens.sources.stores import materialize
-from shoplens.sources.tables import read_keyed, read_table, read_topic
+from shoplens.sources.tables import read_store, read_topic
 
 FLAG_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
 ENRICHED_COLUMNS = (
@@ -36,7 +36,7 @@ def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _last_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.stored_last_visits(read_keyed(spark, tables_dir, "visit_history"))
+    return V.stored_last_visits(read_store(spark, tables_dir, "visit_history"))
 
 
 def click_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def updated_history(history: DataFrame, clicks: DataFrame) -> DataFrame:
 
 def visit_history_update(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The visit-history store after this run's clicks, written and read back."""
-    out = updated_history(read_keyed(spark, tables_dir, "visit_history"), _clicks(spark, tables_dir))
+    out = updated_history(read_store(spark, tables_dir, "visit_history"), _clicks(spark, tables_dir))
     return materialize(spark, out, f"{work_dir(spark, 'visit_history', run_id)}/store")
 
 
@@ -208,7 +208,7 @@ def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None
     into the run's own folder, so running the same run again replaces its
     output instead of adding twice.
     """
-    stored = K.store_rows(read_table(spark, tables_dir, "stored_counters"), "channel_pvuv")
+    stored = K.store_rows(read_store(spark, tables_dir, "stored_counters"), "channel_pvuv")
     merged = merge_pv_uv(stored, channel_pv_uv(spark, tables_dir))
     written = materialize(spark, merged, f"{work_dir(spark, 'channel_pvuv', run_id)}/store")
     return written.select("row_key", "channel_id", "period", "pv", "uv")
@@ -288,8 +288,8 @@ def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
     decoded = spark.read.parquet(f"{out}/decoded")
     clicks = decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
 
-    counters = read_table(spark, tables_dir, "stored_counters")
-    history = read_keyed(spark, tables_dir, "visit_history")
+    counters = read_store(spark, tables_dir, "stored_counters")
+    history = read_store(spark, tables_dir, "visit_history")
     wide, firsts = R.report_inputs(clicks, V.stored_last_visits(history))
     firsts = materialize(spark, firsts, f"{out}/first_visits")
     updated = click_report(wide, firsts, counters)

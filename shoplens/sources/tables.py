@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.sources.stores import read_or_empty
+
 TOPIC_COLUMNS = ("topic_partition", "topic_offset", "broker_time", "value")
 
 
@@ -21,28 +23,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of few large files over the cluster's cores before heavy parsing.
+def read_topic(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A captured topic: position, broker time and the raw message text.
 
-    A file with a single row group is read by a single task.  When a scan
-    has fewer partitions than the cluster has cores, rows are dealt
-    round-robin to that many partitions; a scan of many files is left alone,
-    so this costs nothing at scale.  Checking the partition count plans the
-    scan but runs no job.
+    A file with a single row group is read by one task; ``partitions`` deals
+    such a topic out to more before it is parsed.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if partitions < cores else df
-
-
-def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A captured topic: position, broker time and the raw message text."""
-    return spread(read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS))
+    topic = read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
+    return topic.repartition(partitions) if partitions else topic
 
 
 def read_keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A keyed-store table: ``row_key string, cells map<string,string>``."""
     return read_table(spark, tables_dir, name).select("row_key", "cells")
+
+
+def read_store(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A store that the jobs themselves keep; one that no run has written yet reads as empty."""
+    schema = "table_name string, row_key string, cells map<string,string>" if name == "stored_counters" else "row_key string, cells map<string,string>"
+    return read_or_empty(spark, table_path(tables_dir, name), schema)

@@ -12,7 +12,6 @@ compacting them is an ordinary batch job.
 
 from __future__ import annotations
 
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +68,12 @@ def start_click_decode(topic: DataFrame, out: str, available_now: bool = False)
     ]
 
 
-def flag_stream(clicks: DataFrame, last_visits: DataFrame, keep_months: int | None = None) -> DataFrame:
+def flag_stream(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
     """Visit flags on a click stream with per-visitor state seeded from stored history.
 
     The stored last visit arrives through a stream-static join on the
     visitor key; the state function uses it when a visitor has no state yet.
-    ``keep_months`` bounds the state per visitor (see ``state.flag_visitor``);
-    by default labels are kept forever.
+    Labels are kept forever, so late clicks are flagged like all others.
     """
     ship_package(clicks.sparkSession)
     stored = last_visits.select(
@@ -87,17 +85,16 @@ def flag_stream(clicks: DataFrame, last_visits: DataFrame, keep_months: int | No
         *R.REPORT_DIMENSIONS,
     )
     rows = rows.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
-    fn = S.flag_visitor if keep_months is None else functools.partial(S.flag_visitor, keep_months=keep_months)
     return rows.drop("_stored_key").groupBy("user_id", "channel_id").applyInPandasWithState(
-        fn, S.OUTPUT_SCHEMA, S.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        S.flag_visitor, S.OUTPUT_SCHEMA, S.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
-                      available_now: bool = False, keep_months: int | None = None) -> StreamingQuery:
+                      available_now: bool = False) -> StreamingQuery:
     """Per-click visit flags of a click stream to ``out/flags``."""
     valid, _ = decoded_click_stream(topic)
     last_visits = _pin(last_visits, f"{out}/_static/last_visits")
-    flagged = flag_stream(valid, last_visits, keep_months).select(
+    flagged = flag_stream(valid, last_visits).select(
         "topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
     return _file_sink(flagged, f"{out}/flags", f"{out}/_checkpoints/flags", available_now)
 

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean, pruned_through string"
+STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean"
 OUTPUT_SCHEMA = ("topic_partition int, topic_offset bigint, user_id string, channel_id string, "
                  "event_time timestamp, weight bigint, hour string, address string, network string, "
                  "browser string, source string, is_new int, is_hour_new int, is_day_new int, is_month_new int")
@@ -27,39 +27,16 @@ OUTPUT_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "e
                   "address", "network", "browser", "source", "is_new", "is_hour_new", "is_day_new", "is_month_new")
 
 
-def _month_index(month: str) -> int:
-    return int(month[:4]) * 12 + int(month[4:6]) - 1
-
-
-def _prune(hours: set, pruned_through: str | None, keep_months: int | None) -> tuple[set, str | None]:
-    """Drop whole months of labels older than ``keep_months`` before the latest month seen."""
-    if not keep_months or not hours:
-        return hours, pruned_through
-    newest = max(_month_index(h[:6]) for h in hours)
-    old = {h for h in hours if _month_index(h[:6]) <= newest - keep_months}
-    if not old:
-        return hours, pruned_through
-    last_old = max(h[:6] for h in old)
-    return hours - old, max(last_old, pruned_through or "")
-
-
-def flag_visitor(key, batches: Iterator[pd.DataFrame], state,
-                 keep_months: int | None = None) -> Iterator[pd.DataFrame]:
-    """State function for ``applyInPandasWithState`` keyed by (user_id, channel_id).
-
-    With ``keep_months``, labels of months that many months before the newest
-    one are pruned from the state; a later click in a pruned month counts in
-    page views only (no flag), so no month is ever counted twice.
-    """
+def flag_visitor(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """State function for ``applyInPandasWithState`` keyed by (user_id, channel_id)."""
     chunks = list(batches)
     pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
     if len(pdf) > 1:
         order = np.lexsort((pdf["topic_offset"].to_numpy(), pdf["topic_partition"].to_numpy(),
                             pdf["event_time"].to_numpy()))
         pdf = pdf.iloc[order]
-    pruned_through = None
     if state.exists:
-        hours, stored, _, pruned_through = state.get
+        hours, stored, _ = state.get
         seen_hours = set(hours or ())
         had_state = True
     else:
@@ -75,8 +52,6 @@ def flag_visitor(key, batches: Iterator[pd.DataFrame], state,
     hour_new, day_new, month_new, new = [0] * n, [0] * n, [0] * n, [0] * n
     for i, hour in enumerate(pdf["hour"].tolist()):
         day, month = hour[:8], hour[:6]
-        if pruned_through and month <= pruned_through:
-            continue
         if hour not in seen_hours:
             seen_hours.add(hour)
             hour_new[i] = int(hour != stored)
@@ -90,6 +65,5 @@ def flag_visitor(key, batches: Iterator[pd.DataFrame], state,
         new[0] = 1
     out = pdf.assign(is_new=np.array(new, dtype="int32"), is_hour_new=np.array(hour_new, dtype="int32"),
                      is_day_new=np.array(day_new, dtype="int32"), is_month_new=np.array(month_new, dtype="int32"))
-    kept, pruned_through = _prune(seen_hours, pruned_through, keep_months)
-    state.update((sorted(kept), stored, True, pruned_through))
+    state.update((sorted(seen_hours), stored, True))
     yield out[list(OUTPUT_COLUMNS)]

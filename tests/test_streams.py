@@ -177,10 +177,10 @@ def test_stream_flags_keep_their_laws_across_out_of_order_batches(spark, sf001):
     assert bad.count() == 0
 
 
-def test_state_retention_prunes_whole_months(spark):
+def test_clicks_months_late_are_flagged(spark):
     from tests.builders import TOPIC_SCHEMA, click_message, envelope, ms
 
-    # One visitor: January, then April, then a late January click after January was pruned.
+    # One visitor: January, then April, then a late January click.
     times = ["2024-01-10 10:00:00", "2024-04-02 10:00:00", "2024-01-20 10:00:00"]
     root = tempfile.mkdtemp(prefix="run-")
     for i, t in enumerate(times):
@@ -189,10 +189,20 @@ def test_state_retention_prunes_whole_months(spark):
     schema = spark.createDataFrame([], TOPIC_SCHEMA).schema
     empty = spark.createDataFrame([], "row_key string, last_visit_ms long")
     stream = folder_stream(spark, f"{root}/spool/*", schema, max_files_per_trigger=1)
-    J.await_all([J.start_visit_flags(stream, empty, f"{root}/out", available_now=True, keep_months=2)])
+    J.await_all([J.start_visit_flags(stream, empty, f"{root}/out", available_now=True)])
     got = {r.topic_offset: (r.is_new, r.is_hour_new, r.is_day_new, r.is_month_new)
            for r in spark.read.parquet(f"{root}/out/flags").collect()}
-    assert got == {0: (1, 1, 1, 1), 1: (0, 1, 1, 1), 2: (0, 0, 0, 0)}
+    assert got == {0: (1, 1, 1, 1), 1: (0, 1, 1, 1), 2: (0, 1, 1, 0)}
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    for name in ("click_topic", "change_topic", "visit_history"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for job in (streams.stream_click_decode, streams.stream_channel_totals, streams.stream_cdc_apply):
+        whole = job(spark, sf0001)
+        assert whole.count() > 0
+        _same(job(spark, root), whole)
 
 
 def test_stream_windows_are_a_subset_of_batch_windows(spark, sf001):
