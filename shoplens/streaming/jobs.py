@@ -44,13 +44,18 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool) -
 
 
 def _pin(df: DataFrame, path: str) -> DataFrame:
-    """Write a static join side once when a stream starts, so each micro-batch only scans it.
+    """Write a static join side when a stream first starts, so each micro-batch only scans it.
 
     A stream-static join recomputes its static side every micro-batch; for a
     side derived from a large store (a distinct over visit history, parsed
-    last visits) that would repeat the work per batch.
+    last visits) that would repeat the work per batch.  A resumed stream keeps
+    the side it began with: newer history would hold visitors it never counted.
     """
-    return materialize(df.sparkSession, df, path)
+    spark = df.sparkSession
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return spark.read.parquet(path)
+    return materialize(spark, df, path)
 
 
 def decoded_click_stream(topic: DataFrame) -> tuple[DataFrame, DataFrame]:

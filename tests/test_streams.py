@@ -205,6 +205,18 @@ def test_streams_read_tables_of_several_files(spark, sf0001):
         _same(job(spark, root), whole)
 
 
+def test_jobs_resume_by_run_id(spark, sf0001):
+    root, run = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="resumed-").rsplit("-", 1)[1]
+    spark.read.parquet(f"{sf0001}/visit_history.parquet").write.parquet(f"{root}/visit_history.parquet")
+    topic = spark.read.parquet(f"{sf0001}/click_topic.parquet")
+    for part in (0, 1):
+        topic.where(F.col("topic_offset") % 2 == part).write.mode("append").parquet(f"{root}/click_topic.parquet")
+        decoded = streams.stream_click_decode(spark, root, run)
+        totals = streams.stream_channel_totals(spark, root, run)
+        _same(decoded, clickstream.click_decode(spark, root))
+        _same(totals, clickstream.channel_pv_uv(spark, root))
+
+
 def test_stream_windows_are_a_subset_of_batch_windows(spark, sf001):
     got = {(r.channel_id, r.window_start): r.visits for r in streams.stream_window_visits(spark, sf001).collect()}
     want = {(r.channel_id, r.window_start): r.visits for r in clickstream.channel_window_visits(spark, sf001).collect()}
