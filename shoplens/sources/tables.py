@@ -26,10 +26,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_topic(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """A captured topic: position, broker time and the raw message text.
 
-    A file with a single row group is read by one task; ``partitions`` deals
-    such a topic out to more before it is parsed.
+    A file with a single row group is read by one task; ``partitions``, or the
+    session's setting ``shoplens.topic.partitions``, deals such a topic out to
+    more before it is parsed.
     """
     topic = read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
+    partitions = partitions or int(spark.conf.get("shoplens.topic.partitions", "0"))
     return topic.repartition(partitions) if partitions else topic
 
 
