@@ -59,9 +59,10 @@ def keyed_deltas(report: DataFrame, key_parts: tuple[str, ...]) -> DataFrame:
 
 
 def overwrite_store(stored: DataFrame, produced: DataFrame) -> DataFrame:
-    """Produced rows replace stored rows with the same key; other stored rows stay."""
-    kept = stored.join(produced.select("row_key"), "row_key", "left_anti")
-    return kept.select("row_key", "cells").unionByName(produced.select("row_key", "cells"))
+    """Produced rows (``table_name, row_key, cells``) replace stored rows with the same key; other stored rows stay."""
+    columns = ("table_name", "row_key", "cells")
+    kept = stored.join(produced.select("table_name", "row_key"), ["table_name", "row_key"], "left_anti")
+    return kept.select(*columns).unionByName(produced.select(*columns))
 
 
 def decimal_text(amount: Column) -> Column:

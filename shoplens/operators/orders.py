@@ -80,29 +80,37 @@ def order_rejects(replica: DataFrame) -> DataFrame:
     return classify_orders(replica).where(F.col("reason").isNotNull()).select("row_key", "reason")
 
 
-def enrich_orders(replica: DataFrame) -> DataFrame:
-    """Decoded orders with day, month and year labels cut from the creation time text."""
-    classified = classify_orders(replica).where(F.col("reason").isNull())
+def label_orders(classified: DataFrame) -> DataFrame:
+    """Usable rows of :func:`classify_orders` with day, month and year labels cut from the creation time text."""
     t = F.col("_created_text")
     day = F.concat(F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2))
-    return classified.withColumns({
+    return classified.where(F.col("reason").isNull()).withColumns({
         "day": day, "month": F.substring(day, 1, 6), "year": F.substring(day, 1, 4),
     }).select(*ENRICHED_COLUMNS)
 
 
-def revenue(orders: DataFrame, key: str) -> DataFrame:
-    """Order count and exact paid amount per ``key`` by day, month and year.
+def enrich_orders(replica: DataFrame) -> DataFrame:
+    """Decoded orders with their labels."""
+    return label_orders(classify_orders(replica))
+
 
-    One pass: each order is fanned out to its three labels with ``inline``
-    and a single partially-aggregated ``groupBy`` sums them.
+def revenues(orders: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Order count and exact paid amount by day, month and year, for each of several key columns.
+
+    Columns: ``by`` (the key column's name), ``key``, ``grain``, ``period``,
+    ``order_count``, ``amount``.  One pass: each order is fanned out to its
+    keys and labels, and a single partially-aggregated ``groupBy`` sums them.
     """
     fan = F.array(*[
-        F.struct(F.lit(grain).alias("grain"), F.substring("day", 1, length).alias("period"))
-        for grain, length in GRAINS
+        F.struct(F.lit(key).alias("by"), F.col(key).alias("key"), F.lit(grain).alias("grain"), F.substring("day", 1, length).alias("period"))
+        for key in keys for grain, length in GRAINS
     ])
-    rows = orders.select(key, "pay_amount", F.inline(fan))
-    out = rows.groupBy(key, "grain", "period").agg(
+    return orders.select("pay_amount", F.inline(fan)).groupBy("by", "key", "grain", "period").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.coalesce(F.sum("pay_amount"), F.lit(0)).cast(MONEY).alias("amount"),
     )
-    return out
+
+
+def revenue(orders: DataFrame, key: str) -> DataFrame:
+    """:func:`revenues` by one key column, under its own name."""
+    return revenues(orders, (key,)).drop("by").withColumnRenamed("key", key)

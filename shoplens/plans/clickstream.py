@@ -20,8 +20,9 @@ from shoplens.operators import keyed
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import use_utc, work_dir
+from shoplens.sources.runs import keep_positions, run_folders, unread
 from shoplens.sources.stores import materialize
-from shoplens.sources.tables import read_store, read_topic
+from shoplens.sources.tables import read_store, read_topic, table_path
 
 FLAG_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
 ENRICHED_COLUMNS = (
@@ -35,6 +36,11 @@ def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.decode_clicks(read_topic(spark, tables_dir, "click_topic"))
 
 
+def _staged_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded clicks, written once for jobs that read them several times."""
+    return materialize(spark, _clicks(spark, tables_dir), f"{work_dir(spark, 'clicks')}/decoded")
+
+
 def _last_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.stored_last_visits(read_store(spark, tables_dir, "visit_history"))
 
@@ -52,12 +58,12 @@ def click_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visit_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click, first-ever and first-in-hour/day/month flags from the clicks alone."""
-    return V.flag_clicks(_clicks(spark, tables_dir)).select(*FLAG_COLUMNS)
+    return V.flag_clicks(_staged_clicks(spark, tables_dir)).select(*FLAG_COLUMNS)
 
 
 def visit_flags_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click, the visit flags seeded from each visitor's stored last visit."""
-    flagged = V.flag_clicks(_clicks(spark, tables_dir), _last_visits(spark, tables_dir))
+    flagged = V.flag_clicks(_staged_clicks(spark, tables_dir), _last_visits(spark, tables_dir))
     return flagged.select(*FLAG_COLUMNS)
 
 
@@ -70,7 +76,7 @@ def enrich(clicks: DataFrame, last_visits: DataFrame | None) -> DataFrame:
 
 def click_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched click record every channel report is defined over."""
-    return enrich(_clicks(spark, tables_dir), _last_visits(spark, tables_dir))
+    return enrich(_staged_clicks(spark, tables_dir), _last_visits(spark, tables_dir))
 
 
 def visit_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,16 +207,38 @@ def _updated_cells(old, new: dict):
     return F.map_concat(kept, fresh)
 
 
-def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
+def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: str | None) -> DataFrame:
+    """Decode the unread part of the click topic once into ``out/decoded`` and return its valid clicks.
+
+    The table is split by ``status``; ``status=rejected`` is the run's
+    quarantine, with each raw value and its reason.
+    """
+    use_utc(spark)
+    classified = C.classify_clicks(unread(read_topic(spark, tables_dir, "click_topic"), previous))
+    staged = classified.withColumns({
+        "value": F.when(F.col("reason").isNotNull(), F.col("value")),
+        "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
+    })
+    staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
+    decoded = spark.read.schema(staged.schema).parquet(f"{out}/decoded")
+    keep_positions(decoded, out, previous)
+    return decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
+
+
+def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None = None,
+                  after: str | int | None = None) -> DataFrame:
     """The PV/UV store after adding this run's channel report, written and read back.
 
-    The store is rewritten from its previous version and the run's report
-    into the run's own folder, so running the same run again replaces its
-    output instead of adding twice.
+    Runs follow each other as those of :func:`click_report_job` do.
     """
-    stored = K.store_rows(read_store(spark, tables_dir, "stored_counters"), "channel_pvuv")
-    merged = merge_pv_uv(stored, channel_pv_uv(spark, tables_dir))
-    written = materialize(spark, merged, f"{work_dir(spark, 'channel_pvuv', run_id)}/store")
+    out, previous = run_folders(spark, "channel_pvuv", run_id, after)
+    clicks = _read_new_clicks(spark, tables_dir, out, previous)
+    history = read_store(spark, previous or tables_dir, "visit_history")
+    stored = K.store_rows(read_store(spark, previous or tables_dir, "stored_counters"), "channel_pvuv")
+    report = R.one_pass_report(clicks, V.stored_last_visits(history), measures=("pv", "uv"))
+    merged = merge_pv_uv(stored, report).withColumn("table_name", F.lit("channel_pvuv"))
+    written = materialize(spark, merged, table_path(out, "stored_counters"))
+    updated_history(history, clicks).write.mode("overwrite").parquet(table_path(out, "visit_history"))
     return written.select("row_key", "channel_id", "period", "pv", "uv")
 
 
@@ -262,12 +290,12 @@ def _store_measures(stores: DataFrame) -> DataFrame:
     return stores.select("store", "row_key", *cols)
 
 
-def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
+def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None,
+                     after: str | int | None = None) -> DataFrame:
     """The click job end to end.
 
-    1. Decode the click topic once into a staged table, partitioned into
-       valid clicks and rejected messages; ``decoded/status=rejected`` is the
-       run's quarantine, with each raw value and its reason.
+    1. Decode the click topic once into a staged table; rejected messages are
+       set aside in it.
     2. Flag visits against stored history; the flagged first clicks are
        staged too, since six reports read them.
     3. Add the six channel reports to their stores; stores the run does not
@@ -275,32 +303,21 @@ def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
     4. Upsert each visitor's last visit into the visit-history store.
 
     Every output goes to the run's own folder in overwrite mode, so a rerun
-    of the same run replaces rather than adds.  Returns the six click stores.
+    of the same run replaces rather than adds.  A run ``after`` another reads
+    the topic from where that one stopped and starts from its stores, so no
+    click counts twice.  Returns the six click stores.
     """
-    use_utc(spark)
-    out = work_dir(spark, "click_report", run_id)
-    classified = C.classify_clicks(read_topic(spark, tables_dir, "click_topic"))
-    staged = classified.withColumns({
-        "value": F.when(F.col("reason").isNotNull(), F.col("value")),
-        "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
-    })
-    staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
-    decoded = spark.read.parquet(f"{out}/decoded")
-    clicks = decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
-
-    counters = read_store(spark, tables_dir, "stored_counters")
-    history = read_store(spark, tables_dir, "visit_history")
+    out, previous = run_folders(spark, "click_report", run_id, after)
+    clicks = _read_new_clicks(spark, tables_dir, out, previous)
+    counters = read_store(spark, previous or tables_dir, "stored_counters")
+    history = read_store(spark, previous or tables_dir, "visit_history")
     wide, firsts = R.report_inputs(clicks, V.stored_last_visits(history))
     firsts = materialize(spark, firsts, f"{out}/first_visits")
-    updated = click_report(wide, firsts, counters)
-    untouched = counters.where(~F.col("table_name").isin(list(K.CLICK_STORES))).select(
-        F.col("table_name").alias("store"), "row_key", "cells")
-    stores = updated.select("store", "row_key", "cells").unionByName(untouched)
-    stores.write.mode("overwrite").partitionBy("store").parquet(f"{out}/stores")
-    updated_history(history, clicks).write.mode("overwrite").parquet(f"{out}/visit_history")
-
-    written = spark.read.parquet(f"{out}/stores").where(F.col("store").isin(list(K.CLICK_STORES)))
-    return _store_measures(written)
+    updated = click_report(wide, firsts, counters).select(F.col("store").alias("table_name"), "row_key", "cells")
+    untouched = counters.where(~F.col("table_name").isin(list(K.CLICK_STORES))).select("table_name", "row_key", "cells")
+    stores = materialize(spark, updated.unionByName(untouched), table_path(out, "stored_counters"), ("table_name",))
+    updated_history(history, clicks).write.mode("overwrite").parquet(table_path(out, "visit_history"))
+    return _store_measures(stores.where(F.col("table_name").isin(list(K.CLICK_STORES))).withColumnRenamed("table_name", "store"))
 
 
 def envelope_ingest_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from shoplens.operators import keyed
 from shoplens.operators import orders as O
 from shoplens.session import use_utc, work_dir
 from shoplens.sources.stores import materialize
-from shoplens.sources.tables import read_keyed, read_table
+from shoplens.sources.tables import read_keyed, read_store
 
 
 def _replica(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,55 +54,41 @@ def payment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.revenue(O.enrich_orders(_replica(spark, tables_dir)), "pay_method")
 
 
-def merchant_store_rows(merchants: DataFrame) -> DataFrame:
-    """Merchant totals as ``analysis_merchant`` rows (groups without a merchant skipped)."""
-    return merchants.where(F.col("merchant_id").isNotNull()).select(
-        row_key(F.col("merchant_id"), F.col("period")).alias("row_key"),
-        F.create_map(
-            F.lit("merchantId"), F.col("merchant_id"),
-            F.lit("date"), F.col("period"),
-            F.lit("amount"), K.decimal_text(F.col("amount")),
-            F.lit("count"), F.col("order_count").cast("string"),
-        ).alias("cells"),
-    )
-
-
-def payment_store_rows(payments: DataFrame) -> DataFrame:
-    """Payment totals as ``analysis_payment`` rows (groups without a method skipped)."""
-    return payments.where(F.col("pay_method").isNotNull()).select(
-        row_key(F.col("pay_method"), F.col("period")).alias("row_key"),
-        F.create_map(
-            F.lit("date"), F.col("period"),
-            F.lit("payMethod"), F.col("pay_method"),
-            F.lit("count"), F.col("order_count").cast("string"),
-            F.lit("money"), K.decimal_text(F.col("amount")),
-        ).alias("cells"),
-    )
-
-
-def order_report(replica: DataFrame, counters: DataFrame) -> DataFrame:
-    """Both result stores after the run: ``store, row_key, cells``.
-
-    The enriched orders feed two aggregations; each store keeps its other keys.
-    """
-    orders = O.enrich_orders(replica)
-    merchants = K.overwrite_store(K.store_rows(counters, "analysis_merchant"),
-                                  merchant_store_rows(O.revenue(orders, "merchant_id")))
-    payments = K.overwrite_store(K.store_rows(counters, "analysis_payment"),
-                                 payment_store_rows(O.revenue(orders, "pay_method")))
-    return merchants.select(F.lit("analysis_merchant").alias("store"), "row_key", "cells").unionByName(
-        payments.select(F.lit("analysis_payment").alias("store"), "row_key", "cells"))
+# Result store -> (key column of its report, cell names of key, period, amount and count).
+REPORT_STORES = {
+    "analysis_merchant": ("merchant_id", ("merchantId", "date", "amount", "count")),
+    "analysis_payment": ("pay_method", ("payMethod", "date", "money", "count")),
+}
+
+
+def report_rows(orders: DataFrame) -> DataFrame:
+    """Rows of both result stores from one aggregation: ``table_name, row_key, cells`` (orders without a key skipped)."""
+    totals = O.revenues(orders, tuple(key for key, _ in REPORT_STORES.values())).where(F.col("key").isNotNull())
+    values = (F.col("key"), F.col("period"), K.decimal_text(F.col("amount")), F.col("order_count").cast("string"))
+    store, cells = F.lit(None).cast("string"), F.lit(None).cast("map<string,string>")
+    for name, (key, cell_names) in REPORT_STORES.items():
+        mine = F.col("by") == key
+        store = F.when(mine, F.lit(name)).otherwise(store)
+        cells = F.when(mine, F.create_map(*[x for c, v in zip(cell_names, values, strict=True) for x in (F.lit(c), v)])).otherwise(cells)
+    return totals.select(store.alias("table_name"), row_key(F.col("key"), F.col("period")).alias("row_key"), cells.alias("cells"))
+
+
+def order_report(produced: DataFrame, counters: DataFrame) -> DataFrame:
+    """Both result stores after a run produced these rows; each store keeps its other keys."""
+    stored = counters.where(F.col("table_name").isin(list(REPORT_STORES)))
+    return K.overwrite_store(stored, produced).withColumnRenamed("table_name", "store")
 
 
 def order_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The batch order job: scan, quarantine, total and overwrite the result stores.
 
-    Writes the rejected rows and the two stores (partitioned by store) to the
-    run's work folder and returns the written stores.
+    The replica is decoded once into ``decoded`` (rows with a ``reason`` are
+    set aside).  Writes the two stores, partitioned by store, to the run's
+    work folder and returns them.
     """
-    replica = _replica(spark, tables_dir)
     out = work_dir(spark, "order_report", run_id)
-    O.order_rejects(replica).write.mode("overwrite").parquet(f"{out}/rejects")
-    counters = read_table(spark, tables_dir, "stored_counters")
-    stores = materialize(spark, order_report(replica, counters), f"{out}/stores", partition_by=("store",))
-    return stores.select("store", "row_key", "cells")
+    needed = ("row_key", "order_id", "merchant_id", "pay_method", "pay_amount", "create_time", "_created_text", "reason")
+    decoded = materialize(spark, O.classify_orders(_replica(spark, tables_dir)).select(*needed), f"{out}/decoded")
+    produced = materialize(spark, report_rows(O.label_orders(decoded)), f"{out}/produced")
+    counters = read_store(spark, tables_dir, "stored_counters")
+    return materialize(spark, order_report(produced, counters), f"{out}/stores", ("store",)).select("store", "row_key", "cells")

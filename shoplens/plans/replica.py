@@ -9,6 +9,7 @@ from shoplens.operators import binlog as B
 from shoplens.operators import changes as CH
 from shoplens.operators import orders as O
 from shoplens.session import use_utc, work_dir
+from shoplens.sources.runs import keep_positions, run_folders, unread
 from shoplens.sources.stores import materialize
 from shoplens.sources.tables import read_table, read_topic
 
@@ -84,23 +85,30 @@ def replica_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_replicas(spark: SparkSession, topic: DataFrame, out: str, state: DataFrame | None = None) -> DataFrame:
     """Apply a change topic to the replica state and write the run's outputs under ``out``.
 
-    Writes ``rejects``, the reduced ``state`` (cell positions and
-    tombstones, for later runs) and ``replicas`` partitioned by target.
-    Returns the written live cells.
+    Writes the ``decoded`` messages once (those with a ``reason`` are set
+    aside), the reduced ``state`` (cell positions and tombstones, for later
+    runs) and ``replicas`` partitioned by target.  Returns the written live cells.
     """
-    classified = CH.classify_changes(topic)
-    classified.where(F.col("reason").isNotNull()).select(
-        "topic_partition", "topic_offset", "value", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
-    muts = CH.mutations(CH.route(classified.where(F.col("reason").isNull()).select(*CH.CHANGE_COLUMNS)))
+    classified = CH.classify_changes(topic).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    decoded = materialize(spark, classified, f"{out}/decoded")
+    muts = CH.mutations(CH.route(decoded.where(F.col("reason").isNull()).select(*CH.CHANGE_COLUMNS)))
     reduced = CH.reduce_state(CH.as_state_rows(muts)) if state is None else CH.merge_state(state, muts)
     written = materialize(spark, reduced, f"{out}/state")
-    materialize(spark, CH.live_cells(written), f"{out}/replicas", partition_by=("target",))
-    return spark.read.parquet(f"{out}/replicas").select(*CH.CELL_COLUMNS)
+    return materialize(spark, CH.live_cells(written), f"{out}/replicas", ("target",)).select(*CH.CELL_COLUMNS)
 
 
-def replica_sync_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
-    """The sync job: decode the change topic, expand to mutations and write current-state replicas."""
-    return sync_replicas(spark, _changes(spark, tables_dir), work_dir(spark, "replica_sync", run_id))
+def replica_sync_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None,
+                     after: str | int | None = None) -> DataFrame:
+    """The sync job: decode the change topic, expand to mutations and write current-state replicas.
+
+    A run ``after`` another reads only later changes and merges them into that run's state.
+    """
+    out, previous = run_folders(spark, "replica_sync", run_id, after)
+    topic = unread(_changes(spark, tables_dir), previous)
+    state = None if previous is None else spark.read.parquet(f"{previous}/state")
+    cells = sync_replicas(spark, topic, out, state)
+    keep_positions(spark.read.parquet(f"{out}/decoded"), out, previous)
+    return cells
 
 
 def cdc_order_revenue(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:

@@ -19,9 +19,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` and return the written table."""
+    """Write ``df`` and return the written table, which may be empty."""
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import counters as K
 from shoplens.operators import keyed
+from shoplens.operators import orders as O
 from shoplens.plans import clickstream, orders
 from tests.builders import keyed as store
 
@@ -54,7 +55,7 @@ def test_order_report_overwrites_only_produced_keys(spark):
     counters = spark.createDataFrame([
         ("analysis_merchant", "m:20260101", {"amount": "99"}), ("analysis_merchant", "x:2025", {"amount": "1"}),
         ("channel", "1", {"visited": "3"})], "table_name string, row_key string, cells map<string,string>")
-    out = {(r.store, r.row_key): dict(r.cells) for r in orders.order_report(replica, counters).collect()}
+    out = {(r.store, r.row_key): dict(r.cells) for r in orders.order_report(orders.report_rows(O.enrich_orders(replica)), counters).collect()}
     assert out[("analysis_merchant", "m:20260101")] == {"merchantId": "m", "date": "20260101", "amount": "-12.50", "count": "1"}
     assert out[("analysis_merchant", "x:2025")] == {"amount": "1"}
     assert out[("analysis_payment", "1:2026")] == {"date": "2026", "payMethod": "1", "count": "1", "money": "-12.50"}
