@@ -110,13 +110,17 @@ def first_visits(clicks: DataFrame, last_visits: DataFrame | None = None, carry:
     return flag_hour_firsts(hour_firsts(clicks, carry), last_visits)
 
 
-def flag_clicks(clicks: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
-    """Every click with its four visit flags (0 on all but the first clicks)."""
-    flagged = first_visits(clicks, last_visits).select(*POSITION, *FLAGS)
-    joined = clicks.join(flagged, list(POSITION), "left")
+def put_flags(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every click with its four visit flags: those of the flagged first clicks, 0 on all others."""
+    joined = clicks.join(firsts.select(*POSITION, *FLAGS), list(POSITION), "left")
     return joined.fillna(0, subset=list(FLAGS))
 
 
+def flag_clicks(clicks: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
+    """Every click with its four visit flags."""
+    return put_flags(clicks, first_visits(clicks, last_visits))
+
+
 def last_seen(clicks: DataFrame) -> DataFrame:
     """Greatest event time per visitor, late arrivals counted by their event time."""
     return clicks.groupBy("user_id", "channel_id").agg(F.max("event_time").alias("last_visit"))

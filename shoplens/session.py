@@ -24,6 +24,8 @@ def get_session(app: str = "shoplens", master: str | None = None, conf: dict | N
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Stream state grows with the number of visitors; this store keeps it on disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf or {})
     for key, value in settings.items():

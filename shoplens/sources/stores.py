@@ -8,7 +8,10 @@ files rather than recomputing the whole job.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -32,3 +35,35 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def _finished(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Numbers N of the subfolders ``<column>=N`` that are written in full."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{column}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(m.getPath().getParent().getName().partition("=")[2]) for m in found or [])
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str, last: int | None = None) -> DataFrame:
+    """Rows that a stream wrote as ``folder/batch_id=N``: its newest compacted table and the batches after it.
+
+    Empty before the first batch; ``last`` leaves out later batches.
+    """
+    batches = read_or_empty(spark, folder, f"{schema}, batch_id bigint")
+    if last is not None:
+        batches = batches.where(F.col("batch_id") <= last)
+    compacted = _finished(spark, f"{folder}-compacted", "last")
+    if not compacted:
+        return batches.drop("batch_id")
+    later = batches.where(F.col("batch_id") > compacted[-1]).drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{folder}-compacted/last={compacted[-1]}").unionByName(later)
+
+
+def compact_batches(spark: SparkSession, folder: str, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Reduce all batches of ``folder`` but the newest, which a restart may write again, to one table for readers.
+
+    May run while the stream does; ``reduce`` must give the same end result in steps as at once.
+    """
+    done, compacted = _finished(spark, folder, "batch_id")[:-1], _finished(spark, f"{folder}-compacted", "last")
+    if done and done[-1] > max(compacted, default=-1):
+        write_table(reduce(read_batches(spark, folder, schema, done[-1])), f"{folder}-compacted/last={done[-1]}")

@@ -5,18 +5,16 @@ folders to write to, and returns the started ``StreamingQuery`` objects.
 Sinks are exactly-once: Parquet file sinks keep their own commit log, and
 ``foreachBatch`` writers put each micro-batch in its own ``batch_id=N``
 folder in overwrite mode, so a batch replayed after a restart replaces its
-own output instead of adding to it.  Readers of those stores reduce all batch
-folders on read (sums for counters, the replica reducer for cells);
-compacting them is an ordinary batch job.
+own output instead of adding to it.  Readers of those stores reduce the batch
+folders on read (sums for counters, the replica reducer for cells); the
+``compact_*`` jobs fold older batches, so that reads stay short.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions import periods as P
 from shoplens.operators import ads as A
@@ -25,13 +23,11 @@ from shoplens.operators import changes as CH
 from shoplens.operators import clicks as C
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
-from shoplens.session import ship_package
-from shoplens.sources.stores import materialize, read_or_empty
+from shoplens.sources.stores import compact_batches, materialize, read_batches, write_table
 from shoplens.streaming import state as S
 
 WATERMARK_DELAY = "2 seconds"
 CHECKPOINT_INTERVAL = "5 seconds"
-GRAINS = (("hour", 10, "is_hour_new"), ("day", 8, "is_day_new"), ("month", 6, "is_month_new"))
 
 
 def _trigger(writer, available_now: bool, interval: str = CHECKPOINT_INTERVAL):
@@ -73,69 +69,37 @@ def start_click_decode(topic: DataFrame, out: str, available_now: bool = False)
     ]
 
 
-def flag_stream(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
-    """Visit flags on a click stream with per-visitor state seeded from stored history.
-
-    The stored last visit arrives through a stream-static join on the
-    visitor key; the state function uses it when a visitor has no state yet.
-    Labels are kept forever, so late clicks are flagged like all others.
-    """
-    ship_package(clicks.sparkSession)
-    stored = last_visits.select(
-        F.col("row_key").alias("_stored_key"),
-        P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("stored_hour"),
-    )
-    rows = R.with_dimensions(clicks).select(
-        "topic_partition", "topic_offset", "user_id", "channel_id", "event_time", "weight", "hour",
-        *R.REPORT_DIMENSIONS,
-    )
-    rows = rows.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
-    return rows.drop("_stored_key").groupBy("user_id", "channel_id").applyInPandasWithState(
-        S.flag_visitor, S.OUTPUT_SCHEMA, S.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
 def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
                       available_now: bool = False) -> StreamingQuery:
-    """Per-click visit flags of a click stream to ``out/flags``."""
-    valid, _ = decoded_click_stream(topic)
-    last_visits = _pin(last_visits, f"{out}/_static/last_visits")
-    flagged = flag_stream(valid, last_visits).select(
-        "topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
-    return _file_sink(flagged, f"{out}/flags", f"{out}/_checkpoints/flags", available_now)
+    """Per-click visit flags of a click stream, each micro-batch's to ``out/flags/batch_id=N``."""
+    rows = S.with_new_labels(topic, _pin(last_visits, f"{out}/_static/last_visits"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        clicks, firsts, _ = S.split_batch(batch)
+        flagged = V.put_flags(clicks, firsts).select(*V.POSITION, "user_id", "channel_id", "event_time", *V.FLAGS)
+        write_table(flagged, f"{out}/flags/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/_checkpoints/flags")
+    return _trigger(writer.outputMode("append"), available_now).start()
 
 
 def totals_rows(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
     """Rows whose per-batch sums are the PV/UV deltas of a click stream.
 
-    Page views come from every click.  A visitor counts once per channel and
-    period, and not in the period of its stored last visit, so unique
-    visitors are the survivors of one streaming ``dropDuplicates`` on (user,
-    channel, grain, label) over the clicks fanned out to their three labels,
-    the stored label dropped first.  The deduplication state lives in the
-    state store (one row per visitor and label, never expired, so late
-    clicks are never dropped), the survivors do not depend on arrival order,
-    and no row goes through Python.  Each micro-batch is read twice: once
-    for page views, once for the deduplicated visitors.
+    Page views come from every click, unique visitors from the labels that a
+    visitor has for the first time.  No row goes through Python.  Each
+    micro-batch is read twice, once for either.
     """
-    stored = last_visits.select(
-        F.col("row_key").alias("_stored_key"),
-        P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_stored_hour"),
-    )
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     hour = P.label(F.col("event_time"), P.HOUR)
-    rows = clicks.select("user_id", "channel_id", "weight", hour.alias("hour"))
-    rows = rows.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
-    fan = F.array(*[
-        F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period"),
-                 P.prefix(F.col("_stored_hour"), n).alias("seen"))
-        for g, n, _ in GRAINS
-    ])
-    fanned = rows.select("user_id", "channel_id", "weight", F.inline(fan))
-    views = fanned.select("channel_id", "grain", "period", F.col("weight").alias("pv"),
-                          F.lit(0).cast("bigint").alias("uv"))
-    firsts = fanned.where(F.col("seen").isNull() | (F.col("period") != F.col("seen")))
-    firsts = firsts.dropDuplicates(["user_id", "channel_id", "grain", "period"]).select(
-        "channel_id", "grain", "period", F.lit(0).cast("bigint").alias("pv"), F.lit(1).cast("bigint").alias("uv"))
-    return views.unionByName(firsts)
+    fan = F.array(*[F.struct(F.lit(g).alias("grain"), P.prefix(hour, n).alias("period")) for g, n, _ in R.ALL_GRAINS])
+    views = clicks.select("channel_id", F.inline(fan), F.col("weight").alias("pv"), zero.alias("uv"))
+    grain = F.element_at(F.create_map(*[F.lit(x) for g, n, _ in R.ALL_GRAINS for x in (n, g)]), F.length("label"))
+    visitors = S.new_labels(clicks, last_visits).where(F.col("label") != "").select(
+        "channel_id", grain.alias("grain"), F.col("label").alias("period"), zero.alias("pv"), one.alias("uv"))
+    return views.unionByName(visitors)
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
@@ -176,44 +140,74 @@ REPORT_KEYS = {
 }
 
 
+LAST_SEEN_SCHEMA = "user_id string, channel_id string, last_visit timestamp"
+TOTALS_SCHEMA = "channel_id string, grain string, period string, pv bigint, uv bigint"
+
+
 def start_click_reports(topic: DataFrame, last_visits: DataFrame, store: str, checkpoint: str,
                         available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
     """The click job on a stream: one flagged click stream feeds the six channel reports.
 
-    Each micro-batch is flagged by the per-visitor state, persisted once, and
-    its report deltas go to ``store/<report>/deltas/batch_id=N``.  Breakdowns
-    attribute a visitor to the dimensions of the click carrying its flag.
+    Each micro-batch's report deltas go to ``store/<report>/deltas/batch_id=N``,
+    the last visit of each of its visitors to ``store/last_seen/batch_id=N`` and
+    its rejected messages to ``store/rejects/batch_id=N``.  Breakdowns attribute
+    a visitor to the dimensions of the click carrying its flag.
     """
-    valid, _ = decoded_click_stream(topic)
-    flagged = flag_stream(valid, _pin(last_visits, f"{store}/_static/last_visits"))
+    rows = S.with_new_labels(topic, _pin(last_visits, f"{store}/_static/last_visits"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        firsts = batch.where(F.col("is_hour_new") == 1)
+        clicks, firsts, rejects = S.split_batch(batch)
+        firsts = firsts.persist()
         for name, build in STREAM_REPORTS.items():
-            build(batch, firsts).write.mode("overwrite").parquet(f"{store}/{name}/deltas/batch_id={batch_id}")
+            write_table(build(clicks, firsts), f"{store}/{name}/deltas/batch_id={batch_id}")
+        write_table(V.last_seen(clicks), f"{store}/last_seen/batch_id={batch_id}")
+        write_table(rejects, f"{store}/rejects/batch_id={batch_id}")
+        firsts.unpersist()
         batch.unpersist()
 
-    writer = flagged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
+def _report_schema(name: str) -> str:
+    measures = {"channel_visits": ("visits",), "channel_pv_uv": ("pv", "uv"), "channel_freshness": ("new_count", "old_count")}
+    return ", ".join([f"{k} string" for k in REPORT_KEYS[name]] + [f"{m} bigint" for m in measures.get(name, R.VISIT_MEASURES)])
+
+
+def _summed(deltas: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in deltas.columns if m not in keys])
+
+
 def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A stream-maintained report: the sum of every batch's deltas per report key."""
-    keys = REPORT_KEYS[name]
-    deltas = spark.read.parquet(f"{store}/{name}/deltas").drop("batch_id")
-    measures = [c for c in deltas.columns if c not in keys]
-    return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    return _summed(read_batches(spark, f"{store}/{name}/deltas", _report_schema(name)), REPORT_KEYS[name])
 
 
-TOTALS_SCHEMA = "channel_id string, grain string, period string, pv bigint, uv bigint"
+def _latest(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("user_id", "channel_id").agg(F.max("last_visit").alias("last_visit"))
+
+
+def read_last_seen(spark: SparkSession, store: str) -> DataFrame:
+    """Each visitor's last visit in the stream so far."""
+    return _latest(read_batches(spark, f"{store}/last_seen", LAST_SEEN_SCHEMA))
+
+
+def compact_reports(spark: SparkSession, store: str) -> None:
+    """Fold the batches of the click job's six reports and last visits; readers go on as before."""
+    for name, keys in REPORT_KEYS.items():
+        compact_batches(spark, f"{store}/{name}/deltas", _report_schema(name), lambda deltas, keys=keys: _summed(deltas, keys))
+    compact_batches(spark, f"{store}/last_seen", LAST_SEEN_SCHEMA, _latest)
 
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current totals of a running-totals store: the sum of every batch's deltas (empty before the first)."""
-    deltas = read_or_empty(spark, f"{store}/deltas", TOTALS_SCHEMA)
-    return deltas.groupBy("channel_id", "grain", "period").agg(
-        F.sum("pv").cast("bigint").alias("pv"), F.sum("uv").cast("bigint").alias("uv"))
+    return batch_totals(read_batches(spark, f"{store}/deltas", TOTALS_SCHEMA))
+
+
+def compact_totals(spark: SparkSession, store: str) -> None:
+    """Fold a running-totals store's batches; readers go on as before."""
+    compact_batches(spark, f"{store}/deltas", TOTALS_SCHEMA, batch_totals)
 
 
 def start_ad_enrich(topic: DataFrame, history: DataFrame, out: str,
@@ -271,24 +265,12 @@ def start_cdc_apply(topic: DataFrame, replica: str, checkpoint: str, available_n
 
 def read_replica(spark: SparkSession, replica: str) -> DataFrame:
     """Live cells of a stream-maintained replica: all batch states reduced together (empty before the first)."""
-    state = read_or_empty(spark, f"{replica}/state", CH.STATE_SCHEMA).select(*CH.STATE_COLUMNS)
-    return CH.live_cells(CH.reduce_state(state))
+    return CH.live_cells(CH.reduce_state(read_batches(spark, f"{replica}/state", CH.STATE_SCHEMA)))
 
 
-def compact_totals(spark: SparkSession, store: str, out: str) -> DataFrame:
-    """Fold a running-totals store's batch folders into one table at ``out``; returns it."""
-    read_totals(spark, store).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def compact_replica(spark: SparkSession, replica: str, out: str) -> DataFrame:
-    """Fold a stream replica's batch states into one reduced state at ``out`` (positions and tombstones kept).
-
-    The result can seed a batch merge (``changes.merge_state``) or a new stream store.
-    """
-    state = spark.read.parquet(f"{replica}/state").select(*CH.STATE_COLUMNS)
-    CH.reduce_state(state).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def compact_replica(spark: SparkSession, replica: str) -> None:
+    """Fold a stream replica's batch states, positions and tombstones kept; readers go on as before."""
+    compact_batches(spark, f"{replica}/state", CH.STATE_SCHEMA, CH.reduce_state)
 
 
 def start_window_visits(topic: DataFrame, out: str, size: str = "3 seconds",

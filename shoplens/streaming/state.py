@@ -1,69 +1,60 @@
-"""Per-visitor visit flags on a stream, kept in Spark's state store.
-
-``lag`` is not available on a stream, so each (user, channel) group keeps the
-set of hour labels it has seen; day and month labels are their prefixes.  A
-micro-batch's clicks of one visitor are ordered by (event time, position),
-and each label's first click that was not seen before, and is not the stored
-last visit's label, carries that grain's flag.  The state never expires, so
-late clicks are flagged against everything seen so far, never dropped.
-
-The group's rows of one micro-batch are bounded by the trigger's batch size
-(``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``); the state itself holds at
-most one label per hour of the data's span.
+"""Visit flags on a stream, with what visitors were seen before kept in Spark's state store.
+
+A visitor's labels are the hours, days and months of their clicks, and the
+empty label, which stands for the first click ever.  Streaming deduplication
+passes each label of a visitor once; that does not depend on the order in
+which clicks arrive, and state never expires, so late clicks are flagged like
+all others.  Within a micro-batch the first click that carries a new label,
+by event time and position, gets its flag.
+
+The first deduplication has the hour in its key, so a visitor who sends most
+clicks is spread over tasks by channel and hour, and only one row for each of
+these hours goes on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-
-STATE_SCHEMA = "hours array<string>, stored_hour string, seeded boolean"
-OUTPUT_SCHEMA = ("topic_partition int, topic_offset bigint, user_id string, channel_id string, "
-                 "event_time timestamp, weight bigint, hour string, address string, network string, "
-                 "browser string, source string, is_new int, is_hour_new int, is_day_new int, is_month_new int")
-OUTPUT_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "event_time", "weight", "hour",
-                  "address", "network", "browser", "source", "is_new", "is_hour_new", "is_day_new", "is_month_new")
-
-
-def flag_visitor(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function for ``applyInPandasWithState`` keyed by (user_id, channel_id)."""
-    chunks = list(batches)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    if len(pdf) > 1:
-        order = np.lexsort((pdf["topic_offset"].to_numpy(), pdf["topic_partition"].to_numpy(),
-                            pdf["event_time"].to_numpy()))
-        pdf = pdf.iloc[order]
-    if state.exists:
-        hours, stored, _ = state.get
-        seen_hours = set(hours or ())
-        had_state = True
-    else:
-        stored_values = pdf["stored_hour"].dropna()
-        stored = stored_values.iloc[0] if len(stored_values) else None
-        seen_hours = set()
-        had_state = False
-    seen_days = {h[:8] for h in seen_hours}
-    seen_months = {h[:6] for h in seen_hours}
-    stored_day, stored_month = (stored[:8], stored[:6]) if stored else (None, None)
-
-    n = len(pdf)
-    hour_new, day_new, month_new, new = [0] * n, [0] * n, [0] * n, [0] * n
-    for i, hour in enumerate(pdf["hour"].tolist()):
-        day, month = hour[:8], hour[:6]
-        if hour not in seen_hours:
-            seen_hours.add(hour)
-            hour_new[i] = int(hour != stored)
-        if day not in seen_days:
-            seen_days.add(day)
-            day_new[i] = int(day != stored_day)
-        if month not in seen_months:
-            seen_months.add(month)
-            month_new[i] = int(month != stored_month)
-    if n and not had_state and stored is None:
-        new[0] = 1
-    out = pdf.assign(is_new=np.array(new, dtype="int32"), is_hour_new=np.array(hour_new, dtype="int32"),
-                     is_day_new=np.array(day_new, dtype="int32"), is_month_new=np.array(month_new, dtype="int32"))
-    state.update((sorted(seen_hours), stored, True))
-    yield out[list(OUTPUT_COLUMNS)]
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.functions import periods as P
+from shoplens.operators import clicks as C
+from shoplens.operators import reports as R
+from shoplens.operators import visits as V
+
+#: Flag -> length of its label.
+FLAG_LABELS = {"is_new": 0, "is_hour_new": 10, "is_day_new": 8, "is_month_new": 6}
+
+
+def new_labels(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
+    """``user_id, channel_id, label`` of a click stream: each label of a visitor once, but for those of their stored last visit."""
+    hours = clicks.select("user_id", "channel_id", P.label(F.col("event_time"), P.HOUR).alias("hour"))
+    hours = hours.dropDuplicates(["user_id", "channel_id", "hour"])
+    stored = last_visits.select(
+        F.col("row_key").alias("_stored_key"),
+        P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_seen"),
+    )
+    rows = hours.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
+    labels = F.array(*[P.prefix(F.col("hour"), n) for n in FLAG_LABELS.values()])
+    seen = F.array(*[P.prefix(F.col("_seen"), n) for n in FLAG_LABELS.values()])
+    unseen = F.when(F.col("_seen").isNull(), labels).otherwise(F.array_except(labels, seen))
+    return rows.select("user_id", "channel_id", F.explode(unseen).alias("label")).dropDuplicates(["user_id", "channel_id", "label"])
+
+
+def with_new_labels(topic: DataFrame, last_visits: DataFrame) -> DataFrame:
+    """A click topic's classified rows, and in between rows with a ``label`` for every new label."""
+    classified = C.classify_clicks(topic)
+    labels = new_labels(classified.where(F.col("reason").isNull()), last_visits)
+    return classified.withColumn("label", F.lit(None).cast("string")).unionByName(labels, allowMissingColumns=True)
+
+
+def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(clicks with dimensions, flagged first clicks, rejects) of one micro-batch of :func:`with_new_labels`."""
+    rows = batch.where(F.col("label").isNull())
+    clicks = R.with_dimensions(rows.where(F.col("reason").isNull()).select(*C.CLICK_COLUMNS))
+    # A visitor has at most one label for each hour, day and month that the micro-batch spans.
+    new = batch.where(F.col("label").isNotNull()).groupBy("user_id", "channel_id").agg(F.collect_set("label").alias("_new"))
+    firsts = V.first_visits(clicks, None, carry=R.REPORT_DIMENSIONS).join(new, ["user_id", "channel_id"])
+    flags = {flag: (F.col(flag) * F.array_contains("_new", P.prefix(F.col("hour"), n)).cast("int")) for flag, n in FLAG_LABELS.items()}
+    firsts = firsts.withColumns(flags).where(F.col("is_hour_new") == 1).drop("_new")
+    return clicks, firsts, rows.where(F.col("reason").isNotNull()).select(*C.REJECT_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import visits as V
 from shoplens.plans import ads, clickstream, replica, streams
+from shoplens.session import work_dir
 from shoplens.sources.tables import read_keyed, read_topic
 from shoplens.streaming import jobs as J
 from shoplens.streaming.sources import folder_stream, table_stream
@@ -95,15 +96,74 @@ def test_stream_click_reports_equal_batch_reports(spark, sf001):
         assert {k: v for k, v in got.items() if k[0] == name} == want, name
 
 
-def test_compacted_stores_equal_their_reads(spark, sf001):
-    from shoplens.operators import changes as CH
+def test_compaction_keeps_what_readers_see(spark, sf0001):
+    """Reads stay right before and after compaction, with later batches, and when the newest batch is written again."""
+    root = tempfile.mkdtemp(prefix="run-")
+    clicks, changes = (read_topic(spark, sf0001, name) for name in ("click_topic", "change_topic"))
+    last = V.stored_last_visits(read_keyed(spark, sf0001, "visit_history"))
+    schema, started = clicks.schema, []
+
+    def arrive(parts):
+        for i in parts:
+            for name, topic in (("clicks", clicks), ("changes", changes)):
+                topic.where(F.col("topic_offset") % 5 == i).coalesce(1).write.parquet(f"{root}/{name}/part={i}")
+        streams_ = {name: folder_stream(spark, f"{root}/{name}/*", schema, max_files_per_trigger=1) for name in ("clicks", "changes")}
+        started[:] = [
+            J.start_channel_totals(streams_["clicks"], last, f"{root}/totals", f"{root}/cp1", available_now=True),
+            J.start_click_reports(streams_["clicks"], last, f"{root}/reports", f"{root}/cp2", available_now=True),
+            J.start_cdc_apply(streams_["changes"], f"{root}/replica", f"{root}/cp3", available_now=True),
+        ]
+        J.await_all(started)
+
+    def reads():
+        return [spark_rows(J.read_totals(spark, f"{root}/totals")), spark_rows(J.read_replica(spark, f"{root}/replica")),
+                spark_rows(J.read_last_seen(spark, f"{root}/reports")),
+                *(spark_rows(J.read_report(spark, f"{root}/reports", name)) for name in J.REPORT_KEYS)]
+
+    def compact():
+        J.compact_totals(spark, f"{root}/totals")
+        J.compact_reports(spark, f"{root}/reports")
+        J.compact_replica(spark, f"{root}/replica")
+
+    arrive((0, 1, 2))
+    before = reads()
+    compact()
+    assert reads() == before
+    assert [n for n in os.listdir(f"{root}/totals/deltas-compacted")] == ["last=1"]
+    for n in ("2", ".2.crc"):
+        os.remove(f"{root}/cp1/commits/{n}")
+    arrive((3, 4))
+    assert {p["batchId"] for p in started[0].recentProgress} >= {2, 3, 4}
+    _same(J.read_totals(spark, f"{root}/totals"), clickstream.channel_pv_uv(spark, sf0001))
+    _same(J.read_replica(spark, f"{root}/replica"), replica.replica_snapshot(spark, sf0001))
+    after = reads()
+    compact()
+    assert reads() == after
+
+
+def test_click_stream_updates_history_and_sets_rejects_aside(spark, sf001):
+    run = tempfile.mkdtemp(prefix="history-").rsplit("-", 1)[1]
+    streams.stream_click_reports(spark, sf001, run)
+    _same(streams.stream_visit_history(spark, sf001, run), clickstream.visit_history_update(spark, sf001))
+    rejects = spark.read.parquet(f"{work_dir(spark, 'stream_click_reports', run)}/store/rejects").drop("batch_id")
+    _same(rejects, clickstream.click_rejects(spark, sf001))
+
+
+def test_one_visitor_with_most_clicks(spark):
+    """Made-up clicks in three batches out of order, nine tenths of them by one visitor."""
+    from tests.builders import TOPIC_SCHEMA, click_message, envelope, ms
 
     root = tempfile.mkdtemp(prefix="run-")
-    q = J.start_cdc_apply(table_stream(spark, sf001, "change_topic"), f"{root}/replica", f"{root}/cp",
-                          available_now=True)
-    J.await_all([q])
-    compacted = J.compact_replica(spark, f"{root}/replica", f"{root}/compacted")
-    _same(CH.live_cells(compacted), replica.replica_snapshot(spark, sf001))
+    start = ms("2026-01-31 12:00:00")
+    rows = [(0, i, None, envelope(click_message(1 if i % 10 else i, 3), start + i * 60_000)) for i in range(3000)]
+    for batch, part in enumerate((rows[2000:], rows[:1000], rows[1000:2000])):
+        spark.createDataFrame(part, TOPIC_SCHEMA).write.parquet(f"{root}/spool/part={batch}")
+    stream = folder_stream(spark, f"{root}/spool/*", spark.createDataFrame([], TOPIC_SCHEMA).schema, max_files_per_trigger=1)
+    J.await_all([J.start_visit_flags(stream, spark.createDataFrame([], "row_key string, last_visit_ms long"), f"{root}/out", available_now=True)])
+    flags = spark.read.parquet(f"{root}/out/flags")
+    assert flags.count() == 3000
+    busy = flags.where("user_id = '1'").agg(*[F.sum(f) for f in ("is_new", "is_hour_new", "is_day_new", "is_month_new")]).first()
+    assert tuple(busy) == (1, 50, 3, 2)
 
 
 def test_window_report_drops_late_clicks_and_totals_keep_them(spark):
