@@ -16,11 +16,6 @@ DAY = "yyyyMMdd"
 MONTH = "yyyyMM"
 YEAR = "yyyy"
 
-# (grain, label length) of the click reports, finest first.
-CLICK_GRAINS = (("hour", 10), ("day", 8), ("month", 6))
-# (grain, label length) of the order reports, finest first.
-ORDER_GRAINS = (("day", 8), ("month", 6), ("year", 4))
-
 
 def label(ts: Column, pattern: str) -> Column:
     """Label of a timestamp in the session zone, which jobs pin to UTC."""
@@ -39,18 +34,3 @@ def from_epoch_ms(ms: Column) -> Column:
 
 def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
-
-
-def fan_out(grains: tuple, finest: Column, *flags: Column) -> Column:
-    """One struct per grain: (grain, period[, flag]) for ``inline``.
-
-    ``finest`` is the finest label; coarser periods are its prefixes.  ``flags``
-    gives one column per grain, in the same order as ``grains``.
-    """
-    parts = []
-    for i, (grain, length) in enumerate(grains):
-        fields = [F.lit(grain).alias("grain"), prefix(finest, length).alias("period")]
-        if flags:
-            fields.append(flags[i].alias("flag"))
-        parts.append(F.struct(*fields))
-    return F.array(*parts)

@@ -109,9 +109,14 @@ def one_pass_report(
     dimensions: tuple[str, ...] = (),
     grains: tuple = ALL_GRAINS,
     measures: tuple[str, ...] = VISIT_MEASURES,
+    sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The report template straight from decoded clicks, decoding them once.
 
+    ``sums`` adds measures of the caller's own: each names a number column
+    over the click that is summed per report row, like page views; null adds
+    nothing.
+
     One ``GROUPING SETS`` aggregate over the clicks yields both the page
     views per (channel, dimensions, hour) and the first click of each
     visitor-hour.  Both kinds of rows then travel one linear plan, so the
@@ -126,6 +131,7 @@ def one_pass_report(
 
     Same output as :func:`visit_report` on :func:`report_inputs`.
     """
+    sums = sums or {}
     wide = clicks if "hour" in clicks.columns else with_dimensions(clicks)
     cols = ["user_id", "channel_id", *dimensions, "hour"]
     firsts_set = ["user_id", "channel_id", "hour"]
@@ -134,7 +140,8 @@ def one_pass_report(
     firsts_id = sum(bit[c] for c in cols if c not in firsts_set)
     order = F.struct(*[F.col(c) for c in V.ORDER + tuple(dimensions)])
     agg = wide.groupingSets([firsts_set, views_set], *cols).agg(
-        F.sum("weight").alias("weight"), F.min(order).alias("first"), F.grouping_id().alias("_set"))
+        F.sum("weight").alias("weight"), F.min(order).alias("first"), F.grouping_id().alias("_set"),
+        *[F.sum(value).alias(name) for name, value in sums.items()])
     is_first = F.col("_set") == firsts_id
 
     hour = F.col("hour")
@@ -173,6 +180,7 @@ def one_pass_report(
         *[F.when(is_first, F.col(f"first.{d}")).otherwise(F.col(d)).alias(d) for d in dimensions],
         "hour",
         F.when(is_first, zero).otherwise(F.col("weight")).alias("pv"),
+        *[F.when(~is_first, F.col(name)).alias(name) for name in sums],
         *[F.when(is_first, v.cast("bigint")).otherwise(zero).alias(k) for k, v in flags.items()],
     )
     fan = F.array(*[
@@ -180,13 +188,14 @@ def one_pass_report(
                  F.col(flag).alias("flag"))
         for grain, length, flag in grains
     ])
-    rows = rows.select(*keys, "pv", "is_new", F.inline(fan))
+    rows = rows.select(*keys, "pv", *sums, "is_new", F.inline(fan))
     out = rows.groupBy(*keys, "grain", "period").agg(
         F.sum("pv").alias("pv"),
         F.sum("flag").alias("uv"),
         F.sum(F.col("flag") * F.col("is_new")).alias("new_count"),
+        *[F.sum(name).alias(name) for name in sums],
     ).withColumn("old_count", F.col("uv") - F.col("new_count"))
-    return out.select(*keys, "grain", "period", *measures)
+    return out.select(*keys, "grain", "period", *measures, *sums)
 
 
 def pv_uv(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -211,11 +220,6 @@ def by_browser(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
     return out.select("channel_id", "browser", F.col("period").alias("hour"), *VISIT_MEASURES)
 
 
-def by_source(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
-    """A report built from the template by a user: the four measures by referral source."""
-    return visit_report(clicks, firsts, ("source",))
-
-
 def channel_visits(clicks: DataFrame) -> DataFrame:
     """All-time visits per channel (sum of weights), the hot-channel counter."""
     return clicks.groupBy("channel_id").agg(F.sum("weight").alias("visits"))

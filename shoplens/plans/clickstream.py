@@ -158,6 +158,17 @@ def channel_report_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, ("source",))
 
 
+def channel_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long visits last: per channel and period the visits with a usable end, and their milliseconds in total.
+
+    A visit counts if it has both times and does not end before it began.
+    """
+    dwell = P.epoch_ms(F.col("leave_time")) - P.epoch_ms(F.col("entry_time"))
+    timed = dwell >= 0
+    sums = {"timed_visits": F.when(timed, F.lit(1)).otherwise(F.lit(0)), "dwell_ms": F.when(timed, dwell).otherwise(F.lit(0))}
+    return R.one_pass_report(_clicks(spark, tables_dir), _last_visits(spark, tables_dir), measures=("pv",), sums=sums)
+
+
 def channel_uv_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct visitors and exact page views per channel and day."""
     return R.approx_daily_visitors(_clicks(spark, tables_dir))

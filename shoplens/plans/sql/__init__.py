@@ -21,6 +21,7 @@ _DEPENDS = {
     "channel_network": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
     "channel_browser": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
     "channel_report_custom": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
+    "channel_dwell_time": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
     "channel_visits": ("cte_click_parts", "cte_clicks"),
     "click_enrich": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
     "visit_history_update": ("cte_click_parts", "cte_clicks", "cte_last_visits"),

@@ -277,11 +277,9 @@ def test_jobs_resume_by_run_id(spark, sf0001):
         _same(totals, clickstream.channel_pv_uv(spark, root))
 
 
-def test_stream_windows_are_a_subset_of_batch_windows(spark, sf001):
-    got = {(r.channel_id, r.window_start): r.visits for r in streams.stream_window_visits(spark, sf001).collect()}
-    want = {(r.channel_id, r.window_start): r.visits for r in clickstream.channel_window_visits(spark, sf001).collect()}
-    assert got and all(k in want and v <= want[k] for k, v in got.items())
-    assert sum(got.values()) >= 0.9 * sum(want.values())
+def test_stream_windows_equal_batch_windows_but_for_open_ones(spark, sf001):
+    newest = clickstream.click_decode(spark, sf001).agg(F.max("event_time") - F.expr("INTERVAL 2 SECONDS")).first()[0]
+    _same(streams.stream_window_visits(spark, sf001), clickstream.channel_window_visits(spark, sf001).where(F.col("window_end") <= F.lit(newest)))
 
 
 def test_missing_stores_read_as_empty(spark):

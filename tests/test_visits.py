@@ -60,6 +60,14 @@ def test_channel_reports_match_hand_worked_values(spark):
     assert net[("B", "20240131")] == (2, 0, 0, 0)
 
 
+def test_own_measures_are_summed_per_report_row(spark):
+    sums = {"long_ids": F.when(F.length("user_id") > 1, F.lit(10)), "clicks": F.lit(1)}
+    rows = R.one_pass_report(_clicks(spark), None, ("network",), measures=("uv",), sums=sums).where("grain = 'month'").collect()
+    assert {(r.channel_id, r.network, r.period): (r.uv, r.long_ids, r.clicks) for r in rows} == {
+        ("11", "A", "202401"): (1, None, 1), ("11", "B", "202401"): (0, None, 2),
+        ("11", "A", "202402"): (1, None, 2), ("1", "A", "202401"): (1, 10, 1)}
+
+
 def test_stored_history_suppresses_seen_labels(spark):
     # Visitor 1:11 last visited in hour 2024013122; visitor 11:1 has an unusable stored time.
     history = keyed(spark, [("1:11", {"lastVisitedTime": str(ms("2024-01-31 22:59:00"))}),
