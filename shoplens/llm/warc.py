@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.workers import prepare_workers
+from shoplens.session import work_dir
 
 #: Shorter payloads are always stored.
 LEAST_SHARED = 100
 #: Captures in an index block; more if the directory would have over ``MAX_BLOCKS`` entries (about 50 MB at most).
 BLOCK_LINES, MAX_BLOCKS = 1000, 100_000
 MAX_KEY = 500
+#: Compressed bytes that a task reads from archives.
+TASK_BYTES = 1 << 24
 CAPTURED = "2000-01-01T00:00:00Z"
 
 
@@ -196,5 +199,10 @@ def read_captures(spark: SparkSession, folder: str, urls: DataFrame) -> DataFram
             if rows:
                 yield pa.RecordBatch.from_pydict({c: pa.array([r[c] for r in rows], kind) for c, kind in kinds.items()})
 
-    ranges = find_captures(spark, folder, urls).repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    found = f"{work_dir(spark, 'captures')}/ranges"
+    find_captures(spark, folder, urls).write.mode("overwrite").parquet(found)
+    ranges = spark.read.parquet(found)
+    # A range is a short row however long its record is, so tasks are dealt by the bytes they will read.
+    tasks = 1 + (ranges.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ranges = ranges.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return ranges.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, digest string, length long, payload binary")
