@@ -152,3 +152,36 @@ def replica_rows(cells: DataFrame, target: str) -> DataFrame:
     """One target's live cells as keyed-store rows (``row_key, cells``); a row has at most one cell per column."""
     return cells.where(F.col("target") == target).groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("cells"))
+
+
+def row_history(routed: DataFrame) -> DataFrame:
+    """Every version of every replicated row: its live cells, and from when to when it held.
+
+    Each insert and each update that changed something opens a version, which
+    the key's next change closes; a delete opens none.  Repeated deliveries
+    count once.  The cells are found by one running value per column name, so
+    the names, as many as the source tables have columns, are read first.
+    """
+    put = F.col("event_type") != DELETE.upper()
+    written = F.filter("columns", lambda c: put & ((F.col("event_type") == "INSERT") | F.coalesce(c["changed"], F.lit(False))))
+    changes = routed.withColumns({"_position": position(F.col("log_file"), F.col("log_offset")), "_written": written}).where(~put | (F.size("_written") > 0))
+    order = ["_position", "topic_partition", "topic_offset"]
+    in_order = Window.partitionBy("target", "row_key").orderBy(*order)
+    once = changes.withColumn("_before", F.lag("_position").over(in_order)).where(~F.col("_before").eqNullSafe(F.col("_position")))
+    once = once.withColumns({
+        "version": F.sum(put.cast("bigint")).over(in_order),
+        "_deletes": F.sum((~put).cast("bigint")).over(in_order),
+        "valid_to": F.lead("execute_time").over(in_order),
+        "is_current": F.lead(F.lit(True)).over(in_order).isNull(),
+    })
+    names = sorted(r[0] for r in changes.select(F.explode("_written.name")).distinct().collect() if r[0] is not None)
+    since_delete = Window.partitionBy("target", "row_key", "_deletes").orderBy(*order)
+
+    def latest(name: str) -> Column:
+        cell = F.try_element_at(F.filter("_written", lambda c: c["name"] == name), F.lit(-1))
+        return F.last(F.when(cell.isNotNull(), F.struct(F.lit(name).alias("key"), cell["value"].alias("value"))), ignorenulls=True).over(since_delete)
+
+    held = once.withColumns({f"_cell_{n}": latest(name) for n, name in enumerate(names)}).where(put)
+    cells = F.filter(F.array(*[F.col(f"_cell_{n}") for n in range(len(names))]), lambda c: c.isNotNull())
+    cells = F.map_from_entries(cells) if names else F.create_map().cast("map<string,string>")
+    return held.select("target", "row_key", "version", cells.alias("cells"), F.col("execute_time").alias("valid_from"), "valid_to", "is_current")

@@ -55,10 +55,10 @@ def with_dimensions(clicks: DataFrame, extra: dict[str, Column] | None = None) -
     })
 
 
-def report_inputs(clicks: DataFrame, last_visits: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def report_inputs(clicks: DataFrame, last_visits: DataFrame | None, visited: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(clicks with dimensions, flagged first clicks carrying those dimensions)."""
     wide = with_dimensions(clicks)
-    firsts = V.first_visits(wide, last_visits, carry=REPORT_DIMENSIONS)
+    firsts = V.first_visits(wide, last_visits, REPORT_DIMENSIONS, visited)
     return wide, firsts
 
 
@@ -103,6 +103,15 @@ def visit_report(
     return out.select(*keys, "grain", "period", *measures)
 
 
+def _click_report(wide: DataFrame, dimensions: tuple[str, ...], grains: tuple, measures: dict) -> DataFrame:
+    """Measures of clicks alone, each (aggregate, column over the click): reduced per hour, then per grain."""
+    keys = ["channel_id", *dimensions]
+    per_hour = wide.groupBy(*keys, "hour").agg(*[reduce(value).alias(name) for name, (reduce, value) in measures.items()])
+    fan = F.array(*[F.struct(F.lit(grain).alias("grain"), P.prefix(F.col("hour"), length).alias("period")) for grain, length, _ in grains])
+    return per_hour.select(*keys, *measures, F.inline(fan)).groupBy(*keys, "grain", "period").agg(
+        *[reduce(name).alias(name) for name, (reduce, _) in measures.items()])
+
+
 def one_pass_report(
     clicks: DataFrame,
     last_visits: DataFrame | None,
@@ -110,12 +119,14 @@ def one_pass_report(
     grains: tuple = ALL_GRAINS,
     measures: tuple[str, ...] = VISIT_MEASURES,
     sums: dict[str, Column] | None = None,
+    greatest: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The report template straight from decoded clicks, decoding them once.
 
-    ``sums`` adds measures of the caller's own: each names a number column
-    over the click that is summed per report row, like page views; null adds
-    nothing.
+    ``sums`` and ``greatest`` add measures of the caller's own: each names a
+    column over the click that is summed, or of which the greatest value is
+    taken, per report row; nulls are skipped.  Visitors are only looked at if
+    ``measures`` asks for them.
 
     One ``GROUPING SETS`` aggregate over the clicks yields both the page
     views per (channel, dimensions, hour) and the first click of each
@@ -131,8 +142,12 @@ def one_pass_report(
 
     Same output as :func:`visit_report` on :func:`report_inputs`.
     """
-    sums = sums or {}
+    own = {name: (F.sum, value) for name, value in (sums or {}).items()}
+    own |= {name: (F.max, value) for name, value in (greatest or {}).items()}
     wide = clicks if "hour" in clicks.columns else with_dimensions(clicks)
+    if set(measures) <= {"pv"}:
+        return _click_report(wide, dimensions, grains, {"pv": (F.sum, F.col("weight"))} | own).select(
+            "channel_id", *dimensions, "grain", "period", *measures, *own)
     cols = ["user_id", "channel_id", *dimensions, "hour"]
     firsts_set = ["user_id", "channel_id", "hour"]
     views_set = ["channel_id", *dimensions, "hour"]
@@ -141,7 +156,7 @@ def one_pass_report(
     order = F.struct(*[F.col(c) for c in V.ORDER + tuple(dimensions)])
     agg = wide.groupingSets([firsts_set, views_set], *cols).agg(
         F.sum("weight").alias("weight"), F.min(order).alias("first"), F.grouping_id().alias("_set"),
-        *[F.sum(value).alias(name) for name, value in sums.items()])
+        *[reduce(value).alias(name) for name, (reduce, value) in own.items()])
     is_first = F.col("_set") == firsts_id
 
     hour = F.col("hour")
@@ -180,7 +195,7 @@ def one_pass_report(
         *[F.when(is_first, F.col(f"first.{d}")).otherwise(F.col(d)).alias(d) for d in dimensions],
         "hour",
         F.when(is_first, zero).otherwise(F.col("weight")).alias("pv"),
-        *[F.when(~is_first, F.col(name)).alias(name) for name in sums],
+        *[F.when(~is_first, F.col(name)).alias(name) for name in own],
         *[F.when(is_first, v.cast("bigint")).otherwise(zero).alias(k) for k, v in flags.items()],
     )
     fan = F.array(*[
@@ -188,14 +203,14 @@ def one_pass_report(
                  F.col(flag).alias("flag"))
         for grain, length, flag in grains
     ])
-    rows = rows.select(*keys, "pv", *sums, "is_new", F.inline(fan))
+    rows = rows.select(*keys, "pv", *own, "is_new", F.inline(fan))
     out = rows.groupBy(*keys, "grain", "period").agg(
         F.sum("pv").alias("pv"),
         F.sum("flag").alias("uv"),
         F.sum(F.col("flag") * F.col("is_new")).alias("new_count"),
-        *[F.sum(name).alias(name) for name in sums],
+        *[reduce(name).alias(name) for name, (reduce, _) in own.items()],
     ).withColumn("old_count", F.col("uv") - F.col("new_count"))
-    return out.select(*keys, "grain", "period", *measures, *sums)
+    return out.select(*keys, "grain", "period", *measures, *own)
 
 
 def pv_uv(clicks: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -34,7 +34,10 @@ from shoplens.functions.text import integer_or_null, row_key
 POSITION = ("topic_partition", "topic_offset")
 ORDER = ("event_time", "topic_partition", "topic_offset")
 FLAGS = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
+#: Flag -> length of the label that it marks; the empty label stands for the first click ever.
+LABEL_LENGTHS = {"is_new": 0, "is_hour_new": 10, "is_day_new": 8, "is_month_new": 6}
 LAST_VISIT_CELL = "lastVisitedTime"
+VISITED_SCHEMA = "user_id string, channel_id string, hour string"
 
 
 def visitor_key(user: Column, channel: Column) -> Column:
@@ -59,6 +62,28 @@ def hour_firsts(clicks: DataFrame, carry: tuple = ()) -> DataFrame:
     return clicks.groupBy("user_id", "channel_id", hour.alias("hour")).agg(first)
 
 
+def visited_hours(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
+    """``user_id, channel_id, hour`` of each hour in which the clicks' visitors came, that of their stored last visit included."""
+    hours = clicks.select("user_id", "channel_id", P.label(F.col("event_time"), P.HOUR).alias("hour")).distinct()
+    stored = last_visits.select("row_key", P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("hour"))
+    visitors = hours.select("user_id", "channel_id").distinct()
+    known = visitors.join(stored, visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("row_key"))
+    return hours.unionByName(known.select(*hours.columns))
+
+
+def drop_visited(flagged: DataFrame, visited: DataFrame) -> DataFrame:
+    """Flags of visitor-hours without those for labels that the visitor has in ``visited``.
+
+    A visitor has at most one entry there for each hour of the data's time span.
+    """
+    hours = visited.groupBy("user_id", "channel_id").agg(F.collect_set("hour").alias("_visited"))
+    def new(length):
+        seen = F.exists("_visited", lambda h: P.prefix(h, length) == P.prefix(F.col("hour"), length))
+        return (~F.coalesce(seen, F.lit(False))).cast("int")
+    flags = {flag: F.col(flag) * new(length) for flag, length in LABEL_LENGTHS.items()}
+    return flagged.join(hours, ["user_id", "channel_id"], "left").withColumns(flags).drop("_visited").where("is_hour_new = 1")
+
+
 def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:
     """Flags of visitor-hour first clicks (see :func:`first_visits`); keeps the rows whose hour flag is 1."""
     # One shuffle by the visitor's store key serves both the window (grouped by key, user and channel,
@@ -100,14 +125,17 @@ def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None)
     )
 
 
-def first_visits(clicks: DataFrame, last_visits: DataFrame | None = None, carry: tuple = ()) -> DataFrame:
+def first_visits(clicks: DataFrame, last_visits: DataFrame | None = None, carry: tuple = (),
+                 visited: DataFrame | None = None) -> DataFrame:
     """The flagged first clicks: one row per visitor-hour whose hour flag is 1.
 
     Columns: user_id, channel_id, hour, the click's position and event_time,
     the ``carry`` columns of that click, and the four flags as int.  Every
-    other click of the input has all flags 0.
+    other click of the input has all flags 0.  ``visited`` holds hours of
+    earlier clicks, whose labels are not new.
     """
-    return flag_hour_firsts(hour_firsts(clicks, carry), last_visits)
+    flagged = flag_hour_firsts(hour_firsts(clicks, carry), last_visits)
+    return flagged if visited is None else drop_visited(flagged, visited)
 
 
 def put_flags(clicks: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.functions import periods as P
 from shoplens.operators import ads as A
-from shoplens.session import use_utc
-from shoplens.sources.tables import read_store, read_topic
+from shoplens.operators import orders as O
+from shoplens.operators.journeys import campaign_revenue, credit_orders
+from shoplens.session import use_utc, work_dir
+from shoplens.sources.stores import materialize
+from shoplens.sources.tables import read_keyed, read_store, read_topic
 
 
 def _ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +47,19 @@ def ad_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ad_campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ad events, clicks and new-user events per campaign and media."""
     return A.campaign_daily(A.enrich_ads(_ads(spark, tables_dir), _known(spark, tables_dir)))
+
+
+def campaign_revenue_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
+    """Revenue per ad campaign and day, each order credited to the last ad that its buyer clicked before.
+
+    Ads and orders are decoded once into the run's folder; those with a
+    ``reason`` are set aside there.
+    """
+    use_utc(spark)
+    out = work_dir(spark, "campaign_revenue", run_id)
+    ads = A.classify_ads(read_topic(spark, tables_dir, "ad_topic")).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    ads = materialize(spark, ads.select("topic_partition", "topic_offset", "event_time", "click_user_id", "ad_campaign", "value", "reason"), f"{out}/ads")
+    orders = O.classify_orders(read_keyed(spark, tables_dir, "order_replica")).select("row_key", "user_id", "create_time", "pay_amount", "reason")
+    orders = materialize(spark, orders, f"{out}/orders").where(F.col("reason").isNull())
+    credited = credit_orders(orders.withColumn("day", P.label(F.col("create_time"), P.DAY)), ads.where(F.col("reason").isNull()))
+    return campaign_revenue(credited).select("ad_campaign", "day", "order_count", "buyers", "amount")

@@ -16,12 +16,13 @@ from shoplens.functions.text import row_key
 from shoplens.operators import clicks as C
 from shoplens.operators import counters as K
 from shoplens.operators import envelopes as E
+from shoplens.operators import journeys as J
 from shoplens.operators import keyed
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import use_utc, work_dir
 from shoplens.sources.runs import keep_positions, run_folders, unread
-from shoplens.sources.stores import materialize
+from shoplens.sources.stores import materialize, read_or_empty
 from shoplens.sources.tables import read_store, read_topic, table_path
 
 FLAG_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
@@ -159,14 +160,24 @@ def channel_report_custom(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How long visits last: per channel and period the visits with a usable end, and their milliseconds in total.
+    """How long visitors stay: per channel and period the page views, stays, their total and greatest milliseconds.
 
-    A visit counts if it has both times and does not end before it began.
+    A stay is a click with both times that does not end before it began.
     """
     dwell = P.epoch_ms(F.col("leave_time")) - P.epoch_ms(F.col("entry_time"))
-    timed = dwell >= 0
-    sums = {"timed_visits": F.when(timed, F.lit(1)).otherwise(F.lit(0)), "dwell_ms": F.when(timed, dwell).otherwise(F.lit(0))}
-    return R.one_pass_report(_clicks(spark, tables_dir), _last_visits(spark, tables_dir), measures=("pv",), sums=sums)
+    stay = dwell >= 0
+    sums = {"stays": F.when(stay, 1).otherwise(0), "dwell_ms": F.when(stay, dwell).otherwise(0)}
+    return R.one_pass_report(_clicks(spark, tables_dir), None, measures=("pv",), sums=sums, greatest={"longest_ms": F.when(stay, dwell)})
+
+
+def channel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the new visitors that a channel won on a day came back on each later day."""
+    return J.retention(_clicks(spark, tables_dir), _last_visits(spark, tables_dir))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's clicks on all channels in sessions, which end where no click follows within the gap."""
+    return J.sessions(_clicks(spark, tables_dir), gap_minutes)
 
 
 def channel_uv_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,6 +247,19 @@ def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: s
     return decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
 
 
+def _report_inputs(spark: SparkSession, clicks: DataFrame, history: DataFrame, out: str, previous: str | None) -> tuple[DataFrame, DataFrame]:
+    """Inputs of a run's reports; the hours in which its visitors came are kept for the next run.
+
+    History has only a visitor's last visit, so these hours tell whether a
+    click that comes late is the first of its hour, day or month.
+    """
+    last = V.stored_last_visits(history)
+    hours = V.visited_hours(clicks, last)
+    visited = None if previous is None else read_or_empty(spark, f"{previous}/visited_hours", V.VISITED_SCHEMA)
+    (hours if visited is None else hours.unionByName(visited)).distinct().write.mode("overwrite").parquet(f"{out}/visited_hours")
+    return R.report_inputs(clicks, last, visited)
+
+
 def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None = None,
                   after: str | int | None = None) -> DataFrame:
     """The PV/UV store after adding this run's channel report, written and read back.
@@ -246,7 +270,7 @@ def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None
     clicks = _read_new_clicks(spark, tables_dir, out, previous)
     history = read_store(spark, previous or tables_dir, "visit_history")
     stored = K.store_rows(read_store(spark, previous or tables_dir, "stored_counters"), "channel_pvuv")
-    report = R.one_pass_report(clicks, V.stored_last_visits(history), measures=("pv", "uv"))
+    report = R.visit_report(*_report_inputs(spark, clicks, history, out, previous), measures=("pv", "uv"))
     merged = merge_pv_uv(stored, report).withColumn("table_name", F.lit("channel_pvuv"))
     written = materialize(spark, merged, table_path(out, "stored_counters"))
     updated_history(history, clicks).write.mode("overwrite").parquet(table_path(out, "visit_history"))
@@ -322,7 +346,7 @@ def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
     clicks = _read_new_clicks(spark, tables_dir, out, previous)
     counters = read_store(spark, previous or tables_dir, "stored_counters")
     history = read_store(spark, previous or tables_dir, "visit_history")
-    wide, firsts = R.report_inputs(clicks, V.stored_last_visits(history))
+    wide, firsts = _report_inputs(spark, clicks, history, out, previous)
     firsts = materialize(spark, firsts, f"{out}/first_visits")
     updated = click_report(wide, firsts, counters).select(F.col("store").alias("table_name"), "row_key", "cells")
     untouched = counters.where(~F.col("table_name").isin(list(K.CLICK_STORES))).select("table_name", "row_key", "cells")

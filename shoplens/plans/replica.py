@@ -111,6 +111,16 @@ def replica_sync_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
     return cells
 
 
+def replica_row_history(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
+    """Every past version of every replicated row, with its cells and the time for which it held.
+
+    The topic is decoded once into the run's folder; messages with a ``reason`` are set aside there.
+    """
+    classified = CH.classify_changes(_changes(spark, tables_dir)).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    decoded = materialize(spark, classified, f"{work_dir(spark, 'row_history', run_id)}/decoded")
+    return CH.row_history(CH.route(decoded.where(F.col("reason").isNull())))
+
+
 def cdc_order_revenue(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """Merchant revenue from the order table replicated out of its change messages.
 

@@ -22,6 +22,8 @@ _DEPENDS = {
     "channel_browser": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
     "channel_report_custom": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
     "channel_dwell_time": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded", "cte_grains"),
+    "channel_retention": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
+    "visitor_sessions": ("cte_click_parts", "cte_clicks"),
     "channel_visits": ("cte_click_parts", "cte_clicks"),
     "click_enrich": ("cte_click_parts", "cte_clicks", "cte_stored_visits", "cte_flags_seeded"),
     "visit_history_update": ("cte_click_parts", "cte_clicks", "cte_last_visits"),
@@ -46,6 +48,8 @@ _DEPENDS = {
     "ad_rejects": ("cte_ad_parts",),
     "ad_enrich": ("cte_ad_parts",),
     "ad_campaign_daily": ("cte_ad_parts",),
+    "campaign_revenue_job": ("cte_ad_parts", "cte_order_rows_replica", "cte_orders"),
+    "replica_row_history": ("cte_change_parts",),
     "change_decode": ("cte_change_parts",),
     "change_rejects": ("cte_change_parts",),
     "change_route": ("cte_change_parts",),

@@ -59,11 +59,16 @@ def read_batches(spark: SparkSession, folder: str, schema: str, last: int | None
     return spark.read.schema(schema).parquet(f"{folder}-compacted/last={compacted[-1]}").unionByName(later)
 
 
-def compact_batches(spark: SparkSession, folder: str, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Reduce all batches of ``folder`` but the newest, which a restart may write again, to one table for readers.
-
-    May run while the stream does; ``reduce`` must give the same end result in steps as at once.
+def compact_batches(spark: SparkSession, folder: str, schema: str, reduce: Callable[[DataFrame], DataFrame],
+                    stopped: bool = False) -> None:
+    """Reduce the batches of ``folder`` to one table for readers.
+
+    May run while the stream does, and then leaves out the newest batch, which
+    a restart may be writing again; ``stopped`` says that none runs.  A batch
+    that is replayed after it was folded changes nothing, as readers take only
+    later ones.  ``reduce`` must give the same end result in steps as at once.
     """
-    done, compacted = _finished(spark, folder, "batch_id")[:-1], _finished(spark, f"{folder}-compacted", "last")
+    done, compacted = _finished(spark, folder, "batch_id"), _finished(spark, f"{folder}-compacted", "last")
+    done = done if stopped else done[:-1]
     if done and done[-1] > max(compacted, default=-1):
         write_table(reduce(read_batches(spark, folder, schema, done[-1])), f"{folder}-compacted/last={done[-1]}")

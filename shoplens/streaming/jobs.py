@@ -170,6 +170,21 @@ def start_click_reports(topic: DataFrame, last_visits: DataFrame, store: str, ch
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
+def start_visit_history(topic: DataFrame, store: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """The last visit of each visitor of a click stream, for :func:`read_last_seen`.
+
+    Each micro-batch's go to ``store/last_seen/batch_id=N`` and its rejected
+    messages to ``store/rejects/batch_id=N``.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = C.classify_clicks(batch).persist()
+        write_table(V.last_seen(classified.where(F.col("reason").isNull())), f"{store}/last_seen/batch_id={batch_id}")
+        write_table(classified.where(F.col("reason").isNotNull()).select(*C.REJECT_COLUMNS), f"{store}/rejects/batch_id={batch_id}")
+        classified.unpersist()
+
+    return _trigger(topic.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now).start()
+
+
 def _report_schema(name: str) -> str:
     measures = {"channel_visits": ("visits",), "channel_pv_uv": ("pv", "uv"), "channel_freshness": ("new_count", "old_count")}
     return ", ".join([f"{k} string" for k in REPORT_KEYS[name]] + [f"{m} bigint" for m in measures.get(name, R.VISIT_MEASURES)])
@@ -205,9 +220,9 @@ def read_totals(spark: SparkSession, store: str) -> DataFrame:
     return batch_totals(read_batches(spark, f"{store}/deltas", TOTALS_SCHEMA))
 
 
-def compact_totals(spark: SparkSession, store: str) -> None:
+def compact_totals(spark: SparkSession, store: str, stopped: bool = False) -> None:
     """Fold a running-totals store's batches; readers go on as before."""
-    compact_batches(spark, f"{store}/deltas", TOTALS_SCHEMA, batch_totals)
+    compact_batches(spark, f"{store}/deltas", TOTALS_SCHEMA, batch_totals, stopped)
 
 
 def start_ad_enrich(topic: DataFrame, history: DataFrame, out: str,
@@ -268,9 +283,9 @@ def read_replica(spark: SparkSession, replica: str) -> DataFrame:
     return CH.live_cells(CH.reduce_state(read_batches(spark, f"{replica}/state", CH.STATE_SCHEMA)))
 
 
-def compact_replica(spark: SparkSession, replica: str) -> None:
+def compact_replica(spark: SparkSession, replica: str, stopped: bool = False) -> None:
     """Fold a stream replica's batch states, positions and tombstones kept; readers go on as before."""
-    compact_batches(spark, f"{replica}/state", CH.STATE_SCHEMA, CH.reduce_state)
+    compact_batches(spark, f"{replica}/state", CH.STATE_SCHEMA, CH.reduce_state, stopped)
 
 
 def start_window_visits(topic: DataFrame, out: str, size: str = "3 seconds",

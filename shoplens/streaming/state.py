@@ -22,9 +22,6 @@ from shoplens.operators import clicks as C
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 
-#: Flag -> length of its label.
-FLAG_LABELS = {"is_new": 0, "is_hour_new": 10, "is_day_new": 8, "is_month_new": 6}
-
 
 def new_labels(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
     """``user_id, channel_id, label`` of a click stream: each label of a visitor once, but for those of their stored last visit."""
@@ -35,8 +32,8 @@ def new_labels(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
         P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_seen"),
     )
     rows = hours.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
-    labels = F.array(*[P.prefix(F.col("hour"), n) for n in FLAG_LABELS.values()])
-    seen = F.array(*[P.prefix(F.col("_seen"), n) for n in FLAG_LABELS.values()])
+    labels = F.array(*[P.prefix(F.col("hour"), n) for n in V.LABEL_LENGTHS.values()])
+    seen = F.array(*[P.prefix(F.col("_seen"), n) for n in V.LABEL_LENGTHS.values()])
     unseen = F.when(F.col("_seen").isNull(), labels).otherwise(F.array_except(labels, seen))
     return rows.select("user_id", "channel_id", F.explode(unseen).alias("label")).dropDuplicates(["user_id", "channel_id", "label"])
 
@@ -55,6 +52,6 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     # A visitor has at most one label for each hour, day and month that the micro-batch spans.
     new = batch.where(F.col("label").isNotNull()).groupBy("user_id", "channel_id").agg(F.collect_set("label").alias("_new"))
     firsts = V.first_visits(clicks, None, carry=R.REPORT_DIMENSIONS).join(new, ["user_id", "channel_id"])
-    flags = {flag: (F.col(flag) * F.array_contains("_new", P.prefix(F.col("hour"), n)).cast("int")) for flag, n in FLAG_LABELS.items()}
+    flags = {flag: (F.col(flag) * F.array_contains("_new", P.prefix(F.col("hour"), n)).cast("int")) for flag, n in V.LABEL_LENGTHS.items()}
     firsts = firsts.withColumns(flags).where(F.col("is_hour_new") == 1).drop("_new")
     return clicks, firsts, rows.where(F.col("reason").isNotNull()).select(*C.REJECT_COLUMNS)

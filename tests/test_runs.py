@@ -56,6 +56,18 @@ def test_click_runs_add_up(spark, growing_clicks, job, folder):
         run(spark, root, f"{name}-3", after=f"{name}-3")
 
 
+def test_late_clicks_of_a_later_run_count_once(spark):
+    root, name = tempfile.mkdtemp(prefix="run-"), uuid.uuid4().hex
+    for run, times in enumerate((["2024-01-10 10:00:00", "2024-03-02 10:00:00"], ["2024-01-10 10:30:00", "2024-01-10 11:00:00", "2024-03-05 10:00:00"])):
+        rows = [(run, i, None, envelope(click_message(5, 3), ms(t))) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(f"{root}/click_topic.parquet")
+        stores = clickstream.click_report_job(spark, root, f"{name}-{run}", after=f"{name}-{run - 1}" if run else None)
+    visitors = {r.row_key: (r.pv, r.uv) for r in stores.where("store = 'channel_pvuv'").collect()}
+    assert visitors == {
+        "3:2024011010": (2, 1), "3:2024011011": (1, 1), "3:20240110": (3, 1), "3:202401": (3, 1),
+        "3:2024030210": (1, 1), "3:2024030510": (1, 1), "3:20240302": (1, 1), "3:20240305": (1, 1), "3:202403": (2, 1)}
+
+
 def test_replica_runs_add_up(spark, sf0001):
     root, name = tempfile.mkdtemp(prefix="run-"), uuid.uuid4().hex
     topic = spark.read.parquet(f"{sf0001}/change_topic.parquet")
