@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``key`` holds whole numbers.  A component is all that links reach; its id is
     its smallest key, and ``kept`` marks that row.  Texts that are null or
     without words have no shingles and stand alone.  Repeated rows give
-    repeated results.
+    repeated results.  A row without a key is kept if no row with a key has
+    the same shingles.  Keys are taken to be unique but for repeated rows.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -209,10 +210,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     named = kept(classes.join(found, "id", "left").select("n", "sum1", "sum2", F.coalesce("component", "id").alias("component_id")), "named")
     result = sketched.select("id", "n", "sum1", "sum2").join(named, ["n", "sum1", "sum2"], "left")
     component = F.coalesce("component_id", "id")
-    return result.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    return result.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but for near copies: of each component the row with the smallest ``doc_id`` stays."""
+    """The rows of ``docs`` but for near copies: of each component the row with the smallest ``doc_id`` stays, and rows without one."""
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

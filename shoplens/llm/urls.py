@@ -36,10 +36,11 @@ def build_trie(rules: tuple[tuple[str, str, str], ...]) -> dict:
         for label in reversed(host.lower().split(".")):
             node = node.setdefault(label, {})
         *whole, rest = path.split("/")
-        node = node.setdefault(_PATHS, {"next": {}, "starts": {}})
+        node = node.setdefault(_PATHS, {"next": {}, "starts": {}, "longest": 0})
         for segment in whole:
-            node = node["next"].setdefault(segment, {"next": {}, "starts": {}})
+            node = node["next"].setdefault(segment, {"next": {}, "starts": {}, "longest": 0})
         node["starts"][rest] = (host + path, verdict)
+        node["longest"] = max(node["longest"], len(rest))
     return trie
 
 
@@ -57,10 +58,10 @@ def _path_rule(node: dict, path: str) -> tuple[str, str] | None:
     best = None
     segments = path.split("/")
     for at, segment in enumerate(segments):
-        if node["starts"]:
-            fits = [start for start in node["starts"] if segment.startswith(start)]
-            if fits:
-                best = node["starts"][max(fits, key=len)]
+        starts = node["starts"]
+        if starts:
+            lengths = range(min(len(segment), node["longest"]), -1, -1)
+            best = next((starts[segment[:n]] for n in lengths if segment[:n] in starts), best)
         node = node["next"].get(segment) if at < len(segments) - 1 else None
         if node is None:
             break

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.workers import prepare_workers
@@ -48,14 +48,14 @@ def url_key(url: str | None) -> str:
     return key if len(key.encode()) <= MAX_KEY else key[: MAX_KEY // 8] + "#" + hashlib.sha256(key.encode()).hexdigest()
 
 
-def record(page: int, url: str | None, payload: bytes, original: int | None) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
     """A WARC record: a response with its payload, or a revisit of page ``original`` without it."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     body = http + payload if original is None else http
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if original is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page}>",
+        f"WARC-Record-ID: <urn:page:{'' if page is None else page}>",
         f"WARC-Date: {CAPTURED}",
         "WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or ""),
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(payload).hexdigest()}",
@@ -74,7 +74,7 @@ def parse_record(data: bytes) -> dict:
     http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
     return {
-        "page_id": int(fields["WARC-Record-ID"][10:-1]),
+        "page_id": int(page) if (page := fields["WARC-Record-ID"][10:-1]) else None,
         "url": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
         "refers_to": int(fields["WARC-Refers-To"][10:-1]) if revisit else None,
@@ -84,20 +84,27 @@ def parse_record(data: bytes) -> dict:
     }
 
 
+def _shared_digest() -> Column:
+    """Digest of a page's payload; null if that is too short to be shared."""
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    return F.when(F.octet_length(payload) >= LEAST_SHARED, F.sha2(payload, 256))
+
+
 def shared_payloads(pages: DataFrame, folder: str) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the pages whose payload an earlier page has."""
+    """``page_id``, ``digest`` and ``refers_to`` of the pages whose payload an earlier page has."""
     spark = pages.sparkSession
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages.where(F.octet_length(payload) >= LEAST_SHARED).select("page_id", F.sha2(payload, 256).alias("digest")).write.mode("overwrite").parquet(f"{folder}/digests")
+    pages.select("page_id", _shared_digest().alias("digest")).where("digest IS NOT NULL").write.mode("overwrite").parquet(f"{folder}/digests")
     digests = spark.read.parquet(f"{folder}/digests")
     digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last").select("digest", "refers_to").write.mode("overwrite").parquet(f"{folder}/shared")
-    return digests.join(spark.read.parquet(f"{folder}/shared"), "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(spark.read.parquet(f"{folder}/shared"), "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes ``page_id``, ``url`` and ``html`` as WARC files in ``folder`` and returns their captures.
 
-    ``page_id`` holds whole numbers.  Null pages have an empty payload.  A task
+    ``page_id`` holds whole numbers.  Null pages have an empty payload.  Rows
+    without a ``page_id`` are stored in full, and rows that share one are
+    captures of their own.  A task
     that is run again writes a file of its own; captures name only the files of
     the attempts that counted.  Other columns are not read.
     """
@@ -117,11 +124,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 rows.append((url_key(url.as_py()), page.as_py(), name, offset, len(member)))
                 offset += len(member)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["key", "page_id", "archive", "offset", "length"])
+                kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["key", "page_id", "archive", "offset", "length"])
         if out:
             out.close()
 
-    dealt = pages.join(shared_payloads(pages, folder), "page_id", "left")
+    dealt = pages.withColumn("digest", _shared_digest()).join(shared_payloads(pages, folder), ["page_id", "digest"], "left").select(*pages.columns, "refers_to")
     dealt.mapInArrow(written, "key string, page_id long, archive string, offset long, length long").write.mode("overwrite").parquet(f"{folder}/captures")
     return spark.read.parquet(f"{folder}/captures")
 

@@ -23,3 +23,9 @@ def test_longest_rule_decides(spark):
     rows = urls.judge_urls(pages).collect()
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {i: expected(u) for i, u in enumerate(values)}
     assert urls.judge_urls(pages.limit(0)).collect() == []
+
+
+def test_longest_start_of_a_segment():
+    trie = urls.build_trie((("allow", "a.org", "/x"), ("block", "a.org", "/xyz"), ("allow", "a.org", "/xyz/q"), ("block", "a.org", "/")))
+    found = {p: urls.find_rule(trie, "www.a.org", p) for p in ("/xy", "/xyz", "/xyzz" * 1000, "/xyz/r", "/xyz/qr", "/w", "")}
+    assert [r and r[0] for r in found.values()] == ["a.org/x", "a.org/xyz", "a.org/xyz", "a.org/xyz", "a.org/xyz/q", "a.org/", None]

@@ -30,6 +30,15 @@ def test_round_trip(spark, rng, monkeypatch):
     assert {r.page_id for r in warc.read_captures(spark, folder, one).collect()} == {i for i, u, *_ in rows if u == "http://a.org/x"}
 
 
+def test_missing_and_repeated_page_ids(spark):
+    pages = spark.createDataFrame([(1, "x" * 200), (2, "x" * 200), (2, "y" * 200), (2, "y" * 200), (None, "x" * 200), (None, None)], "page_id long, html string")
+    pages = pages.selectExpr("page_id", "'http://a.org/' AS url", "html", "1 AS digest", "2 AS refers_to")
+    folder = work_dir(spark, "odd-archive-test")
+    warc.build_index(warc.write_archives(pages, folder), folder)
+    found = sorted(((r.page_id, r.refers_to, (r.payload or b"")[:1]) for r in warc.read_captures(spark, folder, pages.select("url")).collect()), key=repr)
+    assert found == sorted([(1, None, b"x"), (2, 1, b""), (2, None, b"y"), (2, None, b"y"), (None, None, b"x"), (None, None, b"")], key=repr)
+
+
 def test_members_are_records():
     data = warc.record(5, "http://a.org/", b"x" * 200, None)
     assert warc.parse_record(gzip.decompress(gzip.compress(data)))["payload"] == b"x" * 200
