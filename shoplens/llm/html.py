@@ -50,6 +50,14 @@ LABELLED = (
     (("<div><a>Home</a> <a>About</a> <a>Contact</a></div>", 0), ("<h1>A short history of the old mill by the river</h1>", 1), ("<p>The mill was built of stone by two brothers who had come from the coast with their families.</p>", 1), ("<p>It ground corn for the town for nearly a hundred years until the great flood carried off its wheel.</p>", 1), ("<div><a>Next page</a></div>", 0), ("<div>Imprint</div>", 0)),
     (("<ul><li><a>Sport</a></li><li><a>Weather</a></li></ul>", 0), ("<p>The team trained on the small pitch behind the school because the large one was still under water.</p>", 1), ("<p>Nobody minded much, and in the evening they all had soup together in the hall next to the church.</p>", 1), ("<form>Your name and your address please, so that we can write to you every week</form>", 0)),
     (("<div class='cookie-notice'>We use cookies to make this site work well for every reader who comes here.</div>", 0), ("<main><h1>Soup</h1>", 1), ("<ul><li>Two onions</li>", 1), ("<li><a>Stock</a></li></ul>", 1), ("<p>Cook it slowly.</p></main>", 1), ("<div id='sidebar'><p>Ten more soups that keep you warm in winter, chosen by our readers last year.</p></div>", 0)),
+    (("<nav><a>Home</a> <a>Gardens</a></nav>", 0), ("<article><h1>Beans in spring</h1>", 1), ("<p>Plant the beans in rows once the last frost has gone, and water them each evening.</p>", 1), ("<p>Then wait.</p></article>", 1)),
+    (("<article><p>The library stays shut on Monday while the new shelves are put up.</p></article>", 1),),
+    (("<div><a>Home</a> <a>Town</a></div>", 0), ("<article><p>Closed.</p></article>", 1)),
+    (("<div><a>Home</a> <a>Town</a></div>", 0), ("<p>Closed today.</p>", 1)),
+    (("<h1>Snow</h1>", 1), ("<p>Drivers must take the long way round by the lake for at least another week.</p>", 1), ("<article><p>The road over the pass is closed until the ploughs have come through.</p></article>", 1), ("<div>Copyright by the owners of this paper</div>", 0)),
+    (("<h1>Snow on the pass</h1>", 1), ("<article><p>Closed.</p></article>", 1), ("<div>Imprint</div>", 0)),
+    (("<div><a>Boats</a> <a>Trains</a></div>", 0), ("<h1>Ferries</h1>", 1), ("<h2>Today</h2>", 1), ("<p>The ferry crosses the bay twice a day and carries the post, the milk and a few passengers.</p>", 1), ("<p>In winter it stays in port.</p>", 1)),
+    (("<p>The lamp in the tower was lit again last night after eleven years of darkness.</p>", 1),),
 )
 
 
@@ -113,11 +121,12 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
 
 
 def features(blocks: list[tuple[str, int, int, int, int]]) -> np.ndarray:
-    """In an article, in another part, then words and link density of each block and of the ones before and after."""
+    """In an article, in another part, beside the page's article, then words and link density of each block and of the ones before and after."""
     own = np.array([b[1:] for b in blocks], float).reshape(-1, 4)
     shape = np.stack([own[:, 0], own[:, 1] / np.maximum(own[:, 0], 1)], axis=1)
     around = np.pad(shape, ((1, 1), (0, 0)))
-    return np.concatenate([own[:, 2:], shape, around[:-2], around[2:]], axis=1)
+    beside = (own[:, 2:3] == 0) & own[:, 2].any()
+    return np.concatenate([own[:, 2:], beside, shape, around[:-2], around[2:]], axis=1)
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> tuple | float:

@@ -22,6 +22,18 @@ def test_page_without_structure():
     assert html.main_text(source, html.train()) == f"{words}\n{words} again"
 
 
+def test_page_that_ends_with_its_text():
+    tree = html.train()
+    words = "the last words of this page tell how the long story came to its end"
+    for text in (words, "Short text."):
+        for menu in ("", "<nav><a>Home</a></nav>", "<div><a>Home</a> <a>News</a></div>"):
+            assert html.main_text(f"<html><body>{menu}<article><p>{text}</p></article></body></html>", tree) == text
+            assert html.main_text(f"<body>{menu}<p>{text}</p></body>", tree) == text
+    assert html.main_text(f"<nav><a>Home</a></nav><article><h1>Title</h1><p>{words}</p><p>The end.</p></article>", tree) == f"Title\n{words}\nThe end."
+    assert html.main_text(f"<h1>The title</h1><article><p>{words}</p></article><div>All rights reserved by us</div>", tree) == f"The title\n{words}"
+    assert html.main_text(f"<h1>Title</h1><p>Short.</p><p>{words}</p>", tree) == f"Title\nShort.\n{words}"
+
+
 def test_training_pages_are_learned():
     tree = html.train()
     for page in html.LABELLED:
