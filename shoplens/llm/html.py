@@ -2,13 +2,15 @@
 
 A page is cut into blocks of text at block-level tags.  Each block has its
 number of words, its link density, and what surrounds it (an article, or a
-part such as a menu or an advert, told by tag, class, id or role).  The tree is
+part such as a menu or an advert, told by tag, class, id or role).  A form or
+named part that encloses the main text is no such part.  The tree is
 trained on the small labelled table below, of pages made up for it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import numpy as np
@@ -42,6 +44,11 @@ ASIDE_NAMES = frozenset(
     "disclaimer discussion disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion "
     "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar topbar widget".split()
 )
+#: What follows these in a name is only something that the part has or lacks, as in ``has-sidebar``.
+HAVING = frozenset("has have with no without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: With so many words of running text before it, a longer part is no wrapper of the main text but something added to it, such as comments.
+TEXT_BEFORE = 20
 
 #: Pages made up for training: fragments in page order, with 1 for main text.
 LABELLED = (
@@ -61,18 +68,63 @@ LABELLED = (
 )
 
 
+def names_in(attributes: str) -> set[str]:
+    """The words in a tag's class, id and role that say what it is."""
+    names = set()
+    for found in NAMES.findall(attributes):
+        for name in " ".join(found).split():
+            for part in NAME_PART.findall(name):
+                if part.lower() in HAVING:
+                    break
+                names.add(part.lower())
+    return names
+
+
+def wrappers(parts: list[tuple[int, bool, int]], blocks: list[tuple[str, int, int, int, int]], headings: set[int]) -> set[int]:
+    """The page (0) and the parts around its main text, from the outside in.
+
+    A part has the one around it, whether it may be a wrapper, and the number
+    of blocks before it.  It is one if it holds most of the unlinked words of
+    the page or wrapper around it, which has no running text of its own in an
+    article or before the part.
+    """
+    total, running = [0] * len(parts), defaultdict(list)
+    for i, (_, words, linked, article, part) in enumerate(blocks):
+        total[part] += words - linked
+        if i not in headings and words > linked:
+            running[part].append((i, words - linked, article))
+    largest: dict[int, int] = {}
+    for part in range(len(parts) - 1, 0, -1):
+        around, may_wrap, _ = parts[part]
+        if may_wrap:
+            total[around] += total[part]
+            if total[part] >= total[largest.get(around, part)]:
+                largest[around] = part
+    found, part = {0}, 0
+    while (inner := largest.get(part)) and 2 * total[inner] > total[part]:
+        if any(article for _, _, article in running[part]) or sum(n for i, n, _ in running[part] if i < parts[inner][2]) >= TEXT_BEFORE:
+            break
+        found.add(inner)
+        part = inner
+    return found
+
+
 def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
     """Text, words, words in links, whether in an article and whether in another part, of each block in page order."""
     out: list[tuple[str, int, int, int, int]] = []
-    open_: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, in an article, in another part
+    open_: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, in an article, number of the innermost other part
+    others: list[tuple[int, bool, int]] = [(0, True, 0)]
+    headings: set[int] = set()
     parts: list[str] = []
     linked: list[str] = []
-    in_link, brief = False, 0
+    in_link, brief, heading = False, 0, False
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            out.append((text, text.count(" ") + 1, min(len(unescape("".join(linked)).split()), text.count(" ") + 1), open_[-1][1], open_[-1][2] | brief))
+            if heading:
+                headings.add(len(out))
+            out.append((text, text.count(" ") + 1, min(len(unescape("".join(linked)).split()), text.count(" ") + 1), open_[-1][1], brief or open_[-1][2]))
         parts.clear()
         linked.clear()
 
@@ -97,27 +149,32 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
             add(" ")
         elif tag in BLOCK_TAGS:
             end_block()
-            brief = 0
+            brief, heading = 0, tag in HEADINGS and not mark["close"]
             if mark["close"]:
                 depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
                 if depth:
                     del open_[depth:]
                 continue
-            _, article, other = open_[-1]
+            _, article, part = open_[-1]
+            other = tag in ASIDE_TAGS or tag == "header" and not article
+            may_wrap = tag == "form" or not other
             if tag in ARTICLE_TAGS:
                 article = 1
-            elif tag in ASIDE_TAGS or tag == "header" and not article:
-                other = 1
-            elif tag not in ("html", "body") and mark["rest"]:
-                names = {part.lower() for found in NAMES.findall(mark["rest"]) for part in NAME_PART.findall(" ".join(found))}
-                other |= not names.isdisjoint(ASIDE_NAMES) or "header" in names and not article
+            elif tag not in ("html", "body") and mark["rest"] and may_wrap:
+                names = names_in(mark["rest"])
+                other = other or not names.isdisjoint(ASIDE_NAMES) or "header" in names and not article
+                may_wrap = not names - {"form"} or not names <= ASIDE_NAMES
+            if other:
+                others.append((part, may_wrap and tag in CONTAINERS, len(out)))
+                part = len(others) - 1
             if tag in CONTAINERS:
-                open_.append((tag, article, int(other)))
+                open_.append((tag, article, part))
             else:
-                brief = int(other)
+                brief = part
     add(html[at:])
     end_block()
-    return out
+    around = wrappers(others, out, headings)
+    return [(*block[:4], int(block[4] not in around)) for block in out]
 
 
 def features(blocks: list[tuple[str, int, int, int, int]]) -> np.ndarray:

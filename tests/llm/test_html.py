@@ -34,6 +34,18 @@ def test_page_that_ends_with_its_text():
     assert html.main_text(f"<h1>Title</h1><p>Short.</p><p>{words}</p>", tree) == f"Title\nShort.\n{words}"
 
 
+def test_wrappers_around_the_main_text():
+    tree = html.train()
+    words = "a plain page of some words that tell a long story about nothing much at all in the end"
+    comments = f"<div class='comment-list'><p>{words}</p><p>{words}</p><p>{words}</p></div>"
+    for start, end in (("<form id='form1'>", "</form>"), ("<div class='content has-sidebar'>", "</div>"), ("<div class='page sidebar-right'>", "</div>"), ("<form><div id='nav-page'>", "</div></form>")):
+        for article in (f"<article><h1>Title</h1><p>{words}</p><p>Ok.</p></article>", f"<h1>Title</h1><p>{words}</p><p>Ok.</p>"):
+            source = f"<body>{start}<nav><a>Home</a></nav>{article}{comments}<aside>Popular now</aside>{end}<footer>By us</footer></body>"
+            assert html.main_text(source, tree) == f"Title\n{words}\nOk.", source
+    assert html.main_text(f"<article><p>Short.</p></article>{comments}", tree) == "Short."
+    assert html.main_text(f"<div class='cookie-notice'><p>{words}</p></div>", tree) == ""
+
+
 def test_training_pages_are_learned():
     tree = html.train()
     for page in html.LABELLED:
