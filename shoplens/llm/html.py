@@ -22,7 +22,8 @@ from shoplens.llm.workers import prepare_workers
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|select|iframe|object|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?:svg|math)(?=[\s/])(?:[^<>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(?P<raw>script|style|title|noscript|template|textarea|select|iframe|object|svg|math)(?![\w:-])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*|[^>]*)>"""
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,

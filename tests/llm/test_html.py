@@ -46,6 +46,13 @@ def test_wrappers_around_the_main_text():
     assert html.main_text(f"<div class='cookie-notice'><p>{words}</p></div>", tree) == ""
 
 
+def test_self_closed_icons():
+    tree = html.train()
+    for icon in ("<svg/>", "<svg class='icon' title=\"a > b\" />", "<math />", "<svg-icon name='x'></svg-icon>", "<svg><path d='M0'/><text>no</text></svg>"):
+        source = f"<article><p>The first part.</p><p>{icon}The second part.</p><p>The third part.</p></article><footer><svg></svg>By us</footer>"
+        assert html.main_text(source, tree) == "The first part.\nThe second part.\nThe third part.", icon
+
+
 def test_training_pages_are_learned():
     tree = html.train()
     for page in html.LABELLED:
