@@ -7,7 +7,8 @@ smallest hashes of its set.
 2. The sketch's ``LISTED`` smallest values go into inverted lists.  Within a
    list, documents are ordered by a second value drawn from the sketch, and
    neighbours that agree on it become candidates: a list of any length gives
-   at most one pair for each entry.
+   at most one pair for each entry.  Small sets have few values to list, so
+   each is listed with several second values.
 3. The sketch of the union estimates each pair's similarity; unlikely pairs go.
 4. Candidates that hang together form a neighbourhood.  In it, the full sets
    of all members are compared, and documents at or above the threshold are
@@ -35,6 +36,8 @@ SHINGLE = 5
 #: Linked from 75 of 100 on: size of the intersection against that of the union.
 PERCENT = 75
 SKETCH, LISTED = 64, 16
+#: Second values drawn for each listed value, and for those of sets that have fewer than ``LISTED``.
+DRAWS, SMALL_DRAWS = 1, 4
 #: Pairs estimated below this are no candidates; at a similarity of 0.75 the estimate's deviation is 0.054.
 LEAST_ESTIMATE = 0.5
 #: Documents in a block of a large neighbourhood.
@@ -88,15 +91,25 @@ def _matrix(sketches: pa.Array) -> np.ndarray:
     return out
 
 
+def _drawn(sketch: np.ndarray, value: np.ndarray, draw: int) -> np.ndarray:
+    """A value drawn from each sketch without its listed one; similar sketches mostly give the same."""
+    others = mixed(sketch ^ ((value + np.uint64(draw)) * _STEP)[:, None])
+    others[(sketch == _NONE) | (sketch == value[:, None])] = _NONE
+    return others.min(axis=1)
+
+
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sketch, ids = _matrix(batch.column(1)), np.asarray(batch.column(0))
-        for k in range(LISTED):
-            value = sketch[:, k]
-            others = mixed(sketch ^ (value * _STEP)[:, None])
-            others[(sketch == _NONE) | (sketch == value[:, None])] = _NONE
-            real = value != _NONE
-            yield pa.RecordBatch.from_arrays([pa.array(x[real].view(np.int64)) for x in (value, others.min(axis=1), ids)], ["value", "second", "id"])
+        small = sketch[:, LISTED - 1] == _NONE
+        for draw in range(SMALL_DRAWS):
+            if draw == DRAWS:
+                sketch, ids = sketch[small], ids[small]
+            for k in range(LISTED):
+                real = sketch[:, k] != _NONE
+                value = sketch[real, k]
+                second = _drawn(sketch[real], value, draw)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (value, second, ids[real])], ["value", "second", "id"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
