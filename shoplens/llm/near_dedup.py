@@ -7,8 +7,10 @@ smallest hashes of its set.
 2. The sketch's ``LISTED`` smallest values go into inverted lists.  Within a
    list, documents are ordered by a second value drawn from the sketch, and
    neighbours that agree on it become candidates: a list of any length gives
-   at most one pair for each entry.  Small sets have few values to list, so
-   each is listed with several second values.
+   at most one pair for each entry.  Where many documents hold one passage,
+   many agree; three further values order them, so that near copies stand side
+   by side.  Each value is listed with two such orders, and with four in small
+   sets, which have few values to list.
 3. The sketch of the union estimates each pair's similarity; unlikely pairs go.
 4. Candidates that hang together form a neighbourhood.  In it, the full sets
    of all members are compared, and documents at or above the threshold are
@@ -37,7 +39,7 @@ SHINGLE = 5
 PERCENT = 75
 SKETCH, LISTED = 64, 16
 #: Second values drawn for each listed value, and for those of sets that have fewer than ``LISTED``.
-DRAWS, SMALL_DRAWS = 1, 4
+DRAWS, SMALL_DRAWS = 2, 4
 #: Pairs estimated below this are no candidates; at a similarity of 0.75 the estimate's deviation is 0.054.
 LEAST_ESTIMATE = 0.5
 #: Documents in a block of a large neighbourhood.
@@ -108,17 +110,20 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(LISTED):
                 real = sketch[:, k] != _NONE
                 value = sketch[real, k]
-                second = _drawn(sketch[real], value, draw)
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (value, second, ids[real])], ["value", "second", "id"])
+                second, *further = (_drawn(sketch[real], value, draw + SMALL_DRAWS * n) for n in range(4))
+                place = np.zeros(len(value), np.uint64)
+                for drawn in further:
+                    place = place << np.uint64(21) | mixed(drawn) >> np.uint64(43)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (value, second, place, ids[real])], ["value", "second", "place", "id"])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last = np.zeros((3, 0), np.int64)
+    last = np.zeros((4, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([last, np.array([np.asarray(c) for c in batch.columns])], axis=1)
         same = (rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] == rows[1, :-1])
         last = rows[:, -1:]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[2, :-1][same]), pa.array(rows[2, 1:][same])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows[3, :-1][same]), pa.array(rows[3, 1:][same])], ["a", "b"])
 
 
 def estimate(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -204,8 +209,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = kept(sketched.where("n > 0").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("id")), "classes")
     single = kept(sketched.select("id", "sketch").join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"]), "distinct")
 
-    listed = kept(single.mapInArrow(_list, "value long, second long, id long"), "lists")
-    near = listed.repartitionByRange("value", "second", "id").sortWithinPartitions("value", "second", "id").mapInArrow(_neighbours, "a long, b long")
+    listed = kept(single.mapInArrow(_list, "value long, second long, place long, id long"), "lists")
+    order = ["value", "second", "place", "id"]
+    near = listed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long")
     pairs = near.where("a != b").distinct()
     left, right = (single.select(F.col("id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
     likely = pairs.join(left, "a").join(right, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(_likely, "a long, b long")
