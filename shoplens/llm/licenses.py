@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +45,8 @@ TEMPLATES = (
 
 #: Rarest words of each template that are indexed, and the share of its words that must be in place.
 RARE_WORDS, LEAST_SCORE = 6, 0.6
+#: Words that may be added to a notice or missing from it before the rest counts as out of place.
+SHIFT = 3
 
 
 def words_of(text: str) -> list[bytes]:
@@ -91,13 +94,18 @@ class Index:
                 starts += here
         votes = Counter((number, p - place) for word in found if word in self.postings for number, place in self.postings[word] for p in at[word])
         labels, best = set(base), 1.0 if base else 0.0
-        for (number, start), n in votes.items():
+        for number, start in votes:
             label, template, keys = self.templates[number]
-            if 2 * n > self.indexed[number]:
-                inside = words[max(0, start) : start + len(template)]
+            if 2 * sum(votes.get((number, start + d), 0) for d in range(-SHIFT, SHIFT + 1)) > self.indexed[number]:
+                around = words[max(0, start - SHIFT) : max(0, start + len(template) + SHIFT)]
+                joined = b" %b " % b" ".join(around)
+                if not all(b" %b " % b" ".join(k) in joined for k in keys):
+                    continue
+                inside = words[max(0, start) : max(0, start + len(template))]
                 score = sum(a == b for a, b in zip(inside, template[max(0, -start) :], strict=False)) / len(template)
-                joined = b" %b " % b" ".join(words[max(0, start - 2) : start + len(template) + 2])
-                if score >= LEAST_SCORE and all(b" %b " % b" ".join(k) in joined for k in keys):
+                if score < LEAST_SCORE:
+                    score = sum(m.size for m in SequenceMatcher(None, template, around, autojunk=False).get_matching_blocks()) / len(template)
+                if score >= LEAST_SCORE:
                     labels.add(label)
                     best = max(best, score)
         return len(starts), min(starts, default=None), max(starts, default=None), sorted(base), sorted(labels), best

@@ -30,3 +30,13 @@ def test_phrases_and_notices(spark, rng):
         assert label in rows[i].labels.split(",")
     assert rows[len(texts) - 1].labels == ""
     assert licenses.scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_notice_with_a_word_more_or_less():
+    index = licenses.Index({}, 0)
+    for label, text, _ in licenses.TEMPLATES:
+        words = licenses.words_of(text)
+        if label == "mit" and len(words) > 40:
+            for at in range(20, 30):
+                for changed in (words[:at] + [b"also"] + words[at:], words[:at] + words[at + 1 :]):
+                    assert label in index.scan([b"x"] * 9 + changed + [b"y"] * 9)[4] or b"without restriction" not in b" ".join(changed), at
