@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, shards, urls, warc
+from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, shards, urls, warc, whitening
 from shoplens.session import work_dir
 
 SHARDS = 40
+COMPONENTS = 8
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -84,3 +85,35 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in shards of near equal bytes."""
     placed = shards.assign_shards(_table(spark, tables, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's first white components, a row for each, with what they explain and how white they are.
+
+    The entries are first made whole numbers, ``floor(1024 * entry) + 100000``,
+    so that ``deviation``, the summed squares of ``n * x - sums``, is exact; it
+    is null if it exceeds a long.
+    """
+    x = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000)))
+    vectors = _table(spark, tables, "embeddings").select("vec_id", x.alias("x"))
+    folder = work_dir(spark, "whitening")
+    vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    model = whitening.fit_whitening(vectors, "x")
+    model.apply(vectors, "x", COMPONENTS).write.mode("overwrite").parquet(f"{folder}/whitened")
+    white = spark.read.parquet(f"{folder}/whitened")
+
+    known = range(min(COMPONENTS, len(model.variances)))
+    pairs = [(i, j) for i in known for j in range(i + 1)]
+    shared = [F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) - int(i == j) for i, j in pairs]
+    errors = white.agg(*[error.alias(f"c{k}") for k, error in enumerate(shared)]).first() if pairs else ()
+    error = max((abs(e) for e in errors if e is not None), default=None)
+
+    sums = F.array(*[F.lit(round(s)).cast("long") for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    total = model.variances.sum()
+    explained = F.array(*[F.lit(float(v / total) if total else None).cast("double") for v in model.variances[:COMPONENTS]]).cast("array<double>")
+    rows = white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("place")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
