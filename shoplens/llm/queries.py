@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, shards, urls, warc, whitening
+from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, search, shards, urls, warc, whitening
 from shoplens.session import work_dir
 
 SHARDS = 40
@@ -117,3 +117,8 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     rows = white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
                        F.get(explained, F.col("place")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
+
+
+def ranked_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that fit each benchmark item best, by the words they share."""
+    return search.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
