@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, search, shards, urls, warc, whitening
+from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, search, shards, token_files, urls, warc, whitening
 from shoplens.session import work_dir
 
 SHARDS = 40
@@ -122,3 +122,12 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def ranked_search(spark: SparkSession, tables: str) -> DataFrame:
     """The documents that fit each benchmark item best, by the words they share."""
     return search.rank_documents(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all documents as token files, then reads each document's ids back from them."""
+    folder = work_dir(spark, "token-files")
+    docs = _table(spark, tables, "documents")
+    token_files.write_token_files(docs, folder)
+    read = token_files.read_token_files(spark, folder, docs.schema["doc_id"].dataType.simpleString())
+    return read.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
