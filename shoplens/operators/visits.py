@@ -37,7 +37,7 @@ FLAGS = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
 #: Flag -> length of the label that it marks; the empty label stands for the first click ever.
 LABEL_LENGTHS = {"is_new": 0, "is_hour_new": 10, "is_day_new": 8, "is_month_new": 6}
 LAST_VISIT_CELL = "lastVisitedTime"
-VISITED_SCHEMA = "user_id string, channel_id string, hour string"
+VISITED_SCHEMA = "user_id string, channel_id string, days map<int,int>, month string"
 
 
 def visitor_key(user: Column, channel: Column) -> Column:
@@ -62,26 +62,46 @@ def hour_firsts(clicks: DataFrame, carry: tuple = ()) -> DataFrame:
     return clicks.groupBy("user_id", "channel_id", hour.alias("hour")).agg(first)
 
 
-def visited_hours(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
-    """``user_id, channel_id, hour`` of each hour in which the clicks' visitors came, that of their stored last visit included."""
-    hours = clicks.select("user_id", "channel_id", P.label(F.col("event_time"), P.HOUR).alias("hour")).distinct()
-    stored = last_visits.select("row_key", P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("hour"))
-    visitors = hours.select("user_id", "channel_id").distinct()
-    known = visitors.join(stored, visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("row_key"))
-    return hours.unionByName(known.select(*hours.columns))
+def visitors_of_key(key: Column) -> Column:
+    """All visitors (``user_id``, ``channel_id``) that have this row key: one for each ':' in it."""
+    parts = F.split(key, ":")
+    return F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.struct(
+        F.array_join(F.slice(parts, F.lit(1), n), ":").alias("user_id"),
+        F.array_join(F.slice(parts, n + 1, F.size(parts)), ":").alias("channel_id")))
 
 
-def drop_visited(flagged: DataFrame, visited: DataFrame) -> DataFrame:
-    """Flags of visitor-hours without those for labels that the visitor has in ``visited``.
+def stored_visit_hours(last_visits: DataFrame) -> DataFrame:
+    """``user_id, channel_id, hour`` of stored last visits."""
+    keyed = last_visits.where(F.col("row_key").contains(":"))
+    return keyed.select(F.inline(visitors_of_key(F.col("row_key"))), P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("hour"))
+
 
-    A visitor has at most one entry there for each hour of the data's time span.
+def visited_days(hours: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One row per visitor and month (see ``VISITED_SCHEMA``): its days with a bit for each hour in which the visitor came.
+
+    ``hours`` has ``user_id, channel_id, hour``; ``earlier`` is a table of this kind that is added.
     """
-    hours = visited.groupBy("user_id", "channel_id").agg(F.collect_set("hour").alias("_visited"))
-    def new(length):
-        seen = F.exists("_visited", lambda h: P.prefix(h, length) == P.prefix(F.col("hour"), length))
-        return (~F.coalesce(seen, F.lit(False))).cast("int")
-    flags = {flag: F.col(flag) * new(length) for flag, length in LABEL_LENGTHS.items()}
-    return flagged.join(hours, ["user_id", "channel_id"], "left").withColumns(flags).drop("_visited").where("is_hour_new = 1")
+    month, day = P.prefix(F.col("hour"), 6), F.substring("hour", 7, 2).cast("int")
+    rows = hours.select("user_id", "channel_id", month.alias("month"), day.alias("day"), _hour_bit().alias("hours"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select("user_id", "channel_id", "month", F.explode("days").alias("day", "hours")))
+    days = rows.groupBy("user_id", "channel_id", "month", "day").agg(F.bit_or("hours").alias("hours"))
+    entries = F.collect_list(F.struct("day", "hours"))
+    return days.groupBy("user_id", "channel_id", "month").agg(F.map_from_entries(entries).alias("days")).select("user_id", "channel_id", "days", "month")
+
+
+def _hour_bit() -> Column:
+    return F.expr("shiftleft(1, int(substring(hour, 9, 2)))")
+
+
+def drop_visited(flagged: DataFrame, visited: DataFrame) -> DataFrame:
+    """Flags of visitor-hours without those for labels that the visitor has in ``visited`` (see :func:`visited_days`)."""
+    known = visited.select("user_id", "channel_id", F.col("month").alias("_month"), F.col("days").alias("_days"))
+    joined = flagged.withColumn("_month", P.prefix(F.col("hour"), 6)).join(known, ["user_id", "channel_id", "_month"], "left")
+    hours = F.coalesce(F.try_element_at("_days", F.substring("hour", 7, 2).cast("int")), F.lit(0))
+    in_month = F.col("_days").isNotNull()
+    seen = {"is_new": in_month, "is_month_new": in_month, "is_day_new": hours != 0, "is_hour_new": hours.bitwiseAND(_hour_bit()) != 0}
+    return joined.withColumns({flag: F.col(flag) * (~s).cast("int") for flag, s in seen.items()}).drop("_month", "_days").where("is_hour_new = 1")
 
 
 def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None) -> DataFrame:

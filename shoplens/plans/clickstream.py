@@ -21,8 +21,8 @@ from shoplens.operators import keyed
 from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.session import use_utc, work_dir
-from shoplens.sources.runs import keep_positions, run_folders, unread
-from shoplens.sources.stores import materialize, read_or_empty
+from shoplens.sources.runs import Run, finish_run, start_run, unread
+from shoplens.sources.stores import materialize, write_table
 from shoplens.sources.tables import read_store, read_topic, table_path
 
 FLAG_COLUMNS = ("topic_partition", "topic_offset", "user_id", "channel_id", "event_time", *V.FLAGS)
@@ -229,8 +229,8 @@ def _updated_cells(old, new: dict):
     return F.map_concat(kept, fresh)
 
 
-def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: str | None) -> DataFrame:
-    """Decode the unread part of the click topic once into ``out/decoded`` and return its valid clicks.
+def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: Run | None) -> tuple[DataFrame, DataFrame]:
+    """Decode the unread part of the click topic once into ``out/decoded``; returns all its rows, and the valid clicks.
 
     The table is split by ``status``; ``status=rejected`` is the run's
     quarantine, with each raw value and its reason.
@@ -241,23 +241,45 @@ def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: s
         "value": F.when(F.col("reason").isNotNull(), F.col("value")),
         "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
     })
-    staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
-    decoded = spark.read.schema(staged.schema).parquet(f"{out}/decoded")
-    keep_positions(decoded, out, previous)
-    return decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
+    decoded = materialize(spark, staged, f"{out}/decoded", ("status",))
+    return decoded, decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
 
 
-def _report_inputs(spark: SparkSession, clicks: DataFrame, history: DataFrame, out: str, previous: str | None) -> tuple[DataFrame, DataFrame]:
-    """Inputs of a run's reports; the hours in which its visitors came are kept for the next run.
+def _visited(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The visited days of some months, each read from the run that wrote it last."""
+    found = spark.createDataFrame([], V.VISITED_SCHEMA)
+    for folder in sorted(set(folders.values())):
+        months = [month for month, owner in folders.items() if owner == folder]
+        found = found.unionByName(spark.read.schema(V.VISITED_SCHEMA).parquet(f"{folder}/visited").where(F.col("month").isin(months)))
+    return found
 
-    History has only a visitor's last visit, so these hours tell whether a
-    click that comes late is the first of its hour, day or month.
+
+def _report_inputs(spark: SparkSession, clicks: DataFrame, history: DataFrame, out: str, previous: Run | None) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """Inputs of a run's reports, and the folder that has each month's visited days after the run.
+
+    History has only a visitor's last visit, so the visited days tell whether a
+    click that comes late is the first of its hour, day or month.  The first run
+    starts them with the stored last visits; later ones read and write only
+    the months of their clicks.
     """
     last = V.stored_last_visits(history)
-    hours = V.visited_hours(clicks, last)
-    visited = None if previous is None else read_or_empty(spark, f"{previous}/visited_hours", V.VISITED_SCHEMA)
-    (hours if visited is None else hours.unionByName(visited)).distinct().write.mode("overwrite").parquet(f"{out}/visited_hours")
-    return R.report_inputs(clicks, last, visited)
+    hours = clicks.select("user_id", "channel_id", P.label(F.col("event_time"), P.HOUR).alias("hour")).distinct()
+    if previous is None:
+        earlier, known = None, {}
+        days = V.visited_days(hours.unionByName(V.stored_visit_hours(last)))
+    else:
+        months = {r[0] for r in hours.select(P.prefix(F.col("hour"), 6)).distinct().collect()}
+        known = previous.parts
+        earlier = _visited(spark, {month: folder for month, folder in known.items() if month in months})
+        days = V.visited_days(hours, earlier)
+    written = materialize(spark, days, f"{out}/visited", ("month",))
+    parts = {**known, **{r[0]: out for r in written.select("month").distinct().collect()}}
+    return *R.report_inputs(clicks, last, earlier), parts
+
+
+def _stores(spark: SparkSession, tables_dir: str, previous: Run | None) -> tuple[DataFrame, DataFrame]:
+    """Counters and visit history that a run starts from: those of the previous run, or else those of the data folder."""
+    return tuple(read_store(spark, previous.folder if previous else tables_dir, name, written=previous is not None) for name in ("stored_counters", "visit_history"))
 
 
 def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None = None,
@@ -266,14 +288,15 @@ def counter_merge(spark: SparkSession, tables_dir: str, run_id: str | int | None
 
     Runs follow each other as those of :func:`click_report_job` do.
     """
-    out, previous = run_folders(spark, "channel_pvuv", run_id, after)
-    clicks = _read_new_clicks(spark, tables_dir, out, previous)
-    history = read_store(spark, previous or tables_dir, "visit_history")
-    stored = K.store_rows(read_store(spark, previous or tables_dir, "stored_counters"), "channel_pvuv")
-    report = R.visit_report(*_report_inputs(spark, clicks, history, out, previous), measures=("pv", "uv"))
-    merged = merge_pv_uv(stored, report).withColumn("table_name", F.lit("channel_pvuv"))
-    written = materialize(spark, merged, table_path(out, "stored_counters"))
-    updated_history(history, clicks).write.mode("overwrite").parquet(table_path(out, "visit_history"))
+    run, previous = start_run(spark, "channel_pvuv", run_id, after)
+    decoded, clicks = _read_new_clicks(spark, tables_dir, run.folder, previous)
+    counters, history = _stores(spark, tables_dir, previous)
+    wide, firsts, parts = _report_inputs(spark, clicks, history, run.folder, previous)
+    report = R.visit_report(wide, firsts, measures=("pv", "uv"))
+    merged = merge_pv_uv(K.store_rows(counters, "channel_pvuv"), report).withColumn("table_name", F.lit("channel_pvuv"))
+    written = materialize(spark, merged, table_path(run.folder, "stored_counters"))
+    write_table(updated_history(history, clicks), table_path(run.folder, "visit_history"))
+    finish_run(spark, "channel_pvuv", run, previous, decoded, parts)
     return written.select("row_key", "channel_id", "period", "pv", "uv")
 
 
@@ -337,21 +360,23 @@ def click_report_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
        touch are copied unchanged.
     4. Upsert each visitor's last visit into the visit-history store.
 
-    Every output goes to the run's own folder in overwrite mode, so a rerun
-    of the same run replaces rather than adds.  A run ``after`` another reads
-    the topic from where that one stopped and starts from its stores, so no
-    click counts twice.  Returns the six click stores.
+    A run ``after`` another reads the topic from where that one stopped and
+    starts from its stores, so no click counts twice; ``after="latest"`` goes on
+    from the newest run that finished.  A run that stops midway leaves nothing
+    that others read, and one that is repeated replaces what it gave before.
+    Returns the six click stores.
     """
-    out, previous = run_folders(spark, "click_report", run_id, after)
-    clicks = _read_new_clicks(spark, tables_dir, out, previous)
-    counters = read_store(spark, previous or tables_dir, "stored_counters")
-    history = read_store(spark, previous or tables_dir, "visit_history")
-    wide, firsts = _report_inputs(spark, clicks, history, out, previous)
+    run, previous = start_run(spark, "click_report", run_id, after)
+    out = run.folder
+    decoded, clicks = _read_new_clicks(spark, tables_dir, out, previous)
+    counters, history = _stores(spark, tables_dir, previous)
+    wide, firsts, parts = _report_inputs(spark, clicks, history, out, previous)
     firsts = materialize(spark, firsts, f"{out}/first_visits")
     updated = click_report(wide, firsts, counters).select(F.col("store").alias("table_name"), "row_key", "cells")
     untouched = counters.where(~F.col("table_name").isin(list(K.CLICK_STORES))).select("table_name", "row_key", "cells")
     stores = materialize(spark, updated.unionByName(untouched), table_path(out, "stored_counters"), ("table_name",))
-    updated_history(history, clicks).write.mode("overwrite").parquet(table_path(out, "visit_history"))
+    write_table(updated_history(history, clicks), table_path(out, "visit_history"))
+    finish_run(spark, "click_report", run, previous, decoded, parts)
     return _store_measures(stores.where(F.col("table_name").isin(list(K.CLICK_STORES))).withColumnRenamed("table_name", "store"))
 
 

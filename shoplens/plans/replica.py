@@ -9,7 +9,7 @@ from shoplens.operators import binlog as B
 from shoplens.operators import changes as CH
 from shoplens.operators import orders as O
 from shoplens.session import use_utc, work_dir
-from shoplens.sources.runs import keep_positions, run_folders, unread
+from shoplens.sources.runs import finish_run, start_run, unread
 from shoplens.sources.stores import materialize
 from shoplens.sources.tables import read_table, read_topic
 
@@ -103,11 +103,11 @@ def replica_sync_job(spark: SparkSession, tables_dir: str, run_id: str | int | N
 
     A run ``after`` another reads only later changes and merges them into that run's state.
     """
-    out, previous = run_folders(spark, "replica_sync", run_id, after)
+    run, previous = start_run(spark, "replica_sync", run_id, after)
     topic = unread(_changes(spark, tables_dir), previous)
-    state = None if previous is None else spark.read.parquet(f"{previous}/state")
-    cells = sync_replicas(spark, topic, out, state)
-    keep_positions(spark.read.parquet(f"{out}/decoded"), out, previous)
+    state = None if previous is None else spark.read.parquet(f"{previous.folder}/state")
+    cells = sync_replicas(spark, topic, run.folder, state)
+    finish_run(spark, "replica_sync", run, previous, spark.read.parquet(f"{run.folder}/decoded"))
     return cells
 
 

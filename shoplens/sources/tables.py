@@ -40,7 +40,11 @@ def read_keyed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name).select("row_key", "cells")
 
 
-def read_store(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A store that the jobs themselves keep; one that no run has written yet reads as empty."""
+def read_store(spark: SparkSession, tables_dir: str, name: str, written: bool = False) -> DataFrame:
+    """A store that the jobs themselves keep.
+
+    One that no run has written yet reads as empty, unless it is known to be ``written``.
+    """
     schema = "table_name string, row_key string, cells map<string,string>" if name == "stored_counters" else "row_key string, cells map<string,string>"
-    return read_or_empty(spark, table_path(tables_dir, name), schema)
+    path = table_path(tables_dir, name)
+    return spark.read.schema(schema).parquet(path) if written else read_or_empty(spark, path, schema)
