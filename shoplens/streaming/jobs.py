@@ -25,6 +25,7 @@ from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 from shoplens.sources.stores import compact_batches, materialize, read_batches, write_table
 from shoplens.streaming import state as S
+from shoplens.streaming.sources import folder_stream
 
 WATERMARK_DELAY = "2 seconds"
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -54,6 +55,12 @@ def _pin(df: DataFrame, path: str) -> DataFrame:
     return materialize(spark, df, path)
 
 
+def _stored_labels(last_visits: DataFrame, path: str) -> DataFrame:
+    """The labels of stored last visits as a stream that ends with the first micro-batch."""
+    written = _pin(S.stored_labels(last_visits), path)
+    return folder_stream(last_visits.sparkSession, path, written.schema)
+
+
 def decoded_click_stream(topic: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid clicks with a 2 s event-time watermark, rejects) of a click topic stream."""
     valid, rejects = C.split_clicks(topic)
@@ -72,7 +79,7 @@ def start_click_decode(topic: DataFrame, out: str, available_now: bool = False)
 def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
                       available_now: bool = False) -> StreamingQuery:
     """Per-click visit flags of a click stream, each micro-batch's to ``out/flags/batch_id=N``."""
-    rows = S.with_new_labels(topic, _pin(last_visits, f"{out}/_static/last_visits"))
+    rows = S.with_new_labels(topic, _stored_labels(last_visits, f"{out}/_static/stored_labels"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -85,37 +92,44 @@ def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
     return _trigger(writer.outputMode("append"), available_now).start()
 
 
-def totals_rows(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
+def totals_rows(clicks: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows whose per-batch sums are the PV/UV deltas of a click stream.
 
     Page views come from every click, unique visitors from the labels that a
     visitor has for the first time.  No row goes through Python.  Each
     micro-batch is read twice, once for either.
     """
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
     hour = P.label(F.col("event_time"), P.HOUR)
     fan = F.array(*[F.struct(F.lit(g).alias("grain"), P.prefix(hour, n).alias("period")) for g, n, _ in R.ALL_GRAINS])
-    views = clicks.select("channel_id", F.inline(fan), F.col("weight").alias("pv"), zero.alias("uv"))
+    views = clicks.select("channel_id", F.inline(fan), F.col("weight").alias("pv"), zero.alias("uv"), F.lit(True).alias("clicked"))
     grain = F.element_at(F.create_map(*[F.lit(x) for g, n, _ in R.ALL_GRAINS for x in (n, g)]), F.length("label"))
-    visitors = S.new_labels(clicks, last_visits).where(F.col("label") != "").select(
-        "channel_id", grain.alias("grain"), F.col("label").alias("period"), zero.alias("pv"), one.alias("uv"))
+    visitors = S.new_labels(clicks, stored).where(F.col("label") != "").select(
+        "channel_id", grain.alias("grain"), F.col("label").alias("period"), zero.alias("pv"), F.col("found").cast("bigint").alias("uv"), F.lit(False).alias("clicked"))
     return views.unionByName(visitors)
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
-    """One micro-batch's PV and UV deltas per channel, grain and period."""
+    """PV and UV per channel, grain and period: the sum of several deltas."""
     return rows.groupBy("channel_id", "grain", "period").agg(
         F.sum("pv").cast("bigint").alias("pv"), F.sum("uv").cast("bigint").alias("uv"))
 
 
+def click_totals(rows: DataFrame) -> DataFrame:
+    """One micro-batch's deltas; periods in which only stored visits fall have none."""
+    clicked = F.bool_or("clicked").alias("clicked")
+    sums = rows.groupBy("channel_id", "grain", "period").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), clicked)
+    return sums.where("clicked").drop("clicked")
+
+
 def start_channel_totals(topic: DataFrame, last_visits: DataFrame, store: str, checkpoint: str,
                          available_now: bool = False, interval: str = CHECKPOINT_INTERVAL) -> StreamingQuery:
     """Running PV/UV totals: each micro-batch's deltas go to ``store/deltas/batch_id=N``."""
     valid, _ = C.split_clicks(topic)
-    rows = totals_rows(valid, _pin(last_visits, f"{store}/_static/last_visits"))
+    rows = totals_rows(valid, _stored_labels(last_visits, f"{store}/_static/stored_labels"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_totals(batch).write.mode("overwrite").parquet(f"{store}/deltas/batch_id={batch_id}")
+        click_totals(batch).write.mode("overwrite").parquet(f"{store}/deltas/batch_id={batch_id}")
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer.outputMode("append"), available_now, interval).start()
@@ -153,7 +167,7 @@ def start_click_reports(topic: DataFrame, last_visits: DataFrame, store: str, ch
     its rejected messages to ``store/rejects/batch_id=N``.  Breakdowns attribute
     a visitor to the dimensions of the click carrying its flag.
     """
-    rows = S.with_new_labels(topic, _pin(last_visits, f"{store}/_static/last_visits"))
+    rows = S.with_new_labels(topic, _stored_labels(last_visits, f"{store}/_static/stored_labels"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -7,6 +7,10 @@ which clicks arrive, and state never expires, so late clicks are flagged like
 all others.  Within a micro-batch the first click that carries a new label,
 by event time and position, gets its flag.
 
+Stored last visits enter the state once, as a stream of their own: a table that
+the first micro-batch reads and no later one does.  A label that a visitor had
+at their stored last visit then counts once with +1, like all labels, and once with -1.
+
 The first deduplication has the hour in its key, so a visitor who sends most
 clicks is spread over tasks by channel and hour, and only one row for each of
 these hours goes on.
@@ -14,7 +18,7 @@ these hours goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import periods as P
@@ -23,26 +27,32 @@ from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 
 
-def new_labels(clicks: DataFrame, last_visits: DataFrame) -> DataFrame:
-    """``user_id, channel_id, label`` of a click stream: each label of a visitor once, but for those of their stored last visit."""
+def _labels(hour: Column) -> Column:
+    return F.array(*[P.prefix(hour, n) for n in V.LABEL_LENGTHS.values()])
+
+
+def stored_labels(last_visits: DataFrame) -> DataFrame:
+    """``user_id, channel_id, label`` of stored last visits, each once."""
+    return V.stored_visit_hours(last_visits).select("user_id", "channel_id", F.explode(_labels(F.col("hour"))).alias("label")).distinct()
+
+
+def new_labels(clicks: DataFrame, stored: DataFrame) -> DataFrame:
+    """``user_id, channel_id, label, found`` of a click stream, where a label is new if its ``found`` sum to 1 within a micro-batch.
+
+    ``stored`` is :func:`stored_labels`, written to a folder and read as a stream.
+    """
     hours = clicks.select("user_id", "channel_id", P.label(F.col("event_time"), P.HOUR).alias("hour"))
     hours = hours.dropDuplicates(["user_id", "channel_id", "hour"])
-    stored = last_visits.select(
-        F.col("row_key").alias("_stored_key"),
-        P.label(P.from_epoch_ms(F.col("last_visit_ms")), P.HOUR).alias("_seen"),
-    )
-    rows = hours.join(stored, V.visitor_key(F.col("user_id"), F.col("channel_id")) == F.col("_stored_key"), "left")
-    labels = F.array(*[P.prefix(F.col("hour"), n) for n in V.LABEL_LENGTHS.values()])
-    seen = F.array(*[P.prefix(F.col("_seen"), n) for n in V.LABEL_LENGTHS.values()])
-    unseen = F.when(F.col("_seen").isNull(), labels).otherwise(F.array_except(labels, seen))
-    return rows.select("user_id", "channel_id", F.explode(unseen).alias("label")).dropDuplicates(["user_id", "channel_id", "label"])
-
-
-def with_new_labels(topic: DataFrame, last_visits: DataFrame) -> DataFrame:
-    """A click topic's classified rows, and in between rows with a ``label`` for every new label."""
+    labels = hours.select("user_id", "channel_id", F.explode(_labels(F.col("hour"))).alias("label"))
+    once = labels.unionByName(stored).dropDuplicates(["user_id", "channel_id", "label"])
+    return once.withColumn("found", F.lit(1)).unionByName(stored.withColumn("found", F.lit(-1)))
+
+
+def with_new_labels(topic: DataFrame, stored: DataFrame) -> DataFrame:
+    """A click topic's classified rows, and in between rows with a ``label`` (see :func:`new_labels`)."""
     classified = C.classify_clicks(topic)
-    labels = new_labels(classified.where(F.col("reason").isNull()), last_visits)
-    return classified.withColumn("label", F.lit(None).cast("string")).unionByName(labels, allowMissingColumns=True)
+    labels = new_labels(classified.where(F.col("reason").isNull()), stored)
+    return classified.withColumns({"label": F.lit(None).cast("string"), "found": F.lit(None).cast("int")}).unionByName(labels, allowMissingColumns=True)
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -50,7 +60,8 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = batch.where(F.col("label").isNull())
     clicks = R.with_dimensions(rows.where(F.col("reason").isNull()).select(*C.CLICK_COLUMNS))
     # A visitor has at most one label for each hour, day and month that the micro-batch spans.
-    new = batch.where(F.col("label").isNotNull()).groupBy("user_id", "channel_id").agg(F.collect_set("label").alias("_new"))
+    found, stored = (F.collect_set(F.when(F.col("found") == n, F.col("label"))) for n in (1, -1))
+    new = batch.where(F.col("label").isNotNull()).groupBy("user_id", "channel_id").agg(F.array_except(found, stored).alias("_new"))
     firsts = V.first_visits(clicks, None, carry=R.REPORT_DIMENSIONS).join(new, ["user_id", "channel_id"])
     flags = {flag: (F.col(flag) * F.array_contains("_new", P.prefix(F.col("hour"), n)).cast("int")) for flag, n in V.LABEL_LENGTHS.items()}
     firsts = firsts.withColumns(flags).where(F.col("is_hour_new") == 1).drop("_new")
