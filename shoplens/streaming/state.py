@@ -18,7 +18,7 @@ these hours goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import periods as P
@@ -66,3 +66,18 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     flags = {flag: (F.col(flag) * F.array_contains("_new", P.prefix(F.col("hour"), n)).cast("int")) for flag, n in V.LABEL_LENGTHS.items()}
     firsts = firsts.withColumns(flags).where(F.col("is_hour_new") == 1).drop("_new")
     return clicks, firsts, rows.where(F.col("reason").isNotNull()).select(*C.REJECT_COLUMNS)
+
+
+def read_labels(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``user_id, channel_id, label`` of every label that the state of a stopped click stream holds."""
+    for operator in spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct().collect():
+        state = spark.read.format("statestore").option("operatorId", operator[0]).load(checkpoint)
+        if "label" in state.select("key.*").columns:
+            return state.select("key.*")
+    raise ValueError(f"{checkpoint} has no state of a click stream")
+
+
+def counted_visitors(labels: DataFrame) -> DataFrame:
+    """Per visitor, in how many hours, days and months the labels of :func:`read_labels` say that they came."""
+    counts = {"hours": 10, "days": 8, "months": 6}
+    return labels.groupBy("user_id", "channel_id").agg(*[F.count_if(F.length("label") == n).alias(c) for c, n in counts.items()])
