@@ -39,6 +39,9 @@ EXACT = (512, 256, 128, 64)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that is encoded apart: finding the end of a long run within ``PATTERN`` takes a stack as long as the run.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a byte-level BPE tokenizer file; merges rank in the order of ids.
@@ -59,12 +62,22 @@ class Tokenizer:
 
     def __init__(self, vocabulary: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self.one_piece = tiktoken.Encoding("one piece", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary, special_tokens={})
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if token[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids and then ``END``."""
-        return np.frombuffer(array("I", [*self.encoding.encode_ordinary(text), END]), np.uint32)
+        found, at = array("I"), 0
+        for run in LONG_SPACE.finditer(text):
+            # The pattern leaves the last character of a run to the word after it.
+            end = run.end() - (run.end() < len(text))
+            found.extend(self.encoding.encode_ordinary(text[at : run.start()]))
+            found.extend(self.one_piece.encode_ordinary(text[run.start() : end]))
+            at = end
+        found.extend(self.encoding.encode_ordinary(text[at:]))
+        found.append(END)
+        return np.frombuffer(found, np.uint32)
 
 
 def candidate_cuts(tokens: np.ndarray, ends: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

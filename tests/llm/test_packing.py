@@ -34,6 +34,18 @@ def test_pieces_hold_every_id_once(spark, rng, monkeypatch):
     assert packing.pack(documents(spark, [])).collect() == []
 
 
+def test_long_white_space():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    public, own = Tokenizer.from_file(path), packing.Tokenizer(packing.read_vocabulary(path))
+    spaces = [" " * 5_000_000, "\n" * 1_200_000, " \n\t\u00a0\u3000" * 300_000, " " * 1000, "\n" * 999, "\x1c" * 2000]
+    for text in [*(f"a b{s}c  d{s}\nx" for s in spaces[2:]), *(f"a{s}b" for s in spaces[:2]), *(f"{s}'s{s}" for s in spaces[3:]), "ab" * 2_000_000]:
+        assert own.ids(text).tolist() == [*public.encode(text, add_special_tokens=False).ids, packing.END]
+
+
+def test_job_packs_long_white_space(spark):
+    assert sum(r.length for r in packing.pack(documents(spark, [f"a{' ' * 1_500_000}b", "c"])).collect()) == 1_500_004
+
+
 def cost_of(windows: list[int], cost: dict[int, int], size: int) -> int:
     total, start = 0, 0
     for end in windows:
