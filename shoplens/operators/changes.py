@@ -154,13 +154,16 @@ def replica_rows(cells: DataFrame, target: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("cells"))
 
 
-def row_history(routed: DataFrame) -> DataFrame:
+def row_history(routed: DataFrame, shown: bool = False) -> DataFrame:
     """Every version of every replicated row: its live cells, and from when to when it held.
 
     Each insert and each update that changed something opens a version, which
     the key's next change closes; a delete opens none.  Repeated deliveries
     count once.  The cells are found by one running value per column name, so
     the names, as many as the source tables have columns, are read first.
+
+    ``shown`` adds ``shown_until``: the first time from which a later change of
+    the row counts.  It differs from ``valid_to`` where times fall in the log.
     """
     put = F.col("event_type") != DELETE.upper()
     written = F.filter("columns", lambda c: put & ((F.col("event_type") == "INSERT") | F.coalesce(c["changed"], F.lit(False))))
@@ -174,6 +177,9 @@ def row_history(routed: DataFrame) -> DataFrame:
         "valid_to": F.lead("execute_time").over(in_order),
         "is_current": F.lead(F.lit(True)).over(in_order).isNull(),
     })
+    if shown:
+        later = Window.partitionBy("target", "row_key").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+        once = once.withColumn("shown_until", F.min("execute_time").over(later))
     names = sorted(r[0] for r in changes.select(F.explode("_written.name")).distinct().collect() if r[0] is not None)
     since_delete = Window.partitionBy("target", "row_key", "_deletes").orderBy(*order)
 
@@ -184,4 +190,22 @@ def row_history(routed: DataFrame) -> DataFrame:
     held = once.withColumns({f"_cell_{n}": latest(name) for n, name in enumerate(names)}).where(put)
     cells = F.filter(F.array(*[F.col(f"_cell_{n}") for n in range(len(names))]), lambda c: c.isNotNull())
     cells = F.map_from_entries(cells) if names else F.create_map().cast("map<string,string>")
-    return held.select("target", "row_key", "version", cells.alias("cells"), F.col("execute_time").alias("valid_from"), "valid_to", "is_current")
+    return held.select("target", "row_key", "version", cells.alias("cells"), F.col("execute_time").alias("valid_from"), "valid_to", "is_current", *["shown_until"] * shown)
+
+
+def at_that_time(events: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """Events with the version of a row that held at their ``time``: ``cells`` and ``valid_from``, null if there was none.
+
+    ``history`` is :func:`row_history` of one table with ``shown``, and ``key``
+    names the events' column of row keys.  Versions are dealt out to the days on
+    which they held, within the events' time span, so events of a busy row are
+    spread by day and meet only that day's versions.
+    """
+    first, last = events.agg(F.min(time), F.max(time)).first()
+    first, last = (F.lit(t).cast("timestamp") for t in (first, last))
+    start, end = F.greatest("valid_from", first), F.least("shown_until", last)
+    held = history.where((F.col("shown_until").isNull() | (F.col("valid_from") < F.col("shown_until"))) & (start <= end))
+    held = held.select(F.col("row_key").alias("_key"), F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("_day"), "cells", "valid_from", "shown_until")
+    now = F.col(time)
+    match = (F.col(key) == F.col("_key")) & (F.to_date(now) == F.col("_day")) & (F.col("valid_from") <= now) & (F.col("shown_until").isNull() | (now < F.col("shown_until")))
+    return events.join(held, match, "left").drop("_key", "_day", "shown_until")

@@ -103,6 +103,61 @@ def visit_report(
     return out.select(*keys, "grain", "period", *measures)
 
 
+def report(clicks: DataFrame, keys: tuple[str, ...], measures: dict[str, Column], grains: tuple = ALL_GRAINS) -> DataFrame:
+    """A report of any measures: aggregates over the clicks of each of ``keys``, grain and period.
+
+    Measures may be any aggregate, such as distinct counts, means or sketches.
+    ``clicks`` need the columns of decoded clicks.
+    """
+    hour = P.label(F.col("event_time"), P.HOUR)
+    fan = F.array(*[F.struct(F.lit(grain).alias("grain"), P.prefix(hour, length).alias("period")) for grain, length, _ in grains])
+    return clicks.select("*", F.inline(fan)).groupBy(*keys, "grain", "period").agg(*[value.alias(name) for name, value in measures.items()])
+
+
+def stay_ms() -> Column:
+    """Length of a click's stay; null unless it has both times and ends no earlier than it began."""
+    length = P.epoch_ms(F.col("leave_time")) - P.epoch_ms(F.col("entry_time"))
+    return F.when(length >= 0, length)
+
+
+def category_interest(clicks: DataFrame) -> DataFrame:
+    """What visitors look at per product category: views, users, products, the most viewed product and the mean stay."""
+    keys = ("category_id", "grain", "period")
+    totals = report(clicks, keys[:1], {
+        "pv": F.sum("weight"), "users": F.count_distinct("user_id"), "products": F.count_distinct("product_id"), "mean_stay_ms": F.avg(stay_ms())})
+    views = report(clicks.where("product_id IS NOT NULL"), (keys[0], "product_id"), {"views": F.sum("weight")})
+    first = F.min_by("product_id", F.struct(-F.col("views"), F.col("product_id")))
+    top = views.groupBy(*keys).agg(first.alias("top_product")).withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return totals.join(top, same, "left").select(*keys, "pv", "users", "products", "top_product", "mean_stay_ms")
+
+
+#: Registers of a sketch of users, as a power of two: a standard error of 1.6 %.
+SKETCH_SIZE = 12
+
+
+def daily_users(clicks: DataFrame) -> DataFrame:
+    """``channel_id, day, users``: a sketch of the users of each channel and day, which can be merged with others."""
+    day = P.label(F.col("event_time"), P.DAY)
+    return clicks.groupBy("channel_id", day.alias("day")).agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users"))
+
+
+def merged_users(sketches: DataFrame) -> DataFrame:
+    """One sketch per channel and day from several tables of :func:`daily_users`."""
+    return sketches.groupBy("channel_id", "day").agg(F.hll_union_agg("users").alias("users"))
+
+
+def active_users(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct users of the 1, 7 and 30 days that end with each day, per channel and (``channel_id`` null) on the whole site."""
+    site = sketches.groupBy("day").agg(F.hll_union_agg("users").alias("users"))
+    rows = sketches.select("channel_id", "day", "users").unionByName(site, allowMissingColumns=True)
+    number = F.unix_date(F.to_date("day", P.DAY))
+    spans = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+    windows = {name: Window.partitionBy("channel_id").orderBy(number).rangeBetween(1 - days, 0) for name, days in spans.items()}
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg("users").over(w)).cast("double").alias(name) for name, w in windows.items()]
+    return rows.select("channel_id", "day", *estimates)
+
+
 def _click_report(wide: DataFrame, dimensions: tuple[str, ...], grains: tuple, measures: dict) -> DataFrame:
     """Measures of clicks alone, each (aggregate, column over the click): reduced per hour, then per grain."""
     keys = ["channel_id", *dimensions]

@@ -180,6 +180,27 @@ def visitor_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30
     return J.sessions(_clicks(spark, tables_dir), gap_minutes)
 
 
+def category_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What visitors look at per product category by hour, day and month."""
+    return R.category_interest(_staged_clicks(spark, tables_dir))
+
+
+def active_users_job(spark: SparkSession, tables_dir: str, run_id: str | int | None = None, after: str | int | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users per channel and on the whole site.
+
+    A run stores a sketch of the users of each channel and day.  One ``after``
+    another reads only later clicks and merges their sketches with the stored ones.
+    """
+    run, previous = start_run(spark, "active_users", run_id, after)
+    decoded, clicks = _read_new_clicks(spark, tables_dir, run.folder, previous)
+    days = R.daily_users(clicks)
+    if previous:
+        days = R.merged_users(days.unionByName(spark.read.schema(days.schema).parquet(f"{previous.folder}/users")))
+    stored = materialize(spark, days, f"{run.folder}/users")
+    finish_run(spark, "active_users", run, previous, decoded)
+    return R.active_users(stored)
+
+
 def channel_uv_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct visitors and exact page views per channel and day."""
     return R.approx_daily_visitors(_clicks(spark, tables_dir))

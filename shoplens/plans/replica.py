@@ -14,6 +14,7 @@ from shoplens.sources.stores import materialize
 from shoplens.sources.tables import read_table, read_topic
 
 ORDERS_TARGET = "mysql.mall.orders"
+PRODUCTS_TARGET = "mysql.mall.commodity"
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +122,20 @@ def replica_row_history(spark: SparkSession, tables_dir: str, run_id: str | int
     return CH.row_history(CH.route(decoded.where(F.col("reason").isNull())))
 
 
+def viewed_products(spark: SparkSession, views: DataFrame, key: str, topic: DataFrame, run_id: str | int | None = None) -> DataFrame:
+    """Product views with the ``name``, ``original_price`` and ``activity_price`` that the catalogue held at their ``event_time``, and since when.
+
+    ``key`` names the views' column with the product's row key; ``topic`` has
+    the shop's change messages, which are decoded once into the run's folder.
+    """
+    out = work_dir(spark, "viewed_products", run_id)
+    changes = CH.route(CH.decode_changes(topic)).where(F.col("target") == PRODUCTS_TARGET)
+    history = CH.row_history(materialize(spark, changes, f"{out}/changes"), shown=True)
+    cells = F.col("cells")
+    return CH.at_that_time(views, history, key, "event_time").withColumns({
+        "name": cells["commodityName"], "original_price": O.amount(cells["originalPrice"]), "activity_price": O.amount(cells["activityPrice"])}).drop("cells")
+
+
 def cdc_order_revenue(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """Merchant revenue from the order table replicated out of its change messages.
 
