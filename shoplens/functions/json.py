@@ -17,6 +17,7 @@ STRING = "STRING"
 BOOLEAN = "BOOLEAN"
 NULL = "VOID"
 
+_FRACTION = r"^-?[0-9]+(\.[0-9]+(E-?[0-9]+)?|E-?[0-9]+)\z"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _ARRAY_START = r"^[ \t\r\n]*\["
 
@@ -61,9 +62,18 @@ def is_array(parsed: Column, name: str) -> Column:
     return F.coalesce(kind(member(parsed, name)).startswith("ARRAY"), F.lit(False))
 
 
-def text(parsed: Column, name: str) -> Column:
-    """Member as text: strings unchanged, numbers as their decimal text; null if absent or JSON null."""
-    return F.variant_get(parsed, f"$.{name}", "string")
+def text(parsed: Column, name: str, source: Column | None = None) -> Column:
+    """Member as text: strings unchanged, numbers as their decimal text; null if absent or JSON null.
+
+    A VARIANT keeps the value of a fractional number, not its digits (``1.50``
+    reads as ``1.5``).  ``source``, the JSON text that was parsed, gives them back.
+    """
+    value = F.variant_get(parsed, f"$.{name}", "string")
+    if source is None:
+        return value
+    digits = F.regexp_extract(source, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = digits.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(_FRACTION) & same, digits).otherwise(value)
 
 
 def long_value(parsed: Column, name: str) -> Column:

@@ -63,7 +63,7 @@ def classify_ads(topic: DataFrame) -> DataFrame:
     msg_text = F.when(J.is_kind(env, "message", J.STRING), J.text(env, "message"))
     parsed = J.with_parsed(parsed.withColumn("_msg_text", msg_text), F.col("_msg_text"), "_msg")
     msg = F.col("_msg")
-    fields = {col: J.text(msg, wire) for wire, col in AD_TEXT_FIELDS}
+    fields = {col: J.text(msg, wire, F.col("_msg_text")) for wire, col in AD_TEXT_FIELDS}
     parsed = parsed.withColumns(fields)
     return parsed.withColumns({
         "event_time": ad_time(F.col("time_text")),

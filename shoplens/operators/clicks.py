@@ -65,8 +65,8 @@ def classify_clicks(topic: DataFrame) -> DataFrame:
     msg = F.col("_msg")
 
     event_time = from_epoch_ms(J.long_value(env, "timestamp"))
-    user = J.text(msg, "userID")
-    channel = J.text(msg, "channelID")
+    user = J.text(msg, "userID", F.col("_msg_text"))
+    channel = J.text(msg, "channelID", F.col("_msg_text"))
     reason = (
         F.when(~J.is_object(F.col("value"), env), F.lit(BAD_ENVELOPE))
         .when(~J.is_kind(env, "timestamp", J.INTEGER) | event_time.isNull(), F.lit(NO_TIMESTAMP))
@@ -78,7 +78,7 @@ def classify_clicks(topic: DataFrame) -> DataFrame:
     fields = {
         "event_time": event_time,
         "weight": J.long_value(env, "count"),
-        **{col: J.text(msg, wire) for wire, col in CLICK_TEXT_FIELDS},
+        **{col: J.text(msg, wire, F.col("_msg_text")) for wire, col in CLICK_TEXT_FIELDS},
         "entry_time": from_epoch_ms(F.try_variant_get(msg, "$.entryTime", "bigint")),
         "leave_time": from_epoch_ms(F.try_variant_get(msg, "$.leaveTime", "bigint")),
         "reason": reason,

@@ -36,9 +36,13 @@ def get_session(app: str = "shoplens", master: str | None = None, conf: dict | N
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Period labels (hour, day, month) are defined in UTC; pin the session zone."""
-    if spark.conf.get("spark.sql.session.timeZone") != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+    """Period labels (hour, day, month) are defined in UTC; pin the session zone.
+
+    Of members that a JSON message repeats, the last one counts.
+    """
+    for setting, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(setting) != value:
+            spark.conf.set(setting, value)
 
 
 def _is_local(spark: SparkSession) -> bool:

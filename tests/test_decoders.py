@@ -33,6 +33,19 @@ def test_click_rejects_reasons(spark):
     assert (good.user_id, good.channel_id, good.weight, good.network, good.browser) == ("1", "2", 2, "中国 ", None)
 
 
+def test_numbers_keep_their_digits_and_the_last_of_repeated_members_counts(spark):
+    messages = [
+        '{"channelID":1.50,"userID": 1e2,"categoryID":-0.10,"produceID":"2.50","source":"x 3.70"}',
+        '{"channelID":7,"userID":1.5,"userID":2.50,"source":"\\"userID\\": 9.90"}',
+        '{"channelID":12345678901234567890,"userID":1.0,"userID":"3.0"}',
+    ]
+    rows = C.decode_clicks(topic(spark, [envelope(m, T) for m in messages] + [envelope(messages[0], T).replace("{", '{"count":"none",', 1)]))
+    assert [(r.channel_id, r.user_id, r.category_id, r.product_id, r.source) for r in rows.orderBy("topic_offset").collect()] == [
+        ("1.50", "1e2", "-0.10", "2.50", "x 3.70"), ("7", "2.50", None, None, '"userID": 9.90'), ("12345678901234567890", "3.0", None, None, None), ("1.50", "1e2", "-0.10", "2.50", "x 3.70")]
+    ad = A.decode_ads(topic(spark, [envelope('{"t_id":1.50,"t_id":2.50,"user_id":"7"}', T)]))
+    assert "2.50" in ad.first().asDict().values()
+
+
 def test_ad_time_zones_and_click_flag(spark):
     def ad(ts, click):
         body = {"t_id": 5, "corpurin": 6, "user_id": "1", "timestamp": ts}
