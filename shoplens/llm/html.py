@@ -10,7 +10,7 @@ trained on the small labelled table below, of pages made up for it.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 
 import numpy as np
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from shoplens.llm.workers import prepare_workers
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|(?P<comment>\Z))"
     r"""|<(?:svg|math)(?=[\s/])(?:[^<>"']|"[^"]*"|'[^']*')*/>"""
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|select|iframe|object|svg|math)(?![\w:-])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|noscript|template|textarea|select|iframe|object|svg|math)(?![\w:-])[^>]*>.*?(?:</(?P=raw)\s*>|(?P<unclosed>\Z))"
     r"""|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*|[^>]*)>"""
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w:.-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Tags that end a block of text.
@@ -47,6 +47,8 @@ ASIDE_NAMES = frozenset(
 )
 #: What follows these in a name is only something that the part has or lacks, as in ``has-sidebar``.
 HAVING = frozenset("has have with no without".split())
+#: Page builders wrap every element in a "something-widget"; only as a name's first word does this mean an addition to the page.
+WRAPPING = "widget"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: With so many words of running text before it, a longer part is no wrapper of the main text but something added to it, such as comments.
 TEXT_BEFORE = 20
@@ -69,15 +71,18 @@ LABELLED = (
 )
 
 
-def names_in(attributes: str) -> set[str]:
-    """The words in a tag's class, id and role that say what it is."""
+def names_in(attributes: str, by_id: bool = True) -> set[str]:
+    """The words in a tag's class, role and (``by_id``) id that say what it is."""
     names = set()
-    for found in NAMES.findall(attributes):
-        for name in " ".join(found).split():
-            for part in NAME_PART.findall(name):
+    for attribute, *found in NAMES.findall(attributes):
+        if attribute.lower() == "id" and not by_id:
+            continue
+        for name in "".join(found).split():
+            for place, part in enumerate(NAME_PART.findall(name)):
                 if part.lower() in HAVING:
                     break
-                names.add(part.lower())
+                if not place or part.lower() != WRAPPING:
+                    names.add(part.lower())
     return names
 
 
@@ -134,13 +139,15 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
         if in_link:
             linked.append(text)
 
-    at = 0
-    for mark in MARKUP.finditer(html):
+    at, last, hidden, opened = 0, html.rfind(">") + 1, False, Counter()
+    # After the last '>' no tag can end; looking for one from each '<' there would take quadratic time.
+    for mark in MARKUP.finditer(html, 0, last):
         if mark.start() > at:
             add(html[at : mark.start()])
         at = mark.end()
         tag = mark["tag"]
         if tag is None:
+            hidden = mark["comment"] is not None or mark["unclosed"] is not None
             continue
         tag = tag.lower()
         if tag == "a":
@@ -152,8 +159,9 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
             end_block()
             brief, heading = 0, tag in HEADINGS and not mark["close"]
             if mark["close"]:
-                depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
-                if depth:
+                if opened[tag]:
+                    depth = next(i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag)
+                    opened.subtract(name for name, *_ in open_[depth:])
                     del open_[depth:]
                 continue
             _, article, part = open_[-1]
@@ -162,17 +170,20 @@ def blocks_of(html: str) -> list[tuple[str, int, int, int, int]]:
             if tag in ARTICLE_TAGS:
                 article = 1
             elif tag not in ("html", "body") and mark["rest"] and may_wrap:
-                names = names_in(mark["rest"])
+                # An id on a heading or paragraph is a target for links and names its topic.
+                names = names_in(mark["rest"], tag in CONTAINERS)
                 other = other or not names.isdisjoint(ASIDE_NAMES) or "header" in names and not article
                 may_wrap = not names - {"form"} or not names <= ASIDE_NAMES
             if other:
                 others.append((part, may_wrap and tag in CONTAINERS, len(out)))
                 part = len(others) - 1
             if tag in CONTAINERS:
+                opened[tag] += 1
                 open_.append((tag, article, part))
             else:
                 brief = part
-    add(html[at:])
+    if not hidden:
+        add(html[at:].partition("<!--")[0])
     end_block()
     around = wrappers(others, out, headings)
     return [(*block[:4], int(block[4] not in around)) for block in out]

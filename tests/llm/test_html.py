@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from shoplens.llm import html
 
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="no-sidebar">
@@ -53,6 +55,28 @@ def test_self_closed_icons():
         assert html.main_text(source, tree) == "The first part.\nThe second part.\nThe third part.", icon
 
 
+def test_names_that_say_nothing_about_the_text():
+    tree = html.train()
+    words = "a plain part of some words that tell a long story about nothing much at all"
+    built = "".join(f"<div class='elementor-element elementor-widget elementor-widget-text-editor'><p>{words} {i}</p></div>" for i in range(3))
+    for before, after in (("<article>", "</article>"), ("", "")):
+        source = f"<nav><a>Home</a></nav>{before}<h1>Title</h1>{built}{after}<div class='widget'><p>Popular: {words}</p></div><footer>By us</footer>"
+        assert html.main_text(source, tree) == "\n".join(["Title", *(f"{words} {i}" for i in range(3))])
+    source = f"<article><h2 id='related-work'>Related work</h2><p>{words}</p><h2 id='search'>Search</h2><p data-role='share'>{words}</p><p class='advert'>Buy {words}</p><div class='comments'>I liked {words}</div></article>"
+    assert html.main_text(source, tree) == f"Related work\n{words}\nSearch\n{words}"
+
+
+def test_large_broken_pages_take_seconds():
+    tree, start = html.train(), time.process_time()
+    for part in ("a<b ", "<p", "<!", "<div>", "</table>", "<a title='", "<!-- ", "&", "<svg ", "<div></p>"):
+        for end in ("", "<p>The end.</p>"):
+            html.main_text("<article><p>x</p>" + part * (2_000_000 // len(part)) + end, tree)
+    html.main_text("<div>" * 200_000 + "</table>" * 200_000, tree)
+    assert time.process_time() - start < 120
+    for hidden in ("<script>var a", "<!-- never closed", "<!-- a > b", "<style>p > a"):
+        assert html.main_text(f"<article><p>Seen.</p>{hidden}", tree) == "Seen."
+
+
 def test_training_pages_are_learned():
     tree = html.train()
     for page in html.LABELLED:
