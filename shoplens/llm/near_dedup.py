@@ -12,9 +12,13 @@ smallest hashes of its set.
    by side.  Each value is listed with two such orders, and with four in small
    sets, which have few values to list.
 3. The sketch of the union estimates each pair's similarity; unlikely pairs go.
-4. Candidates that hang together form a neighbourhood.  In it, the full sets
-   of all members are compared, and documents at or above the threshold are
-   linked.  Large neighbourhoods are compared block against block.
+4. Candidates that hang together form a neighbourhood.  A large one, such as
+   texts that hold one long passage, is split first: sets at the threshold
+   share one of the rarest quarter of their shingles, so only documents that
+   hang together by those stay in one group.
+5. The full sets of all members of a group are compared, and documents at or
+   above the threshold are linked.  Groups that are still large, which are
+   mostly near copies of one text, are compared block against block.
 
 Two documents at the threshold miss each other in all lists with a probability
 of about 1e-5, and less the more alike they are.
@@ -42,8 +46,10 @@ SKETCH, LISTED = 64, 16
 DRAWS, SMALL_DRAWS = 2, 4
 #: Pairs estimated below this are no candidates; at a similarity of 0.75 the estimate's deviation is 0.054.
 LEAST_ESTIMATE = 0.5
-#: Documents in a block of a large neighbourhood.
+#: Documents in a block of a large group; neighbourhoods of more are split by rare shingles.
 BLOCK = 250
+#: Slots of the table of shingle counts that orders shingles by rarity: 8 MB however many there are.
+SLOTS = 1 << 20
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -142,6 +148,58 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(likely))
 
 
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for part in slices(batch, 0):
+            np.add.at(counts, _slots(shingle_sets(part.column(0))[0]), 1)
+    for used in np.array_split(np.flatnonzero(counts), 16):
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def rarest(values: np.ndarray, edges: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set and the set of each: so many that two sets at the threshold share one."""
+    sizes = np.diff(edges)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((values, counts[_slots(values)], owner))
+    needed = sizes - -(-PERCENT * sizes // 100) + 1
+    first = np.arange(len(values)) - edges[owner] < needed[owner]
+    return values[order][first], owner[first]
+
+
+def split_by_rare_shingles(members: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the groups, within each ``component`` of ``members`` (with ``id`` and ``text``), that share rare shingles.
+
+    Documents that share none with another are left out.  The counts that say
+    what is rare cover all members in a table of fixed size; where shingles
+    fall into one slot, groups may be larger than needed, but none is cut.
+    """
+    spark = members.sparkSession
+    slots = members.select("text").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(SLOTS, np.int64)
+    table[np.asarray(slots["slot"])] = np.asarray(slots["n"])
+    counts = spark.sparkContext.broadcast(table)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2):
+                values, owner = rarest(*shingle_sets(part.column(2)), counts.value)
+                columns = [np.asarray(part.column(0))[owner], values.view(np.int64), np.zeros(len(owner), np.int64), np.asarray(part.column(1))[owner]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["component", "value", "place", "id"])
+
+    listed = members.select("component", "id", "text").mapInArrow(rare, "component long, value long, place long, id long")
+    listed = listed.repartitionByRange("component", "value").sortWithinPartitions("component", "value", "id")
+    return _with_roots(components(listed.mapInArrow(_neighbours, "a long, b long").where("a != b").distinct()))
+
+
+def _with_roots(hung: DataFrame) -> DataFrame:
+    return hung.unionAll(hung.select(F.col("component").alias("id"), "component").distinct())
+
+
 def linked(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For each set, the first set of its component under links between similar sets."""
     n, sizes = len(edges) - 1, np.diff(edges)
@@ -217,11 +275,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     likely = pairs.join(left, "a").join(right, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(_likely, "a long, b long")
     hung = components(likely)
 
-    members = hung.unionAll(hung.select(F.col("component").alias("id"), "component").distinct())
-    large = members.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    members = kept(members.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))), "members")
+    members = kept(_with_roots(hung), "members")
+
+    def sized(groups: DataFrame) -> DataFrame:
+        large = groups.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.ceil(F.col("count") / BLOCK).alias("blocks"))
+        return groups.join(large, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+
+    groups = kept(sized(members), "neighbourhoods")
+    wide = groups.where("blocks > 1")
+    if not wide.isEmpty():
+        wide = kept(texts.join(wide.select("id", "component"), "id"), "wide")
+        split = kept(split_by_rare_shingles(wide), "split")
+        groups = kept(groups.where("blocks = 1").unionByName(sized(split)), "groups")
     mine, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    compared = texts.join(members, "id").select("component", "id", "text", mine.alias("mine"), other.alias("other"))
+    compared = texts.join(groups, "id").select("component", "id", "text", mine.alias("mine"), other.alias("other"))
     compared = compared.select("component", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"), "id", "text")
     links = compared.repartition("component", "x", "y").sortWithinPartitions("component", "x", "y").mapInArrow(_compare, "a long, b long")
     found = components(links)
@@ -233,6 +300,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but for near copies: of each component the row with the smallest ``doc_id`` stays, and rows without one."""
+    """The rows of ``docs`` but for near copies: of each component the row with the smallest ``doc_id`` stays, and rows without one.
+
+    Of rows that are equal in every column one stays.
+    """
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).distinct()
