@@ -159,8 +159,9 @@ def row_history(routed: DataFrame, shown: bool = False) -> DataFrame:
 
     Each insert and each update that changed something opens a version, which
     the key's next change closes; a delete opens none.  Repeated deliveries
-    count once.  The cells are found by one running value per column name, so
-    the names, as many as the source tables have columns, are read first.
+    count once.  The cells are found by running values, one for each column that
+    the widest table has; the names in each table, a list as short as the
+    source's schema, are broadcast.
 
     ``shown`` adds ``shown_until``: the first time from which a later change of
     the row counts.  It differs from ``valid_to`` where times fall in the log.
@@ -180,16 +181,20 @@ def row_history(routed: DataFrame, shown: bool = False) -> DataFrame:
     if shown:
         later = Window.partitionBy("target", "row_key").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
         once = once.withColumn("shown_until", F.min("execute_time").over(later))
-    names = sorted(r[0] for r in changes.select(F.explode("_written.name")).distinct().collect() if r[0] is not None)
+    written_names = changes.select("target", F.explode("_written.name").alias("name")).distinct()
+    names = written_names.groupBy(F.col("target").alias("_table")).agg(F.sort_array(F.collect_set("name")).alias("_names"))
+    widest = names.agg(F.max(F.size("_names"))).first()[0] or 0
+    once = once.join(F.broadcast(names), F.col("target").eqNullSafe(F.col("_table")), "left")
     since_delete = Window.partitionBy("target", "row_key", "_deletes").orderBy(*order)
 
-    def latest(name: str) -> Column:
+    def latest(place: int) -> Column:
+        name = F.get("_names", F.lit(place))
         cell = F.try_element_at(F.filter("_written", lambda c: c["name"] == name), F.lit(-1))
-        return F.last(F.when(cell.isNotNull(), F.struct(F.lit(name).alias("key"), cell["value"].alias("value"))), ignorenulls=True).over(since_delete)
+        return F.last(F.when(cell.isNotNull(), F.struct(name.alias("key"), cell["value"].alias("value"))), ignorenulls=True).over(since_delete)
 
-    held = once.withColumns({f"_cell_{n}": latest(name) for n, name in enumerate(names)}).where(put)
-    cells = F.filter(F.array(*[F.col(f"_cell_{n}") for n in range(len(names))]), lambda c: c.isNotNull())
-    cells = F.map_from_entries(cells) if names else F.create_map().cast("map<string,string>")
+    held = once.withColumns({f"_cell_{n}": latest(n) for n in range(widest)}).where(put)
+    cells = F.filter(F.array(*[F.col(f"_cell_{n}") for n in range(widest)]), lambda c: c.isNotNull())
+    cells = F.map_from_entries(cells) if widest else F.create_map().cast("map<string,string>")
     return held.select("target", "row_key", "version", cells.alias("cells"), F.col("execute_time").alias("valid_from"), "valid_to", "is_current", *["shown_until"] * shown)
 
 

@@ -65,7 +65,8 @@ def credit_orders(orders: DataFrame, ads: DataFrame) -> DataFrame:
 
     An order counts only ads at or before its time, however old; null if
     there is none.  The last ad of earlier hours is carried into each hour
-    with orders, so every hour of a user is matched by itself.
+    with orders, so every hour of a user is matched by itself.  Orders without
+    a buyer match no ad; each stands alone, however many an hour has.
     """
     clicked = ads.where(F.col("event_time").isNotNull() & ~is_blank(F.col("click_user_id"))).select(
         F.col("click_user_id").alias("user_id"), F.col("event_time").alias("at"), _ad("ad_campaign").alias("ad"))
@@ -74,7 +75,8 @@ def credit_orders(orders: DataFrame, ads: DataFrame) -> DataFrame:
     hours = events.groupBy("user_id", "hour").agg(F.max("ad").alias("ad"), F.count("order").alias("orders"))
     earlier = F.last("ad", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
     carried = hours.withColumn("ad", earlier).where("orders > 0 AND ad IS NOT NULL").select("user_id", "hour", "ad", F.col("ad.event_time").alias("at"))
-    in_order = Window.partitionBy("user_id", "hour").orderBy("at", F.col("order").isNotNull(), "ad").rowsBetween(Window.unboundedPreceding, 0)
+    alone = F.when(is_blank(F.col("user_id")), F.xxhash64("at", "order"))
+    in_order = Window.partitionBy("user_id", "hour", alone).orderBy("at", F.col("order").isNotNull(), "ad").rowsBetween(Window.unboundedPreceding, 0)
     credited = events.unionByName(carried, allowMissingColumns=True).withColumn("ad", F.last("ad", ignorenulls=True).over(in_order))
     return credited.where(F.col("order").isNotNull()).select("user_id", "order.*", F.col("ad.ad_campaign").alias("ad_campaign"))
 

@@ -10,6 +10,7 @@ from shoplens.operators import clicks as C
 from shoplens.operators import keyed
 from shoplens.operators import visits as V
 from shoplens.session import use_utc, work_dir
+from shoplens.sources.sorted_store import rows_near, write_sorted
 from shoplens.sources.stores import materialize
 from shoplens.sources.tables import read_keyed, read_topic
 
@@ -53,6 +54,21 @@ def keyed_get_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.get_cells(history, visitor_keys(_clicks(spark, tables_dir)), HISTORY_CELLS)
 
 
+def recent_visitor_history(spark: SparkSession, tables_dir: str, parts: int = 64, run_id: str | int | None = None) -> DataFrame:
+    """Stored history cells of the visitors that clicked in the topic's last minute.
+
+    The store is written in order of its keys first, as a service would keep
+    it; the lookup then reads only the key ranges that can hold these visitors.
+    """
+    out = work_dir(spark, "visit_history_sorted", run_id)
+    write_sorted(_history(spark, tables_dir), f"{out}/store", parts)
+    clicks = materialize(spark, _clicks(spark, tables_dir).select("user_id", "channel_id", "event_time"), f"{out}/clicks")
+    last = clicks.agg(F.max("event_time").alias("last"))
+    recent = clicks.join(F.broadcast(last), F.col("event_time") > F.col("last") - F.expr("INTERVAL 1 MINUTE"))
+    keys = materialize(spark, visitor_keys(recent), f"{out}/keys")
+    return keyed.get_cells(rows_near(spark, f"{out}/store", keys), keys, HISTORY_CELLS)
+
+
 def keyed_put_cell(spark: SparkSession, tables_dir: str, run_id: str | int | None = None) -> DataFrame:
     """The store after putting each visitor's last visit into its ``lastVisitedTime`` cell."""
     history = _history(spark, tables_dir)
