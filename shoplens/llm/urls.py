@@ -7,10 +7,11 @@ longer path.  A rule's last path segment may be the start of a segment.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.workers import prepare_workers
+from shoplens.session import work_dir
 
 #: Verdict, host, path.
 RULES = (
@@ -20,16 +21,15 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: Rule lists are kept by hand; this bound keeps the trie, which every executor holds, under about 100 MB.
-MAX_RULES = 500_000
+#: Rules in one trie, which every executor holds; longer lists take one trie after the other.
+TRIE_RULES = 500_000
 
-_PATHS, _RULE = "/", ""  # no host label holds a slash, no whole segment is looked up as the empty key's rule
+RESULTS = ("host", "path", "rule", "verdict")
+_PATHS = "/"  # no host label holds a slash
 
 
 def build_trie(rules: tuple[tuple[str, str, str], ...]) -> dict:
     """Nested dicts: host labels from the right, then under ``_PATHS`` whole segments and the starts of segments."""
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules are more than the {MAX_RULES} that may be broadcast")
     trie: dict = {}
     for verdict, host, path in rules:
         node = trie
@@ -80,25 +80,48 @@ def find_rule(trie: dict, host: str, path: str) -> tuple[str, str] | None:
     return best
 
 
-def judge_urls(pages: DataFrame, rules: tuple = RULES, default: str = "allow", url: str = "url") -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (else ``default``).
-
-    A null URL has an empty host and path and gets the default.  Columns that
-    already have these names are replaced.
-    """
-    prepare_workers(pages.sparkSession)
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(tuple(rules)))
-    fields = pa.struct([(name, pa.string()) for name in ("host", "path", "rule", "verdict")])
+def _judged(pages: DataFrame, rules: tuple, url: str) -> Column:
+    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
+    fields = pa.struct([(name, pa.string()) for name in RESULTS])
 
     @F.arrow_udf("struct<host:string,path:string,rule:string,verdict:string>")
     def judged(urls: pa.Array) -> pa.Array:
         rows = []
         for value in urls.to_pylist():
             host, path = split_url(value)
-            rule, verdict = find_rule(trie.value, host, path) or (None, default)
-            rows.append((host, path, rule, verdict))
+            rows.append((host, path, *(find_rule(trie.value, host, path) or (None, None))))
         return pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in zip(*rows, strict=True)], fields=list(fields)) if rows else pa.array([], fields)
 
-    result = judged(F.col(url))
-    others = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "_judged")]
-    return pages.select(*others, result.alias("_judged")).select(*others, "_judged.*")
+    return judged(F.col(url))
+
+
+def _length(found: Column) -> Column:
+    """What makes one fitting rule longer than another: its host, then its path."""
+    return F.struct(F.length(F.substring_index(found["rule"], "/", 1)), F.length(found["rule"]))
+
+
+def judge_urls(pages: DataFrame, rules: tuple = RULES, default: str = "allow", url: str = "url") -> DataFrame:
+    """``pages`` with ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` (else ``default``).
+
+    A null URL has an empty host and path and gets the default.  Columns that
+    already have these names are replaced, repeated rows get the same result,
+    and an empty table gives an empty one.  Of equal rules the last counts.
+    Lists of more than ``TRIE_RULES`` rules are applied in parts, with the
+    pages written in between, so that a worker holds one trie at a time.
+    """
+    spark = pages.sparkSession
+    prepare_workers(spark)
+    parts = [tuple(rules[n : n + TRIE_RULES]) for n in range(0, len(rules), TRIE_RULES)] or [()]
+    folder = work_dir(spark, "url-verdicts") if len(parts) > 1 else ""
+    kept = [c for c in pages.columns if c.lower() not in RESULTS]
+    others, free = [F.col(f"`{c}`") for c in kept], "_" * (1 + max(map(len, kept), default=0))
+    address, found, following = (free + name for name in ("url", "found", "next"))
+    judged = pages.select(*others, F.col(url).alias(address), _judged(pages, parts[0], url).alias(found))
+    for number, part in enumerate(parts[1:]):
+        judged.write.mode("overwrite").parquet(f"{folder}/{number}")
+        judged = spark.read.parquet(f"{folder}/{number}").withColumn(following, _judged(pages, part, address))
+        old, new = F.col(found), F.col(following)
+        longer = new["rule"].isNotNull() & (old["rule"].isNull() | (_length(new) >= _length(old)))
+        judged = judged.withColumn(found, F.when(longer, new).otherwise(old)).drop(following)
+    host, path, rule, verdict = (F.col(found)[name] for name in RESULTS)
+    return judged.select(*others, host.alias("host"), path.alias("path"), rule.alias("rule"), F.coalesce(verdict, F.lit(default)).alias("verdict"))

@@ -25,6 +25,18 @@ def test_longest_rule_decides(spark):
     assert urls.judge_urls(pages.limit(0)).collect() == []
 
 
+def test_long_lists_of_rules_go_in_parts(spark, monkeypatch):
+    values = [f"https://{h}{p}" for h in HOSTS for p in PATHS] + [None]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(values)], "page_id long, url string")
+    for rules in (urls.RULES, urls.RULES[::-1], (*urls.RULES, ("block", "org", ""), ("block", "org", "/"), ("allow", "www.example.org", ""))):
+        whole = sorted(urls.judge_urls(pages, rules).collect())
+        with monkeypatch.context() as short:
+            short.setattr(urls, "TRIE_RULES", 2)
+            assert sorted(urls.judge_urls(pages, rules).collect()) == whole
+    named = pages.selectExpr("page_id", "url", "'kept' AS _url", "1 AS _found")
+    assert {(r._url, r._found) for r in urls.judge_urls(named).collect()} == {("kept", 1)}
+
+
 def test_longest_start_of_a_segment():
     trie = urls.build_trie((("allow", "a.org", "/x"), ("block", "a.org", "/xyz"), ("allow", "a.org", "/xyz/q"), ("block", "a.org", "/")))
     found = {p: urls.find_rule(trie, "www.a.org", p) for p in ("/xy", "/xyz", "/xyzz" * 1000, "/xyz/r", "/xyz/qr", "/w", "")}
