@@ -23,6 +23,17 @@ from shoplens.llm.workers import prepare_workers
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+#: Creative Commons licences by their full names, each in two versions.
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution ShareAlike",
+    "cc-by-nd": "Attribution NoDerivatives",
+    "cc-by-nc": "Attribution NonCommercial",
+    "cc-by-nc-sa": "Attribution NonCommercial ShareAlike",
+    "cc-by-nc-nd": "Attribution NonCommercial NoDerivatives",
+}
+VERSIONS = ("4.0 International", "3.0 Unported")
+
 #: Label, notice text, and phrases that it must hold. Standard notices of public licences.
 TEMPLATES = (
     ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3.", ("general public license version 3",)),
@@ -41,6 +52,15 @@ TEMPLATES = (
     ("cc-by-nd", "Licensed under CC BY-ND 4.0.", ("cc by nd",)),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License.", ("creative commons attribution 4 0 international",)),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work. CC0 1.0 Universal", ("waived all copyright",)),
+    ("gpl", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", ("in the hope that it will be useful", "without any warranty")),
+    ("agpl", "under the terms of the GNU Affero General Public License", ("gnu affero general public license",)),
+    ("apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.", ("without warranties or conditions of any kind",)),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", ("substantial portions of the software",)),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", ("endorse or promote products derived from this software",)),
+    ("bsd", "BSD 3-Clause License", ("bsd 3 clause",)),
+    ("bsd", "BSD 2-Clause License", ("bsd 2 clause",)),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License", ("eclipse public license",)),
+    *((label, f"Creative Commons {name} {version} License", (f"creative commons {name} {version}".lower().replace(".", " "),)) for label, name in CREATIVE_COMMONS.items() for version in VERSIONS),
 )
 
 #: Rarest words of each template that are indexed, and the share of its words that must be in place.

@@ -32,6 +32,21 @@ def test_phrases_and_notices(spark, rng):
     assert licenses.scan_licenses(docs.limit(0)).collect() == []
 
 
+def test_full_names_give_their_own_label_only():
+    index = licenses.Index({}, 0)
+    names = {
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "the Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 3.0 Unported License": ["cc-by-nc-nd"],
+        "Creative Commons Attribution 3.0 Unported License": ["cc-by"],
+        "BSD 3-Clause License": ["bsd"],
+        "a creative license for the commons, 4.0": [],
+        "a clause of the license": [],
+    }
+    for name, labels in names.items():
+        assert index.scan(licenses.words_of(f"All texts here are under {name} unless noted"))[4] == labels, name
+
+
 def test_notice_with_a_word_more_or_less():
     index = licenses.Index({}, 0)
     for label, text, _ in licenses.TEMPLATES:
