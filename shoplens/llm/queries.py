@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import chat, decontaminate, html, licenses, near_dedup, packing, quality, search, shards, token_files, urls, warc, whitening
@@ -92,9 +92,14 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 
     The entries are first made whole numbers, ``floor(1024 * entry) + 100000``,
     so that ``deviation``, the summed squares of ``n * x - sums``, is exact; it
-    is null if it exceeds a long.
+    is null if it exceeds a long.  Entries that aren't finite become null, as
+    rounding would give them a whole number too; the largest long stands for larger ones.
     """
-    x = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000)))
+    def whole(entry: Column) -> Column:
+        moved = F.coalesce(F.try_add(F.floor(entry.cast("double") * 1024), F.lit(100_000)), F.lit(2**63 - 1))
+        return F.when(F.abs(entry) < float("inf"), moved)
+
+    x = F.transform("embedding", whole)
     vectors = _table(spark, tables, "embeddings").select("vec_id", x.alias("x"))
     folder = work_dir(spark, "whitening")
     vectors.write.mode("overwrite").parquet(f"{folder}/vectors")
@@ -109,7 +114,8 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     errors = white.agg(*[error.alias(f"c{k}") for k, error in enumerate(shared)]).first() if pairs else ()
     error = max((abs(e) for e in errors if e is not None), default=None)
 
-    sums = F.array(*[F.lit(round(s)).cast("long") for s in model.sums]).cast("array<long>")
+    totals = white.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col")).collect()
+    sums = F.array(*[F.lit(s).cast("long") for _, s in sorted(totals)]).cast("array<long>")
     apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
     total = model.variances.sum()

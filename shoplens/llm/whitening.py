@@ -143,7 +143,7 @@ class Spectrum:
 def usable(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The vectors with ``width`` finite entries as a matrix, and the places where they stand."""
     fits = np.asarray(pc.fill_null(pc.equal(pc.list_value_length(vectors), width or -1), False))
-    entries = vectors.filter(pa.array(fits)).flatten().cast(pa.float64())
+    entries = vectors.filter(pa.array(fits)).flatten().cast(pa.float64(), safe=False)
     matrix = entries.to_numpy(zero_copy_only=False).reshape(int(fits.sum()), width)
     finite = np.isfinite(matrix).all(1)
     return matrix[finite], np.flatnonzero(fits)[finite]

@@ -80,3 +80,17 @@ def test_job_reports_exact_deviation(spark, tmp_path):
     np.testing.assert_allclose([r.explained for r in rows], [values[r.component - 1] / values.sum() for r in rows])
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/none/embeddings.parquet")
     assert queries.whitened_embeddings(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_job_passes_over_entries_that_are_not_finite(spark, tmp_path):
+    matrix = vectors(40, 3).astype("f4")
+    matrix[:, 0] += 2e10  # sums that doubles don't hold exactly
+    odd = [[float("nan"), 0.0, 0.0], [0.0, float("-inf"), 0.0], [0.0, 0.0, float("inf")], [0.0, None, 0.0]]
+    rows = [(i, v.tolist(), "") for i, v in enumerate(matrix)] + [(100 + i, v, "") for i, v in enumerate(odd)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = {r.vec_id: (r.n, r.deviation) for r in queries.whitened_embeddings(spark, str(tmp_path)).collect()}
+    x = [[int(np.floor(float(c) * 1024)) + 100_000 for c in v] for v in matrix]
+    sums = [sum(column) for column in zip(*x, strict=True)]
+    deviation = [sum((40 * c - s) ** 2 for c, s in zip(v, sums, strict=True)) for v in x]
+    assert found == {i: (40, d if d < 2**63 else None) for i, d in enumerate(deviation)}
+    assert None not in [d for _, d in found.values()]
