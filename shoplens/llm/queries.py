@@ -82,9 +82,11 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's place in shards of near equal bytes."""
-    placed = shards.assign_shards(_table(spark, tables, "documents"), SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Writes all documents to shards of near equal bytes, then reads each one's place, size and checksum back from them."""
+    placed = shards.write_shards(_table(spark, tables, "documents"), work_dir(spark, "shards"), SHARDS)
+    content = F.coalesce("text", F.lit(""))
+    size, crc = (F.octet_length(content) + 16).cast("long"), F.crc32(content.cast("binary"))
+    return placed.select("doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:

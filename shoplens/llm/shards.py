@@ -4,7 +4,8 @@ Rows are ordered by a hash of the text and then of the key, so copies of a
 text stand together.  Each round counts the exact bytes below candidate
 boundaries, which are prefixes of that order, and looks further only inside
 the prefixes that hold a wanted boundary.  With the boundaries known, every
-row's shard follows from its own key and one exchange deals the rows out.
+row's shard follows from its own key, and one exchange deals the rows out with
+their texts.
 """
 
 from __future__ import annotations
@@ -57,29 +58,38 @@ def find_boundaries(rows: DataFrame, shards: int) -> list[str]:
 
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", overhead: int = 16) -> DataFrame:
-    """The key, ``size`` (UTF-8 bytes and ``overhead``), ``text_crc32``, ``shard`` and ``slot`` of every row.
+    """All rows with their columns, dealt out by ``shard``, with their ``slot`` there, ``size`` (UTF-8 bytes and ``overhead``) and ``text_crc32``.
 
     ``slot`` numbers a shard's rows from 0 without gaps.  A null text counts
     as empty.  Rows repeated in full have the same shard and slots of their own.
+    Columns that already have one of these names are replaced.
     """
     spark = docs.sparkSession
     content = F.coalesce(F.col(text), F.lit(""))
-    sized = docs.select(
-        F.col(key).alias("key"),
-        (F.octet_length(content) + overhead).cast("long").alias("size"),
-        F.crc32(content.cast("binary")).alias("text_crc32"),
-        F.concat(_hex(F.xxhash64(content)), _hex(F.xxhash64(F.col(key)))).alias("place"),
-    )
+    size = (F.octet_length(content) + overhead).cast("long")
+    place = F.concat(_hex(F.xxhash64(content)), _hex(F.xxhash64(F.col(key))))
     folder = work_dir(spark, "shard-sizes")
-    sized.write.mode("overwrite").parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    docs.select(place.alias("place"), size.alias("size")).write.mode("overwrite").parquet(f"{folder}/rows")
+    sizes = spark.read.parquet(f"{folder}/rows")
     shard = F.lit(0)
-    for boundary in find_boundaries(rows, shards):
+    for boundary in find_boundaries(sizes, shards):
         shard = shard + (F.col("place") >= boundary).cast("int")
-    groups = max(1, rows.count() // (shards * SLOTS_PER_GROUP))
-    dealt = rows.withColumn("shard", shard).withColumn("part", F.pmod(F.xxhash64("place", F.lit(1)), F.lit(groups)))
+    groups = max(1, sizes.count() // (shards * SLOTS_PER_GROUP))
+    part = F.pmod(F.xxhash64("place", F.lit(1)), F.lit(groups))
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = dealt.groupBy("shard", "part").count().select("shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
+    counted = sizes.groupBy(shard.alias("shard"), part.alias("part")).count()
+    bases = counted.select("shard", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
+    dealt = docs.select(F.struct("*").alias("row"), place.alias("place")).withColumns({"shard": shard, "part": part})
     numbered = dealt.withColumn("nth", F.row_number().over(Window.partitionBy("shard", "part").orderBy("place")) - 1)
-    placed = numbered.join(bases, ["shard", "part"])
-    return placed.select(F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("base") + F.col("nth")).cast("long").alias("slot"))
+    placed = numbered.join(F.broadcast(bases), ["shard", "part"])
+    found = {"size": size, "text_crc32": F.crc32(content.cast("binary")), "shard": F.col("_shard"), "slot": F.col("_slot")}
+    slot = (F.col("base") + F.col("nth")).cast("long")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in found or c in (key, text)]
+    return placed.select(*kept, F.col("shard").alias("_shard"), slot.alias("_slot")).withColumns(found).drop("_shard", "_slot")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id", text: str = "text", overhead: int = 16) -> DataFrame:
+    """Writes all rows as Parquet files to ``folder/shard=N``, in the order of their slots, and returns the written table."""
+    placed = assign_shards(docs, shards, key, text, overhead)
+    placed.sortWithinPartitions("shard", "slot").write.mode("overwrite").partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)

@@ -31,3 +31,16 @@ def test_few_and_no_rows(spark):
     assert shards.assign_shards(documents(spark, []), 4).collect() == []
     rows = shards.assign_shards(documents(spark, ["a", None]), 4).collect()
     assert sorted(r.doc_id for r in rows) == [0, 1] and all(0 <= r.shard < 4 for r in rows)
+
+
+def test_shards_hold_the_documents(spark, rng, tmp_path):
+    texts = [*ODD_TEXTS, *(sentence(rng, 30) for _ in range(200))]
+    docs = documents(spark, texts)
+    assert {(r.doc_id, r.text, r.lang) for r in shards.assign_shards(docs, 3).collect()} == {(i, t, "en") for i, t in enumerate(texts)}
+    written = shards.write_shards(docs, f"{tmp_path}/shards", 3)
+    places = {r.doc_id: (r.shard, r.slot) for r in written.collect()}
+    assert places == {r.doc_id: (r.shard, r.slot) for r in shards.assign_shards(docs, 3).collect()}
+    for shard in range(3):
+        files = spark.read.parquet(f"{tmp_path}/shards/shard={shard}").collect()
+        assert {(r.doc_id, r.text) for r in files} == {(i, texts[i]) for i, (s, _) in places.items() if s == shard}
+        assert [r.slot for r in files] == list(range(len(files)))
