@@ -9,8 +9,8 @@ from shoplens.functions import periods as P
 
 POSITION = ("topic_partition", "topic_offset")
 LATE_SECONDS = 2
-#: Offsets of a partition that are put in order together; a partition may hold far more.
-RUN_OFFSETS = 1 << 20
+#: Offsets of a partition that one task puts in order together; a partition may hold far more.
+RUN_OFFSETS = 1 << 16
 
 
 def skipped_offsets(topic: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def topic_health(topic: DataFrame, classified: DataFrame, time: str) -> DataFram
 
     ``classified`` has each message's ``reason`` and event ``time``.  A message is
     repeated if an earlier one, by arrival and position, has the same text: all
-    but the first of each text are, so only first ones are looked for.
+    but the first of each text are, so only first ones are looked for.  Texts are
+    told apart by their SHA-256 digests, so that no task has to sort whole messages.
     """
     day = P.label(F.col("broker_time"), P.DAY).alias("day")
     one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
@@ -40,7 +41,8 @@ def topic_health(topic: DataFrame, classified: DataFrame, time: str) -> DataFram
     counted = rows.select(
         "topic_partition", day, one.alias("messages"), F.col("reason").isNotNull().cast("bigint").alias("rejected"),
         F.col("_told").cast("bigint").alias("repeated"), "missing", F.coalesce(late, F.lit(False)).cast("bigint").alias("late"))
-    first = topic.where("value IS NOT NULL").groupBy("value").agg(F.min(F.struct("broker_time", *POSITION)).alias("first")).select("first.*")
+    digest = F.unhex(F.sha2(F.col("value").cast("binary"), 256)).alias("_digest")
+    first = topic.where("value IS NOT NULL").groupBy(digest).agg(F.min(F.struct("broker_time", *POSITION)).alias("first")).select("first.*")
     firsts = first.select("topic_partition", day, zero.alias("messages"), zero.alias("rejected"), (-one).alias("repeated"), zero.alias("missing"), zero.alias("late"))
     measures = ("messages", "rejected", "repeated", "missing", "late")
     return counted.unionByName(firsts).groupBy("topic_partition", "day").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])

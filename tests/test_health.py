@@ -35,3 +35,10 @@ def test_health_equals_loop(spark, monkeypatch):
     topic = spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(4)
     found = health.topic_health(topic, clicks.classify_clicks(topic), "event_time").collect()
     assert {(r.topic_partition, r.day): list(r)[2:] for r in found} == dict(want)
+
+
+def test_no_exchange_carries_whole_messages(spark):
+    topic = spark.createDataFrame([(0, 1, dt.datetime(2026, 3, 1, tzinfo=UTC), "made up")], TOPIC_SCHEMA)
+    plan = health.topic_health(topic, clicks.classify_clicks(topic), "event_time")._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [line for line in grouped if "Aggregate [value#" in line]
