@@ -251,10 +251,12 @@ def _updated_cells(old, new: dict):
 
 
 def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: Run | None) -> tuple[DataFrame, DataFrame]:
-    """Decode the unread part of the click topic once into ``out/decoded``; returns all its rows, and the valid clicks.
+    """Decode the unread part of the click topic once; returns all its rows, and the valid clicks.
 
-    The table is split by ``status``; ``status=rejected`` is the run's
-    quarantine, with each raw value and its reason.
+    ``out`` is the folder of an attempt at a run.  The table goes to the run's
+    ``decoded/attempt=N`` beside it, so that ``decoded`` shows what each attempt
+    read.  It is split by ``status``; ``status=rejected`` is the run's quarantine,
+    with each raw value and its reason.
     """
     use_utc(spark)
     classified = C.classify_clicks(unread(read_topic(spark, tables_dir, "click_topic"), previous))
@@ -262,7 +264,8 @@ def _read_new_clicks(spark: SparkSession, tables_dir: str, out: str, previous: R
         "value": F.when(F.col("reason").isNotNull(), F.col("value")),
         "status": F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")),
     })
-    decoded = materialize(spark, staged, f"{out}/decoded", ("status",))
+    run, _, attempt = out.rpartition("/")
+    decoded = materialize(spark, staged, f"{run}/decoded/attempt={attempt}", ("status",))
     return decoded, decoded.where(F.col("status") == "valid").select(*C.CLICK_COLUMNS)
 
 
