@@ -27,15 +27,22 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """``df`` plus column ``name``: the VARIANT of ``text``, parsed exactly once per row.
-
-    Filters on fields of the parsed value would otherwise be pushed below the
-    projection and inline the parse once per use.  Generating the value
-    through a one-element ``inline`` keeps it a single column: the optimizer
-    does not push predicates on generated columns below the generator.
+def with_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` plus ``columns``, each evaluated exactly once per row.
+
+    Filters on plain columns would be pushed below the projection and inline
+    their expressions once per use.  Generating the values through a
+    one-element ``inline`` keeps them single columns: the optimizer does not
+    push predicates on generated columns below the generator.  It also keeps
+    the code that Spark generates in several methods; the JVM never compiles
+    one of more than 8000 bytes, and such a method is many times slower.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
+    return df.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """``df`` plus column ``name``: the VARIANT of ``text``, parsed exactly once per row."""
+    return with_once(df, **{name: parse(text)})
 
 
 def is_object(text: Column, parsed: Column) -> Column:
@@ -67,13 +74,15 @@ def text(parsed: Column, name: str, source: Column | None = None) -> Column:
 
     A VARIANT keeps the value of a fractional number, not its digits (``1.50``
     reads as ``1.5``).  ``source``, the JSON text that was parsed, gives them back.
+    Only fractional values look there: the outer condition stands alone, as Spark
+    evaluates both sides of an ``&`` that repeats a later branch for every row.
     """
     value = F.variant_get(parsed, f"$.{name}", "string")
     if source is None:
         return value
     digits = F.regexp_extract(source, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = digits.try_cast("double") == value.try_cast("double")
-    return F.when(value.rlike(_FRACTION) & same, digits).otherwise(value)
+    return F.when(value.rlike(_FRACTION), F.when(same, digits).otherwise(value)).otherwise(value)
 
 
 def long_value(parsed: Column, name: str) -> Column:

@@ -56,7 +56,8 @@ def classify_clicks(topic: DataFrame) -> DataFrame:
     """Topic rows with their decoded click columns and ``reason`` (null when valid).
 
     One narrow stage: the envelope and the message are each parsed once into a
-    VARIANT, then every field and check reads from it.
+    VARIANT, then every field and check reads from it.  What checks and filters
+    ask for is evaluated once too, before the other fields.
     """
     parsed = J.with_parsed(topic.select("topic_partition", "topic_offset", "value"), F.col("value"), "_env")
     env = F.col("_env")
@@ -64,26 +65,25 @@ def classify_clicks(topic: DataFrame) -> DataFrame:
     parsed = J.with_parsed(parsed.withColumn("_msg_text", msg_text), F.col("_msg_text"), "_msg")
     msg = F.col("_msg")
 
+    texts = {col: J.text(msg, wire, F.col("_msg_text")) for wire, col in CLICK_TEXT_FIELDS}
+    required = ("user_id", "channel_id")
     event_time = from_epoch_ms(J.long_value(env, "timestamp"))
-    user = J.text(msg, "userID", F.col("_msg_text"))
-    channel = J.text(msg, "channelID", F.col("_msg_text"))
+    parsed = J.with_once(parsed, event_time=event_time, weight=J.long_value(env, "count"), **{col: texts.pop(col) for col in required})
     reason = (
         F.when(~J.is_object(F.col("value"), env), F.lit(BAD_ENVELOPE))
-        .when(~J.is_kind(env, "timestamp", J.INTEGER) | event_time.isNull(), F.lit(NO_TIMESTAMP))
+        .when(~J.is_kind(env, "timestamp", J.INTEGER) | F.col("event_time").isNull(), F.lit(NO_TIMESTAMP))
         .when(~J.is_kind(env, "count", J.INTEGER), F.lit(NO_COUNT))
         .when(~J.is_object(F.col("_msg_text"), msg), F.lit(BAD_MESSAGE))
-        .when(is_blank(user), F.lit(NO_USER))
-        .when(is_blank(channel), F.lit(NO_CHANNEL))
+        .when(is_blank(F.col("user_id")), F.lit(NO_USER))
+        .when(is_blank(F.col("channel_id")), F.lit(NO_CHANNEL))
     )
     fields = {
-        "event_time": event_time,
-        "weight": J.long_value(env, "count"),
-        **{col: J.text(msg, wire, F.col("_msg_text")) for wire, col in CLICK_TEXT_FIELDS},
+        **texts,
         "entry_time": from_epoch_ms(F.try_variant_get(msg, "$.entryTime", "bigint")),
         "leave_time": from_epoch_ms(F.try_variant_get(msg, "$.leaveTime", "bigint")),
-        "reason": reason,
     }
-    return parsed.withColumns(fields).drop("_env", "_msg", "_msg_text")
+    judged = J.with_once(parsed, reason=reason).withColumns(fields)
+    return judged.select("topic_partition", "topic_offset", "value", *CLICK_COLUMNS[2:], "reason")
 
 
 def decode_clicks(topic: DataFrame) -> DataFrame:

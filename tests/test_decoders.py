@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from shoplens.operators import ads as A
 from shoplens.operators import changes as CH
@@ -164,3 +165,13 @@ def test_incremental_merge_equals_full_application(spark):
     live = sorted((r.row_key, r.column_name, r.value) for r in CH.live_cells(merged).collect())
     assert live == _snapshot(spark, HISTORY)
     assert sorted(map(tuple, CH.live_cells(again).collect())) == sorted(map(tuple, CH.live_cells(merged).collect()))
+
+
+def test_click_decoding_compiles_to_small_methods(spark):
+    """The JVM never compiles a method of more than 8000 bytes, and interprets it for every click."""
+    topic = spark.createDataFrame([(0, 1, "{}")], "topic_partition int, topic_offset long, value string")
+    for clicks in (C.classify_clicks(topic), C.decode_clicks(topic)):
+        plan = clicks._jdf.queryExecution().executedPlan()
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000
