@@ -108,9 +108,14 @@ def flag_hour_firsts(per_hour: DataFrame, last_visits: DataFrame | None = None)
     """Flags of visitor-hour first clicks (see :func:`first_visits`); keeps the rows whose hour flag is 1."""
     # One shuffle by the visitor's store key serves both the window (grouped by key, user and channel,
     # so two visitors whose key texts collide stay apart) and the join with stored history.
-    per_hour = per_hour.withColumn("_visitor_key", visitor_key(F.col("user_id"), F.col("channel_id")))
-    per_hour = per_hour.repartition("_visitor_key")
-    prev = F.lag("hour").over(Window.partitionBy("_visitor_key", "user_id", "channel_id").orderBy("hour"))
+    # Without stored history it is by the visitor, as in later joins by visitor.
+    visitor = ["user_id", "channel_id"]
+    if last_visits is None:
+        per_hour = per_hour.repartition(*visitor)
+    else:
+        per_hour = per_hour.withColumn("_visitor_key", visitor_key(*map(F.col, visitor))).repartition("_visitor_key")
+        visitor = ["_visitor_key", *visitor]
+    prev = F.lag("hour").over(Window.partitionBy(*visitor).orderBy("hour"))
     day, month = P.prefix(F.col("hour"), 8), P.prefix(F.col("hour"), 6)
     per_hour = per_hour.withColumns({
         "first_ever": prev.isNull(),

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import periods as P
-from shoplens.operators import clicks as C
-from shoplens.operators import reports as R
 from shoplens.operators import visits as V
 
+HOUR_KEYS = ["user_id", "channel_id", "hour"]
+
 
 def _labels(hour: Column) -> Column:
     return F.array(*[P.prefix(hour, n) for n in V.LABEL_LENGTHS.values()])
@@ -36,36 +36,39 @@ def stored_labels(last_visits: DataFrame) -> DataFrame:
     return V.stored_visit_hours(last_visits).select("user_id", "channel_id", F.explode(_labels(F.col("hour"))).alias("label")).distinct()
 
 
-def new_labels(clicks: DataFrame, stored: DataFrame) -> DataFrame:
-    """``user_id, channel_id, label, found`` of a click stream, where a label is new if its ``found`` sum to 1 within a micro-batch.
+def with_hours(clicks: DataFrame) -> DataFrame:
+    """Clicks with their ``hour``, dealt out by visitor and hour.
+
+    Branches of a stream that ask for the same columns of these rows share the shuffle, so that clicks are decoded once.
+    """
+    return clicks.withColumn("hour", P.label(F.col("event_time"), P.HOUR)).repartition(*HOUR_KEYS)
+
+
+def new_labels(hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """``label`` and ``found`` of a stream of clicks with hours, where a visitor's label is new if its ``found`` sum to 1 within a micro-batch.
 
     ``stored`` is :func:`stored_labels`, written to a folder and read as a stream.
+    Labels keep the columns of a click that brought them.
     """
-    hours = clicks.select("user_id", "channel_id", P.label(F.col("event_time"), P.HOUR).alias("hour"))
-    hours = hours.dropDuplicates(["user_id", "channel_id", "hour"])
-    labels = hours.select("user_id", "channel_id", F.explode(_labels(F.col("hour"))).alias("label"))
-    once = labels.unionByName(stored).dropDuplicates(["user_id", "channel_id", "label"])
-    return once.withColumn("found", F.lit(1)).unionByName(stored.withColumn("found", F.lit(-1)))
+    labels = hours.dropDuplicates(HOUR_KEYS).withColumn("label", F.explode(_labels(F.col("hour"))))
+    once = labels.unionByName(stored, allowMissingColumns=True).dropDuplicates(["user_id", "channel_id", "label"])
+    return once.withColumn("found", F.lit(1)).unionByName(stored.withColumn("found", F.lit(-1)), allowMissingColumns=True)
 
 
-def with_new_labels(topic: DataFrame, stored: DataFrame) -> DataFrame:
-    """A click topic's classified rows, and in between rows with a ``label`` (see :func:`new_labels`)."""
-    classified = C.classify_clicks(topic)
-    labels = new_labels(classified.where(F.col("reason").isNull()), stored)
-    return classified.withColumns({"label": F.lit(None).cast("string"), "found": F.lit(None).cast("int")}).unionByName(labels, allowMissingColumns=True)
+def with_new_labels(rows: DataFrame, hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` of a click stream, and in between rows with a ``label`` (see :func:`new_labels`)."""
+    unlabelled = rows.withColumns({"label": F.lit(None).cast("string"), "found": F.lit(None).cast("int")})
+    return unlabelled.unionByName(new_labels(hours, stored), allowMissingColumns=True)
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clicks with dimensions, flagged first clicks, rejects) of one micro-batch of :func:`with_new_labels`."""
-    rows = batch.where(F.col("label").isNull())
-    clicks = R.with_dimensions(rows.where(F.col("reason").isNull()).select(*C.CLICK_COLUMNS))
+def first_clicks(batch: DataFrame, clicks: DataFrame, carry: tuple = ()) -> DataFrame:
+    """Flagged first clicks of one micro-batch of :func:`with_new_labels`, whose clicks are ``clicks``."""
     # A visitor has at most one label for each hour, day and month that the micro-batch spans.
     found, stored = (F.collect_set(F.when(F.col("found") == n, F.col("label"))) for n in (1, -1))
     new = batch.where(F.col("label").isNotNull()).groupBy("user_id", "channel_id").agg(F.array_except(found, stored).alias("_new"))
-    firsts = V.first_visits(clicks, None, carry=R.REPORT_DIMENSIONS).join(new, ["user_id", "channel_id"])
+    firsts = V.first_visits(clicks, None, carry).join(new, ["user_id", "channel_id"])
     flags = {flag: (F.col(flag) * F.array_contains("_new", P.prefix(F.col("hour"), n)).cast("int")) for flag, n in V.LABEL_LENGTHS.items()}
-    firsts = firsts.withColumns(flags).where(F.col("is_hour_new") == 1).drop("_new")
-    return clicks, firsts, rows.where(F.col("reason").isNotNull()).select(*C.REJECT_COLUMNS)
+    return firsts.withColumns(flags).where(F.col("is_hour_new") == 1).drop("_new")
 
 
 def read_labels(spark: SparkSession, checkpoint: str) -> DataFrame:
