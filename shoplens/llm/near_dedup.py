@@ -193,7 +193,7 @@ def split_by_rare_shingles(members: DataFrame) -> DataFrame:
 
     listed = members.select("component", "id", "text").mapInArrow(rare, "component long, value long, place long, id long")
     listed = listed.repartitionByRange("component", "value").sortWithinPartitions("component", "value", "id")
-    return _with_roots(components(listed.mapInArrow(_neighbours, "a long, b long").where("a != b").distinct()))
+    return _with_roots(components(listed.mapInArrow(_neighbours, "a long, b long")))
 
 
 def _with_roots(hung: DataFrame) -> DataFrame:
