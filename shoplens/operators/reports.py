@@ -62,6 +62,33 @@ def report_inputs(clicks: DataFrame, last_visits: DataFrame | None, visited: Dat
     return wide, firsts
 
 
+def _hourly(clicks: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """Page views, and visitors and new ones by flag, per ``keys`` and hour.
+
+    Summed before they are fanned out to grains and breakdowns, so that the fan-out runs on rows bounded by values x hours.
+    """
+    flags = [flag for _, _, flag in ALL_GRAINS]
+    zero = F.lit(0).cast("bigint")
+    views = clicks.groupBy(*keys, "hour").agg(F.sum("weight").alias("pv")).select(
+        *keys, "hour", "pv", *[zero.alias(name) for flag in flags for name in (flag, f"new_{flag}")])
+    counts = [F.sum(value).alias(name) for flag in flags for name, value in ((flag, F.col(flag)), (f"new_{flag}", F.col(flag) * F.col("is_new")))]
+    visits = firsts.groupBy(*keys, "hour").agg(*counts)
+    return views.unionByName(visits.withColumn("pv", zero))
+
+
+def _fan(grains: tuple) -> Column:
+    """The periods that a row of :func:`_hourly` counts in."""
+    return F.array(*[
+        F.struct(
+            F.lit(grain).alias("grain"),
+            P.prefix(F.col("hour"), length).alias("period"),
+            F.col(flag).alias("flag"),
+            F.col(f"new_{flag}").alias("new"),
+        )
+        for grain, length, flag in grains
+    ])
+
+
 def visit_report(
     clicks: DataFrame,
     firsts: DataFrame,
@@ -76,29 +103,11 @@ def visit_report(
     dimensions).  ``grains`` is a subset of :data:`ALL_GRAINS`.
     """
     keys = ["channel_id", *dimensions]
-    zero = F.lit(0).cast("bigint")
-    views = clicks.select(
-        *keys, "hour", F.col("weight").alias("pv"), zero.alias("is_new"),
-        *[zero.alias(flag) for _, _, flag in ALL_GRAINS],
-    )
-    visits = firsts.select(
-        *keys, "hour", zero.alias("pv"), F.col("is_new").cast("bigint").alias("is_new"),
-        *[F.col(flag).cast("bigint").alias(flag) for _, _, flag in ALL_GRAINS],
-    )
-    rows = views.unionByName(visits)
-    fan = F.array(*[
-        F.struct(
-            F.lit(grain).alias("grain"),
-            P.prefix(F.col("hour"), length).alias("period"),
-            F.col(flag).alias("flag"),
-        )
-        for grain, length, flag in grains
-    ])
-    rows = rows.select(*keys, "pv", "is_new", F.inline(fan))
+    rows = _hourly(clicks, firsts, keys).select(*keys, "pv", F.inline(_fan(grains)))
     out = rows.groupBy(*keys, "grain", "period").agg(
         F.sum("pv").alias("pv"),
         F.sum("flag").alias("uv"),
-        F.sum(F.col("flag") * F.col("is_new")).alias("new_count"),
+        F.sum("new").alias("new_count"),
     ).withColumn("old_count", F.col("uv") - F.col("new_count"))
     return out.select(*keys, "grain", "period", *measures)
 
@@ -333,31 +342,20 @@ _BROWSER_SET = 0b011000   # channel_id, browser, grain, period
 def store_deltas(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
     """A run's rows for all six click stores from one aggregation.
 
-    Page views summed per (channel, dimensions, hour) and the flagged first
-    clicks are fanned out to their grains once, and a single ``GROUPING SETS``
+    Page views and flagged first clicks, summed per (channel, dimensions,
+    hour), are fanned out to their grains once, and a single ``GROUPING SETS``
     aggregate computes the channel, area, network and browser breakdowns
     together: one Expand and one shuffle instead of one per report.  Each aggregated row then becomes the
     store rows it feeds.  Columns: ``store, row_key, labels`` (the cells that
     name a new row), ``visits, pv, uv, new_count, old_count`` (null where a
     store has no such counter).
     """
-    zero = F.lit(0).cast("bigint")
     dims = ["channel_id", "address", "network", "browser"]
-    # Page views are first summed per (channel, dimensions, hour), one hash aggregate per click, so
-    # the fan-out to grains and grouping sets below runs on rows bounded by dimension values x hours.
-    views = clicks.groupBy(*dims, "hour").agg(F.sum("weight").alias("pv")).select(
-        *dims, "hour", "pv", zero.alias("is_new"), *[zero.alias(flag) for _, _, flag in ALL_GRAINS])
-    visits = firsts.select(*dims, "hour", zero.alias("pv"), F.col("is_new").cast("bigint").alias("is_new"),
-                           *[F.col(flag).cast("bigint").alias(flag) for _, _, flag in ALL_GRAINS])
-    fan = F.array(*[
-        F.struct(F.lit(g).alias("grain"), P.prefix(F.col("hour"), n).alias("period"), F.col(f).alias("flag"))
-        for g, n, f in ALL_GRAINS
-    ])
-    rows = views.unionByName(visits).select(*dims, "pv", "is_new", F.inline(fan))
+    rows = _hourly(clicks, firsts, dims).select(*dims, "pv", F.inline(_fan(ALL_GRAINS)))
     c, a, n, b, g, p = (F.col(x) for x in ("channel_id", "address", "network", "browser", "grain", "period"))
     agg = rows.groupingSets([[c, g], [c, g, p], [c, a, g, p], [c, n, g, p], [c, b, g, p]], c, a, n, b, g, p).agg(
         F.sum("pv").alias("pv"), F.sum("flag").alias("uv"),
-        F.sum(F.col("flag") * F.col("is_new")).alias("new_count"), F.grouping_id().alias("_set"))
+        F.sum("new").alias("new_count"), F.grouping_id().alias("_set"))
     agg = agg.withColumn("old_count", F.col("uv") - F.col("new_count"))
 
     def entry(store, when, key, labels, measures):

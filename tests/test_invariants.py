@@ -104,3 +104,10 @@ def test_batch_plans_have_no_python_or_cartesian_product(spark, tables):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_clicks_are_summed_per_hour_before_they_count_in_periods(spark):
+    wide = spark.range(100).selectExpr("'c' AS channel_id", "'2026022610' AS hour", "2L AS weight")
+    firsts = spark.range(100).selectExpr("'c' AS channel_id", "'2026022610' AS hour", "int(id < 30) AS is_new", *[f"1 AS {flag}" for _, _, flag in R.ALL_GRAINS])
+    assert R._hourly(wide, firsts, ["channel_id"]).count() == 2
+    assert {tuple(r)[3:] for r in R.visit_report(wide, firsts).collect()} == {(200, 100, 30, 70)}
