stream_restart_exactly_once: the totals stream decodes clicks once

Symptom: the click totals stream, which stream_restart_exactly_once stops and restarts, spent much of its time parsing JSON, and more than its sums need.
Evidence: each micro-batch scanned and decoded the click topic twice, once for page views and once for visitors, and kept a label in state for each visitor's first click ever, which totals don't use. On 0.03 GB: 1962 JVM CPU seconds a GB, 3,581,344 rows read, 71 MB of shuffle written.
Fix: page views and visitors read the same shuffle of decoded clicks, and only hour, day and month labels go to the state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2541 -> 1729 s, shuffle 1.01 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.90 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5755 -> 4307 s, shuffle 4.78 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 5.80 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2204 -> 1895 s, shuffle 1.03 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.90 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,6 +30,8 @@ from shoplens.streaming.sources import folder_stream
 
 WATERMARK_DELAY = "2 seconds"
 CHECKPOINT_INTERVAL = "5 seconds"
+#: Lengths of the labels that name a report's periods.
+PERIOD_LENGTHS = tuple(length for _, length, _ in R.ALL_GRAINS)
 
 
 def _trigger(writer, available_now: bool, interval: str = CHECKPOINT_INTERVAL):
@@ -107,20 +109,17 @@ def start_visit_flags(topic: DataFrame, last_visits: DataFrame, out: str,
 
 
 def totals_rows(clicks: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows whose per-batch sums are the PV/UV deltas of a click stream.
+    """Rows of which :func:`click_totals` makes the PV/UV deltas of a click stream.
 
-    Page views come from every click, unique visitors from the labels that a
-    visitor has for the first time.  No row goes through Python.  Each
-    micro-batch is read twice, once for either.
+    Page views come from every click, whose hour is its ``label`` and which has
+    no ``found``; unique visitors from the labels that a visitor has for the
+    first time.  Both ask for the ``weight``, so that they share one shuffle of
+    the clicks, which are decoded once.  No row goes through Python.
     """
-    zero = F.lit(0).cast("bigint")
-    hour = P.label(F.col("event_time"), P.HOUR)
-    fan = F.array(*[F.struct(F.lit(g).alias("grain"), P.prefix(hour, n).alias("period")) for g, n, _ in R.ALL_GRAINS])
-    views = clicks.select("channel_id", F.inline(fan), F.col("weight").alias("pv"), zero.alias("uv"), F.lit(True).alias("clicked"))
-    grain = F.element_at(F.create_map(*[F.lit(x) for g, n, _ in R.ALL_GRAINS for x in (n, g)]), F.length("label"))
-    visitors = S.new_labels(clicks.select("user_id", "channel_id", hour.alias("hour")), stored).where(F.col("label") != "").select(
-        "channel_id", grain.alias("grain"), F.col("label").alias("period"), zero.alias("pv"), F.col("found").cast("bigint").alias("uv"), F.lit(False).alias("clicked"))
-    return views.unionByName(visitors)
+    hours = S.with_hours(clicks).select(*S.HOUR_KEYS, "weight")
+    views = hours.select("channel_id", F.col("hour").alias("label"), "weight", F.lit(None).cast("int").alias("found"))
+    visitors = S.new_labels(hours, stored.where(F.col("label") != ""), PERIOD_LENGTHS)
+    return views.unionByName(visitors.select("channel_id", "label", "weight", "found"))
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:
@@ -131,9 +130,12 @@ def batch_totals(rows: DataFrame) -> DataFrame:
 
 def click_totals(rows: DataFrame) -> DataFrame:
     """One micro-batch's deltas; periods in which only stored visits fall have none."""
-    clicked = F.bool_or("clicked").alias("clicked")
-    sums = rows.groupBy("channel_id", "grain", "period").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), clicked)
-    return sums.where("clicked").drop("clicked")
+    label, is_click = F.col("label"), F.col("found").isNull()
+    periods = F.when(is_click, F.array(*[P.prefix(label, n) for n in PERIOD_LENGTHS])).otherwise(F.array(label))
+    fanned = rows.select("channel_id", F.explode(periods).alias("period"), F.when(is_click, F.col("weight")).alias("pv"), F.coalesce("found", F.lit(0)).alias("uv"))
+    sums = fanned.groupBy("channel_id", "period").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv")).where(F.col("pv").isNotNull())
+    grain = F.element_at(F.create_map(*[F.lit(x) for g, n, _ in R.ALL_GRAINS for x in (n, g)]), F.length("period"))
+    return sums.select("channel_id", grain.alias("grain"), "period", "pv", "uv")
 
 
 def start_channel_totals(topic: DataFrame, last_visits: DataFrame, store: str, checkpoint: str,

@@ -27,8 +27,8 @@ from shoplens.operators import visits as V
 HOUR_KEYS = ["user_id", "channel_id", "hour"]
 
 
-def _labels(hour: Column) -> Column:
-    return F.array(*[P.prefix(hour, n) for n in V.LABEL_LENGTHS.values()])
+def _labels(hour: Column, lengths: tuple[int, ...] = tuple(V.LABEL_LENGTHS.values())) -> Column:
+    return F.array(*[P.prefix(hour, n) for n in lengths])
 
 
 def stored_labels(last_visits: DataFrame) -> DataFrame:
@@ -44,13 +44,13 @@ def with_hours(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("hour", P.label(F.col("event_time"), P.HOUR)).repartition(*HOUR_KEYS)
 
 
-def new_labels(hours: DataFrame, stored: DataFrame) -> DataFrame:
+def new_labels(hours: DataFrame, stored: DataFrame, lengths: tuple[int, ...] = tuple(V.LABEL_LENGTHS.values())) -> DataFrame:
     """``label`` and ``found`` of a stream of clicks with hours, where a visitor's label is new if its ``found`` sum to 1 within a micro-batch.
 
     ``stored`` is :func:`stored_labels`, written to a folder and read as a stream.
-    Labels keep the columns of a click that brought them.
+    Labels keep the columns of a click that brought them.  ``lengths`` are those of the labels that are asked for; no others enter the state.
     """
-    labels = hours.dropDuplicates(HOUR_KEYS).withColumn("label", F.explode(_labels(F.col("hour"))))
+    labels = hours.dropDuplicates(HOUR_KEYS).withColumn("label", F.explode(_labels(F.col("hour"), lengths)))
     once = labels.unionByName(stored, allowMissingColumns=True).dropDuplicates(["user_id", "channel_id", "label"])
     return once.withColumn("found", F.lit(1)).unionByName(stored.withColumn("found", F.lit(-1)), allowMissingColumns=True)
 
