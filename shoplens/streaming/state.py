@@ -31,9 +31,15 @@ def _labels(hour: Column, lengths: tuple[int, ...] = tuple(V.LABEL_LENGTHS.value
     return F.array(*[P.prefix(hour, n) for n in lengths])
 
 
-def stored_labels(last_visits: DataFrame) -> DataFrame:
-    """``user_id, channel_id, label`` of stored last visits, each once."""
-    return V.stored_visit_hours(last_visits).select("user_id", "channel_id", F.explode(_labels(F.col("hour"))).alias("label")).distinct()
+def stored_hours(last_visits: DataFrame) -> DataFrame:
+    """``user_id, channel_id, hours`` of stored last visits, one row per visitor; only repeated keys in the store give several hours."""
+    return V.stored_visit_hours(last_visits).groupBy("user_id", "channel_id").agg(F.collect_set("hour").alias("hours"))
+
+
+def stored_labels(stored: DataFrame) -> DataFrame:
+    """``user_id, channel_id, label`` of :func:`stored_hours`, each once."""
+    labels = F.array_distinct(F.flatten(F.transform("hours", lambda hour: _labels(hour))))
+    return stored.select("user_id", "channel_id", F.explode(labels).alias("label"))
 
 
 def with_hours(clicks: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def with_hours(clicks: DataFrame) -> DataFrame:
 def new_labels(hours: DataFrame, stored: DataFrame, lengths: tuple[int, ...] = tuple(V.LABEL_LENGTHS.values())) -> DataFrame:
     """``label`` and ``found`` of a stream of clicks with hours, where a visitor's label is new if its ``found`` sum to 1 within a micro-batch.
 
-    ``stored`` is :func:`stored_labels`, written to a folder and read as a stream.
+    ``stored`` is :func:`stored_labels` of a table that is read as a stream.
     Labels keep the columns of a click that brought them.  ``lengths`` are those of the labels that are asked for; no others enter the state.
     """
     labels = hours.dropDuplicates(HOUR_KEYS).withColumn("label", F.explode(_labels(F.col("hour"), lengths)))
