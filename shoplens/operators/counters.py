@@ -9,6 +9,9 @@ run's (already aggregated, so small) results.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +97,9 @@ def accumulate_stores(counters: DataFrame, deltas: DataFrame) -> DataFrame:
     counter_cells = F.map_from_entries(F.filter(
         F.array(*[F.struct(F.lit(cell).alias("k"), F.col(m).cast("string").alias("v")) for m, cell in CELL_NAMES]),
         lambda e: e["v"].isNotNull()))
-    base = F.coalesce(F.col("cells"), F.col("labels"))
-    kept = F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(counter_cells), k))
+    # Names are compared one by one: Spark builds a map that is looked up in here again for every stored cell.
+    replaced = [(cell, F.col(m).isNotNull()) for m, cell in CELL_NAMES]
+    stored_cells = F.map_filter("cells", lambda k, v: ~reduce(or_, [(k == cell) & counted for cell, counted in replaced]))
+    kept = F.coalesce(stored_cells, F.col("labels"))
     return joined.select("store", "row_key", *[m for m, _ in CELL_NAMES],
                          F.map_concat(kept, counter_cells).alias("cells"))

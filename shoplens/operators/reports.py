@@ -383,4 +383,4 @@ def store_deltas(clicks: DataFrame, firsts: DataFrame) -> DataFrame:
         entry("channel_browser", (s == _BROWSER_SET) & hour_only, key(c, b, p),
               [("channelId", c), ("browser", b), ("date", p)], VISIT_MEASURES),
     )
-    return agg.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    return agg.select(F.inline(entries)).where(F.col("store").isNotNull())
